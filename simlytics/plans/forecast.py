@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from simlytics.operators import forecast as FC
 from simlytics.operators import models as M
 from simlytics.plans.usage import stage
-from simlytics.plans.workspace import table_dir
+from simlytics.plans.workspace import materialize, table_dir
 from simlytics.sources.tables import Tables
 
 FUTURE_COLUMNS = ["usage_prev", "active_sims", "new_sims", "avg_price", "promo"]
 MIN_FORECAST_ROWS = 400
 # Small tuning grid for routine runs; the full grid is ``models.FOREST_GRID``.
-QUICK_GRID = {"numTrees": [20, 40], "maxDepth": [6, 10]}
+QUICK_GRID = {"numTrees": [20, 40], "maxDepth": [5, 8]}
 QUICK_FOLDS = 2
 MODELS = ["forest", "subsampled_forest", "sarima"]
 
@@ -70,7 +70,7 @@ class ForecastRun:
         """Long rows with seasonal components, checkpointed: every model reads them."""
         rows = self.rows(targets, min_rows)
         comp = M.seasonal_components(rows)
-        return rows.join(comp, ["series", "ds"]).checkpoint()
+        return materialize(rows.join(comp, ["series", "ds"]), "forecast_rows")
 
 
 def _with_actuals(pred: DataFrame, rows: DataFrame) -> DataFrame:
@@ -191,7 +191,8 @@ def demand_forecast(spark: SparkSession, data_dir: str, grid=None, folds: int =
     f3 = M.sarima_forecast(rows)
     preds = (f1.withColumn("model", F.lit("forest"))
              .unionByName(f2.withColumn("model", F.lit("subsampled_forest")))
-             .unionByName(f3.withColumn("model", F.lit("sarima")))).checkpoint()
+             .unionByName(f3.withColumn("model", F.lit("sarima"))))
+    preds = materialize(preds, "forecast_predictions")
     blends = FC.blend_forecasts(preds, MODELS, keys=("series",))
     actuals = rows.filter(F.col("split") == "test").select("series", "ds", F.col("y").alias("actual"))
     usage_key = F.from_json(F.col("series"), "array<string>")[1] == "usage"

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -40,3 +41,15 @@ def table_dir(spark: SparkSession, name: str) -> str:
 def state_dir(spark: SparkSession, name: str) -> str:
     """Folder for a streaming query's checkpoint."""
     return os.path.join(shared_dir(spark), "streams", name)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
+
+    Cuts lineage like ``checkpoint()``, but computes the plan only once (an
+    eager checkpoint runs it for the action and again to write it), and the
+    result survives the loss of any executor.
+    """
+    path = os.path.join(shared_dir(df.sparkSession), "work", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
