@@ -1,8 +1,7 @@
 """Raw usage-record validation and data-quality counts.
 
-A record is identified by cdr_id; copies agree on content and differ at most in
-arrival time, so one grouped ``min`` over (received_ts, ...) keeps the earliest
-arrival of each record, aggregating partially before the shuffle.
+A record is identified by cdr_id and represented by its earliest arrival
+(``usage.earliest_arrivals``).
 """
 
 from __future__ import annotations
@@ -11,31 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simlytics.functions.dates import utc_date
-from simlytics.operators.usage import mcc_countries
+from simlytics.operators.usage import RECORD_COLUMNS, earliest_arrivals, mcc_countries
 
 LATE_AFTER_HOURS = 48
-RECORD_COLUMNS = ["cdr_id", "imsi", "product_id", "mcc", "up_bytes", "down_bytes", "is_local",
-                  "event_ts", "received_ts"]
-
-
 def arrival_delay_exceeds(hours: int = LATE_AFTER_HOURS) -> Column:
     """received_ts more than ``hours`` after event_ts (exact, in microseconds)."""
     return (F.unix_micros("received_ts") - F.unix_micros("event_ts")) > F.lit(hours * 3600 * 1_000_000)
 
 
-def earliest_arrivals(usage: DataFrame, with_copies: bool = False) -> DataFrame:
-    """Each cdr_id once, from its earliest received_ts; optionally the number of stored copies."""
-    rest = [c for c in RECORD_COLUMNS if c not in ("cdr_id", "received_ts")]
-    aggs = [F.min(F.struct("received_ts", *rest)).alias("r")]
-    if with_copies:
-        aggs.append(F.count(F.lit(1)).alias("copies"))
-    g = usage.groupBy("cdr_id").agg(*aggs)
-    cols = ["cdr_id", *[F.col(f"r.{c}").alias(c) for c in rest], F.col("r.received_ts").alias("received_ts")]
-    if with_copies:
-        cols.append("copies")
-    return g.select(*cols)
-
-
 def _flags(records: DataFrame, products: DataFrame, networks: DataFrame) -> DataFrame:
     known_p = products.select("product_id").distinct().withColumn("_known_product", F.lit(True))
     known_m = mcc_countries(networks).select("mcc").withColumn("_known_mcc", F.lit(True))

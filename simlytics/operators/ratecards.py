@@ -10,6 +10,8 @@ countries of (distinct probe names x distinct card names), scored in the JVM.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +39,10 @@ def vendor_rows(sheets: DataFrame, vendor: str) -> DataFrame:
 
 
 def birch_usd(price):
-    return F.round(price * F.lit(BIRCH_USD_RATE), 5)
+    """USD price of a birch line: price x rate rounded half up to 5 decimals, in
+    exact decimal arithmetic (binary doubles would round some halves down)."""
+    exact = price.cast("decimal(38,12)") * F.lit(Decimal(str(BIRCH_USD_RATE)))
+    return F.round(exact, 5).cast("double")
 
 
 def canonical_feed(sheets: DataFrame) -> DataFrame:

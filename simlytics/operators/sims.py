@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from simlytics.functions.dates import ts_in_dates, utc_date
 from simlytics.functions.periods import ReportingPeriod
+from simlytics.operators.usage import earliest_arrivals
 
 SIM_COLUMNS = ["imsi", "product_id", "cycle_start", "cycle_end", "status", "updated_at"]
 
@@ -32,9 +33,9 @@ def merge_sim_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def distinct_records(usage: DataFrame, columns: list[str]) -> DataFrame:
-    """Each cdr_id once, keeping ``columns`` (copies agree on them)."""
-    cols = ["cdr_id"] + [c for c in columns if c != "cdr_id"]
-    return usage.select(*cols).dropDuplicates(["cdr_id"])
+    """Each cdr_id once, as its earliest arrival, keeping ``columns``."""
+    cols = ["cdr_id"] + [c for c in columns if c not in ("cdr_id", "received_ts")]
+    return earliest_arrivals(usage, columns=cols).select(*cols)
 
 
 def sim_cycle_usage(sims: DataFrame, usage: DataFrame, products: DataFrame) -> DataFrame:

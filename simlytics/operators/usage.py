@@ -40,21 +40,47 @@ def mcc_countries(networks: DataFrame) -> DataFrame:
             .groupBy("mcc").agg(F.min("country_code").alias("country_code")))
 
 
+RECORD_COLUMNS = ["cdr_id", "imsi", "product_id", "mcc", "up_bytes", "down_bytes", "is_local",
+                  "event_ts", "received_ts"]
+
+
+def earliest_arrivals(usage: DataFrame, with_copies: bool = False,
+                      columns: list[str] | None = None) -> DataFrame:
+    """Each cdr_id once, as its earliest arrival (smallest received_ts).
+
+    Re-sends of a record normally agree, but a damaged copy may not; taking
+    the earliest arrival keeps the choice deterministic.  One grouped ``min``
+    over a (received_ts, ...) struct aggregates partially on every executor
+    before the shuffle on cdr_id, so a record with many copies costs one row
+    per map task.  ``columns`` limits the carried columns; ``with_copies``
+    adds the number of stored copies.
+    """
+    keep = columns or RECORD_COLUMNS
+    rest = [c for c in keep if c not in ("cdr_id", "received_ts")]
+    aggs = [F.min(F.struct("received_ts", *rest)).alias("r")]
+    if with_copies:
+        aggs.append(F.count(F.lit(1)).alias("copies"))
+    g = usage.groupBy("cdr_id").agg(*aggs)
+    cols = ["cdr_id", *[F.col(f"r.{c}").alias(c) for c in rest], F.col("r.received_ts").alias("received_ts")]
+    if with_copies:
+        cols.append("copies")
+    return g.select(*cols)
+
+
 def billable_records(usage: DataFrame, products: DataFrame, networks: DataFrame,
                      rules: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
     """Usage records with event date in [first, last] that can be billed.
 
-    Each cdr_id once; product must be a billable product and the MCC a known
+    Each cdr_id once, as its earliest arrival; product must be a billable product and the MCC a known
     network (exact comparisons).  Columns: cdr_id, imsi, product_id, mcc,
     country_code, event_date, is_local, usage_gb.
     """
-    recs = (usage.filter(ts_in_dates("event_ts", first, last))
-            .filter(F.col("product_id").isNotNull() & F.col("mcc").isNotNull())
-            .select("cdr_id", "imsi", "product_id", "mcc", "up_bytes", "down_bytes", "is_local",
-                    "event_ts"))
+    cols = ["cdr_id", "imsi", "product_id", "mcc", "up_bytes", "down_bytes", "is_local", "event_ts"]
+    recs = (earliest_arrivals(usage.filter(ts_in_dates("event_ts", first, last)), columns=cols)
+            .filter(F.col("product_id").isNotNull() & F.col("mcc").isNotNull()))
     prods = bounded_broadcast(billable_products(products, rules).select("product_id").distinct())
     nets = bounded_broadcast(mcc_countries(networks))
-    joined = recs.join(prods, "product_id").join(nets, "mcc").dropDuplicates(["cdr_id"])
+    joined = recs.join(prods, "product_id").join(nets, "mcc")
     return joined.select(
         "cdr_id", "imsi", "product_id", "mcc", "country_code",
         utc_date("event_ts").alias("event_date"), "is_local",

@@ -30,3 +30,31 @@ def cdr_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily data-quality counts of raw usage records."""
     t = Tables(spark, data_dir)
     return Q.quality_summary(t.usage_records, t.products, t.networks)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# daily data-quality counts; each record is its earliest arrival.
+CDR_QUALITY_SUMMARY_SQL = """
+WITH dated AS (
+    SELECT *, CAST(timezone('UTC', event_ts) AS DATE) AS event_date FROM usage_records),
+per_record AS (
+    SELECT cdr_id, event_date, product_id, mcc,
+           up_bytes IS NULL OR down_bytes IS NULL AS null_bytes,
+           up_bytes < 0 OR down_bytes < 0 AS negative_bytes,
+           received_ts AS first_received, event_ts
+    FROM dated
+    QUALIFY row_number() OVER (PARTITION BY cdr_id ORDER BY received_ts) = 1),
+stored AS (
+    SELECT event_date, count(*) AS rows FROM dated GROUP BY event_date)
+SELECT r.event_date, s.rows, count(*) AS records, s.rows - count(*) AS repeated_rows,
+       count(*) FILTER (WHERE r.product_id IS NULL) AS null_product,
+       count(*) FILTER (WHERE r.product_id IS NOT NULL
+                        AND r.product_id NOT IN (SELECT product_id FROM products)) AS unknown_product,
+       count(*) FILTER (WHERE r.mcc IS NOT NULL
+                        AND r.mcc NOT IN (SELECT mcc FROM networks)) AS unknown_mcc,
+       count(*) FILTER (WHERE r.null_bytes) AS null_bytes,
+       count(*) FILTER (WHERE coalesce(r.negative_bytes, false)) AS negative_bytes,
+       count(*) FILTER (WHERE r.first_received > r.event_ts + INTERVAL 48 HOUR) AS late_records
+FROM per_record r JOIN stored s ON s.event_date = r.event_date
+GROUP BY r.event_date, s.rows
+"""

@@ -166,3 +166,26 @@ def rate_sheet_ingest(spark: SparkSession, data_dir: str, clean_path: str | None
 def cheapest_vendor_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheapest USD per MB quote per network code across code-listing vendors."""
     return R.cheapest_vendor_price(Tables(spark, data_dir).rate_sheets)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# cheapest quoted USD price per network code.
+CHEAPEST_VENDOR_PRICE_SQL = """
+WITH quotes AS (
+    SELECT 'alder' AS vendor, plmns AS plmn, price FROM rate_sheets WHERE vendor = 'alder'
+    UNION ALL
+    SELECT 'birch', unnest(string_split(plmns, '/')),
+           CAST(round(CAST(price AS DECIMAL(38, 12)) * 0.13, 5) AS DOUBLE)
+    FROM rate_sheets WHERE vendor = 'birch'
+    UNION ALL
+    SELECT 'elm', trim(unnest(string_split(plmns, ','))), price
+    FROM rate_sheets WHERE vendor = 'elm' AND carrier IS NOT NULL AND carrier <> 'Not Found'),
+valid AS (
+    SELECT * FROM quotes
+    WHERE price IS NOT NULL AND price > 0 AND plmn IS NOT NULL AND plmn <> '')
+SELECT plmn, min(price) AS cheapest_price,
+       arg_min(vendor, (price, vendor)) AS vendor,
+       count(DISTINCT vendor) AS vendors, count(*) AS quotes
+FROM valid
+GROUP BY plmn
+"""

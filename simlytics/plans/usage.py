@@ -254,3 +254,44 @@ def _done_dates(spark: SparkSession, done_path: str) -> set[dt.date]:
     except Exception:
         return set()
     return {r.snapshot_date for r in rows}
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the usage queries return for the default run date 2027-01-25: the
+# reporting month is January 2027 up to and including 2027-01-24, and each
+# record is its earliest arrival.
+BILLABLE_USAGE_SQL = """
+WITH rec AS (
+    SELECT cdr_id, imsi, product_id, mcc, up_bytes, down_bytes, is_local,
+           CAST(timezone('UTC', event_ts) AS DATE) AS event_date
+    FROM usage_records
+    QUALIFY row_number() OVER (PARTITION BY cdr_id ORDER BY received_ts) = 1),
+kept_products AS (
+    SELECT product_id FROM products p
+    WHERE product_id NOT IN (SELECT product_id FROM billing_rules
+                             WHERE rule = 'exclude_product' AND product_id IS NOT NULL)
+      AND (supplier_id IS NULL
+           OR supplier_id NOT IN (SELECT supplier_id FROM billing_rules
+                                  WHERE rule = 'exclude_supplier' AND supplier_id IS NOT NULL))),
+mcc_country AS (
+    SELECT mcc, min(country_code) AS country_code FROM networks GROUP BY mcc)
+SELECT r.cdr_id, r.imsi, r.product_id, r.mcc, m.country_code, r.event_date, r.is_local,
+       CAST(r.up_bytes + r.down_bytes AS DOUBLE) / 1073741824 AS usage_gb
+FROM rec r
+JOIN kept_products k ON r.product_id = k.product_id
+JOIN mcc_country m ON r.mcc = m.mcc
+WHERE r.event_date BETWEEN DATE '2027-01-01' AND DATE '2027-01-24'
+"""
+
+ROAMING_USAGE_SQL = f"""
+SELECT product_id, country_code, sum(usage_gb) AS usage_gb
+FROM ({BILLABLE_USAGE_SQL}) b
+WHERE is_local = false
+GROUP BY product_id, country_code
+"""
+
+PRODUCT_USAGE_SQL = f"""
+SELECT product_id, sum(usage_gb) AS usage_gb
+FROM ({BILLABLE_USAGE_SQL}) b
+GROUP BY product_id
+"""

@@ -42,13 +42,15 @@ def test_sim_cycle_usage_counts_each_record_once_within_cycle(spark):
          ("n", "p1", None, None, "active", TS(2026, 3, 1))], S.SIM_COLUMNS)
     gb = 2 ** 30
     usage = spark.createDataFrame(
-        [(1, "a", "p9", gb, 0, TS(2026, 3, 1, 0, 0)),        # first cycle day, other product
-         (1, "a", "p9", gb, 0, TS(2026, 3, 1, 0, 0)),        # copy of record 1
-         (2, "a", "p1", 0, gb, TS(2026, 3, 31, 23, 59)),     # last cycle day
-         (3, "a", "p1", gb, gb, TS(2026, 4, 1, 0, 0)),       # after the cycle
-         (4, "b", "p1", None, gb, TS(2026, 3, 12)),          # NULL bytes: counted, adds nothing
-         (5, "zz", "p1", gb, gb, TS(2026, 3, 12))],          # unknown SIM
-        "cdr_id long, imsi string, product_id string, up_bytes long, down_bytes long, event_ts timestamp")
+        [(1, "a", "p9", gb, 0, TS(2026, 3, 1, 0, 0), TS(2026, 3, 1, 1)),   # first cycle day, other product
+         (1, "a", "p9", gb, 0, TS(2026, 3, 1, 0, 0), TS(2026, 3, 1, 1)),   # copy of record 1
+         (1, "a", "p9", None, 0, TS(2026, 3, 1, 0, 0), TS(2026, 3, 2)),   # damaged later re-send
+         (2, "a", "p1", 0, gb, TS(2026, 3, 31, 23, 59), TS(2026, 4, 1)),  # last cycle day
+         (3, "a", "p1", gb, gb, TS(2026, 4, 1, 0, 0), TS(2026, 4, 1)),    # after the cycle
+         (4, "b", "p1", None, gb, TS(2026, 3, 12), TS(2026, 3, 12)),      # NULL bytes: counted, adds nothing
+         (5, "zz", "p1", gb, gb, TS(2026, 3, 12), TS(2026, 3, 12))],      # unknown SIM
+        "cdr_id long, imsi string, product_id string, up_bytes long, down_bytes long, "
+        "event_ts timestamp, received_ts timestamp")
     products = spark.createDataFrame([("p1", 2.0)], "product_id string, allowance_gb double")
     got = {r.imsi: r for r in S.sim_cycle_usage(sims, usage, products).collect()}
     assert set(got) == {"a", "b"}
