@@ -4,9 +4,10 @@
   plus weekly (order 3) and yearly (order 10) Fourier terms on training rows,
   evaluated on every row (Taylor and Letham, 2018, additive form).  Yearly
   terms need two years of history and are 0 otherwise.
-* ``sarima_forecast``: per series, ARIMA(p,1,q)(0,1,0)_s with (p, q) chosen by
-  AIC over 0..3, estimated by the Hannan-Rissanen regression and forecast
-  recursively (Hyndman and Khandakar, 2008 order search, simplified).
+* ``sarima_forecast``: per series, ARIMA(p,d,q)(0,1,Q)_s: d (0 with drift, or 1)
+  chosen on a validation window, (p, q, Q) by AIC over 0..3 and Q in {0, 1},
+  estimated by the Hannan-Rissanen regression and forecast recursively
+  (Hyndman and Khandakar, 2008 order search, simplified).
 * ``forest_forecast``: one MLlib random forest over all series, the series as a
   categorical feature and the target scaled by its training mean, tuned by
   cross-validated MAPE.
@@ -97,14 +98,19 @@ def _lagged(x: np.ndarray, lags: int, start: int) -> np.ndarray:
         np.empty((len(x) - start, 0))
 
 
-def _hannan_rissanen(w: np.ndarray, p: int, q: int, long_ar: int, start: int):
+def _hannan_rissanen(w: np.ndarray, p: int, q: int, sq: int, period: int, long_ar: int, start: int):
+    """Regress w on its p lags, q lags of long-AR residuals and, when ``sq``,
+    the residual one season back (seasonal MA(1))."""
     n = len(w)
     e = np.zeros(n)
-    if q > 0:
+    if q > 0 or sq:
         xa = _lagged(w, long_ar, long_ar)
         phi, *_ = np.linalg.lstsq(xa, w[long_ar:], rcond=None)
         e[long_ar:] = w[long_ar:] - xa @ phi
-    x = np.hstack([_lagged(w, p, start), _lagged(e, q, start)])
+    parts = [_lagged(w, p, start), _lagged(e, q, start)]
+    if sq:
+        parts.append(e[start - period:n - period].reshape(-1, 1))
+    x = np.hstack(parts)
     target = w[start:]
     if x.shape[1]:
         beta, *_ = np.linalg.lstsq(x, target, rcond=None)
@@ -112,38 +118,69 @@ def _hannan_rissanen(w: np.ndarray, p: int, q: int, long_ar: int, start: int):
     else:
         beta, resid = np.zeros(0), target
     sigma2 = max(float(np.mean(resid ** 2)), 1e-12)
-    aic = len(target) * np.log(sigma2) + 2 * (p + q)
+    aic = len(target) * np.log(sigma2) + 2 * (p + q + sq)
     return beta, aic, e
 
 
-def sarima_path(y: np.ndarray, steps: int, period: int = SEASONAL_PERIOD, max_order: int = 3) -> np.ndarray:
-    """Forecast ``steps`` values after ``y`` with ARIMA(p,1,q)(0,1,0)_period."""
+def _arima_forecast(y: np.ndarray, steps: int, period: int, max_order: int, d: int) -> np.ndarray:
+    """ARIMA(p,d,q)(0,1,Q)_period fitted to ``y`` and run ``steps`` ahead; with
+    d = 0 the seasonal differences keep their mean (a drift per season)."""
     n = len(y)
-    long_ar = min(20, max(1, n // 10))
-    start = long_ar + max_order
-    if n < period + 2 + start + 10:
-        base = y[-7:] if n >= 7 else y[-1:] if n else np.zeros(1)
-        return np.array([base[i % len(base)] for i in range(steps)], dtype=float)
-    w = y[period + 1:] - y[period:-1] - y[1:-period] + y[:-period - 1]
+    long_ar = min(3 * period, max(1, n // 10))
+    start = long_ar + max(max_order, period)
+    if d:
+        w = y[period + 1:] - y[period:-1] - y[1:-period] + y[:-period - 1]
+        drift = 0.0
+    else:
+        w = y[period:] - y[:-period]
+        drift = float(np.mean(w))
+        w = w - drift
     best = None
     for p in range(max_order + 1):
         for q in range(max_order + 1):
-            beta, aic, e = _hannan_rissanen(w, p, q, long_ar, start)
-            if best is None or aic < best[1]:
-                best = (p, q, beta, e, aic)
-    p, q, beta, e, _ = best
+            for sq in (0, 1):
+                beta, aic, e = _hannan_rissanen(w, p, q, sq, period, long_ar, start)
+                if best is None or aic < best[1]:
+                    best = (p, q, sq, beta, e, aic)
+    p, q, sq, beta, e, _ = best
     wf, ef = list(w), list(e)
     yf = list(y)
     for _ in range(steps):
         ar = sum(beta[i] * wf[-1 - i] for i in range(p))
         ma = sum(beta[p + j] * ef[-1 - j] for j in range(q))
+        if sq:
+            ma += beta[p + q] * ef[-period]
         wn = ar + ma
         wf.append(wn)
         ef.append(0.0)
-        yf.append(wn + yf[-1] + yf[-period] - yf[-period - 1])
+        if d:
+            yf.append(wn + yf[-1] + yf[-period] - yf[-period - 1])
+        else:
+            yf.append(wn + drift + yf[-period])
     return np.array(yf[n:], dtype=float)
 
 
+def sarima_path(y: np.ndarray, steps: int, period: int = SEASONAL_PERIOD, max_order: int = 3) -> np.ndarray:
+    """Forecast ``steps`` values after ``y`` with a seasonal ARIMA.
+
+    The non-seasonal differencing order d (0 with drift, or 1) is chosen by
+    the mean absolute error of forecasting the last ``min(steps, 4 x period)``
+    values from the rows before them; the ARMA orders by AIC.  Short series
+    repeat their last week.
+    """
+    n = len(y)
+    need = 3 * period + max(max_order, period) + period + 12
+    if n < need:
+        base = y[-7:] if n >= 7 else y[-1:] if n else np.zeros(1)
+        return np.array([base[i % len(base)] for i in range(steps)], dtype=float)
+    d = 1
+    v = min(max(steps, 1), 4 * period)
+    if n - v >= need:
+        errs = [np.mean(np.abs(_arima_forecast(y[:-v], v, period, max_order, k) - y[-v:])) for k in (0, 1)]
+        d = int(np.argmin(errs))
+    return _arima_forecast(y, steps, period, max_order, d)
+
+
 def sarima_series(pdf: pd.DataFrame, period: int = SEASONAL_PERIOD) -> pd.DataFrame:
     """Forecast the test and future rows of one series from its training rows."""
     pdf = pdf.sort_values("ds")
