@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from simlytics.functions.text import safe_name
 from simlytics.operators import ratecards as R
 from simlytics.plans.usage import stage
-from simlytics.plans.workspace import table_dir
+from simlytics.plans.workspace import materialize, table_dir
 from simlytics.sources.tables import Tables
 
 
 class RateCardRun:
-    """All stages of one rate-card build, each built once."""
+    """All stages of one rate-card build, each built once.
+
+    The card after each merge is read by several later stages, so it is
+    written once to the shared folder (vendor sheets are small) instead of
+    being recomputed by every consumer.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.t = Tables(spark, data_dir)
@@ -32,7 +37,7 @@ class RateCardRun:
 
     @stage
     def card_ab(self) -> DataFrame:
-        return R.merge_by_network(self.alder(), self.birch(), self.t.country_aliases)
+        return materialize(R.merge_by_network(self.alder(), self.birch(), self.t.country_aliases), "card_ab")
 
     @stage
     def cedar(self) -> DataFrame:
@@ -52,11 +57,12 @@ class RateCardRun:
 
     @stage
     def card_abc(self) -> DataFrame:
-        return R.merge_matched_feed(self.card_ab(), self.cedar(), self.matches())
+        return materialize(R.merge_matched_feed(self.card_ab(), self.cedar(), self.matches()), "card_abc")
 
     @stage
     def card_abcd(self) -> DataFrame:
-        return R.merge_banded_feed(self.card_abc(), R.banded_feed(self.sheets(), self.t.networks))
+        banded = R.merge_banded_feed(self.card_abc(), R.banded_feed(self.sheets(), self.t.networks))
+        return materialize(banded, "card_abcd")
 
     @stage
     def first_match(self) -> DataFrame:
