@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from simlytics.operators import cost as C
 from simlytics.plans.usage import RUN_DATE, UsageRun, read_snapshot, stage, write_snapshot
-from simlytics.plans.workspace import table_dir
+from simlytics.plans.workspace import materialize, table_dir
 
 
 class CostRun(UsageRun):
@@ -28,6 +28,11 @@ class CostRun(UsageRun):
     def snap(self) -> DataFrame:
         return self._snapshot if self._snapshot is not None else self.snapshot()
 
+    def use_snapshot(self, snapshot: DataFrame) -> None:
+        """Cost from ``snapshot`` (for example the written partition) while
+        sharing this run's other stages; call before any cost stage is built."""
+        self._snapshot = snapshot
+
     @stage
     def prices(self) -> DataFrame:
         return C.package_price_usd(self.t.products)
@@ -123,12 +128,11 @@ def month_to_date_cost(spark: SparkSession, data_dir: str, as_of=RUN_DATE,
                        snapshot_path: str | None = None, cost_path: str | None = None) -> DataFrame:
     """Daily job: write yesterday's snapshot, read it back, cost it and write the
     period's partition of the product_cost table (a rerun replaces it)."""
-    snapshot_path = snapshot_path or table_dir(spark, "utilization")
-    cost_path = cost_path or table_dir(spark, "product_cost")
-    base = UsageRun(spark, data_dir, as_of)
-    write_snapshot(base.snapshot(), snapshot_path)
-    snap = read_snapshot(spark, snapshot_path, base.p.snapshot_date)
-    run = CostRun(spark, data_dir, as_of, snapshot=snap)
+    snapshot_path = snapshot_path or table_dir(spark, data_dir, "utilization")
+    cost_path = cost_path or table_dir(spark, data_dir, "product_cost")
+    run = CostRun(spark, data_dir, as_of)
+    write_snapshot(run.snapshot(), snapshot_path)
+    run.use_snapshot(read_snapshot(spark, snapshot_path, run.p.snapshot_date))
     write_cost(run.mtd_cost(), cost_path)
     out = spark.read.parquet(cost_path).filter(F.col("period") == F.lit(run.p.snapshot_date))
     return out.select("period", "product_id", "country_code", "pricing_model", "cost")
@@ -137,7 +141,9 @@ def month_to_date_cost(spark: SparkSession, data_dir: str, as_of=RUN_DATE,
 def cost_per_gb(spark: SparkSession, data_dir: str, as_of=RUN_DATE) -> DataFrame:
     """Month-to-date cost per used GB for each product and country."""
     run = CostRun(spark, data_dir, as_of)
-    return C.cost_per_gb(run.mtd_cost(), run.snap())
+    snap = materialize(run.snapshot(), "utilization_snapshot")
+    run.use_snapshot(snap)
+    return C.cost_per_gb(run.mtd_cost(), snap)
 
 
 def tariff_validation(spark: SparkSession, data_dir: str, quarantine_path: str | None = None,
@@ -145,8 +151,8 @@ def tariff_validation(spark: SparkSession, data_dir: str, quarantine_path: str |
     """Flag tariff rows for quarantine; clean rows are written for tier normalization."""
     t = CostRun(spark, data_dir).t.tariffs
     issues = C.tariff_issues(t)
-    quarantine_path = quarantine_path or table_dir(spark, "tariff_quarantine")
-    clean_path = clean_path or table_dir(spark, "tariffs_clean")
+    quarantine_path = quarantine_path or table_dir(spark, data_dir, "tariff_quarantine")
+    clean_path = clean_path or table_dir(spark, data_dir, "tariffs_clean")
     issues.write.mode("overwrite").parquet(quarantine_path)
     flagged = spark.read.parquet(quarantine_path)
     t.join(flagged.select("fee_id").distinct(), "fee_id", "left_anti") \

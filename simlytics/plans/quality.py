@@ -17,8 +17,8 @@ def cdr_ingest(spark: SparkSession, data_dir: str, clean_path: str | None = None
     replaced on a rerun."""
     t = Tables(spark, data_dir)
     checked = Q.ingest_checks(t.usage_records, t.products, t.networks).checkpoint()
-    clean_path = clean_path or table_dir(spark, "usage_clean")
-    quarantine_path = quarantine_path or table_dir(spark, "usage_quarantine")
+    clean_path = clean_path or table_dir(spark, data_dir, "usage_clean")
+    quarantine_path = quarantine_path or table_dir(spark, data_dir, "usage_quarantine")
     (checked.filter(F.col("reason").isNull()).drop("reason")
      .write.mode("overwrite").partitionBy("event_date").parquet(clean_path))
     checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)

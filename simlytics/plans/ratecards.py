@@ -145,7 +145,7 @@ def rate_card(spark: SparkSession, data_dir: str, path: str | None = None) -> Da
     The table is replaced whole on every run, so a changed column set simply
     replaces the old layout.
     """
-    path = path or table_dir(spark, "rate_card")
+    path = path or table_dir(spark, data_dir, "rate_card")
     sanitized(RateCardRun(spark, data_dir).merged()).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -160,8 +160,8 @@ def rate_sheet_ingest(spark: SparkSession, data_dir: str, clean_path: str | None
     """Validate vendor lines: accepted ones to a clean table, rejected ones with
     their reason to a quarantine table; one result row per line."""
     checked = R.rate_sheet_checks(Tables(spark, data_dir).rate_sheets)
-    clean_path = clean_path or table_dir(spark, "rate_sheets_clean")
-    quarantine_path = quarantine_path or table_dir(spark, "rate_sheets_quarantine")
+    clean_path = clean_path or table_dir(spark, data_dir, "rate_sheets_clean")
+    quarantine_path = quarantine_path or table_dir(spark, data_dir, "rate_sheets_quarantine")
     checked.write.mode("overwrite").parquet(quarantine_path + "_all")
     all_rows = spark.read.parquet(quarantine_path + "_all")
     all_rows.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)

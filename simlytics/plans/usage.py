@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from simlytics.functions.periods import ReportingPeriod, period
 from simlytics.operators import sims as S
 from simlytics.operators import usage as U
-from simlytics.plans.workspace import table_dir
+from simlytics.plans.workspace import materialize, table_dir
 from simlytics.sources.tables import Tables
 
 RUN_DATE = dt.date(2027, 1, 25)
@@ -56,9 +56,12 @@ class UsageRun:
 
     @stage
     def totals(self) -> DataFrame:
+        """Month-to-date totals per product, country and locality.  Small, and
+        read by every usage stage, so written once: the usage records are then
+        scanned once per run."""
         if self._daily is not None:
             return U.totals_in_range(self._daily, self.p.month_start, self.p.snapshot_date)
-        return U.usage_totals(self.billable())
+        return materialize(U.usage_totals(self.billable()), "usage_totals")
 
     @stage
     def roaming(self) -> DataFrame:
@@ -83,7 +86,10 @@ class UsageRun:
 
     @stage
     def cohorts(self) -> DataFrame:
-        return U.cycle_cohorts(self.current(), self.t.products, self.t.billing_rules, self.p)
+        """SIM cohorts per product and cycle; small and read by every capacity
+        and cost stage, so written once (SIM state is folded once per run)."""
+        return materialize(U.cycle_cohorts(self.current(), self.t.products, self.t.billing_rules, self.p),
+                           "cycle_cohorts")
 
     @stage
     def aligned(self) -> DataFrame:
@@ -183,7 +189,7 @@ def utilization_snapshot(spark: SparkSession, data_dir: str, as_of=RUN_DATE,
     """Daily job: compute yesterday's utilization snapshot and write it as that
     date's partition of the utilization table (a rerun replaces it)."""
     run = UsageRun(spark, data_dir, as_of)
-    path = path or table_dir(spark, "utilization")
+    path = path or table_dir(spark, data_dir, "utilization")
     write_snapshot(run.snapshot(), path)
     return read_snapshot(spark, path, run.p.snapshot_date)
 
@@ -219,7 +225,7 @@ def utilization_backfill(spark: SparkSession, data_dir: str,
     partition rather than appending.
     """
     first_run, last_run = period(first_run).as_of, period(last_run).as_of
-    path = path or table_dir(spark, "utilization")
+    path = path or table_dir(spark, data_dir, "utilization")
     work = f"{path}_backfill_{first_run:%Y%m%d}_{last_run:%Y%m%d}"
     t = Tables(spark, data_dir)
 

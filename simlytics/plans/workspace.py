@@ -9,7 +9,9 @@ executor.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -33,9 +35,21 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def table_dir(spark: SparkSession, name: str) -> str:
-    """Folder of a written output table."""
-    return os.path.join(shared_dir(spark), "tables", name)
+def source_key(data_dir: str) -> str:
+    """Short, stable name for a source data folder.
+
+    Written tables, progress markers and upsert state derive from one source;
+    keying their folders by it keeps runs over different sources (say a test
+    copy and the production feed) from resuming or merging each other's output.
+    """
+    norm = data_dir.rstrip("/") or "/"
+    tail = re.sub(r"[^A-Za-z0-9_.-]+", "_", os.path.basename(norm))[:40] or "root"
+    return f"{tail}-{hashlib.sha1(norm.encode()).hexdigest()[:10]}"
+
+
+def table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of a table written from the source folder ``data_dir``."""
+    return os.path.join(shared_dir(spark), "tables", source_key(data_dir), name)
 
 
 def state_dir(spark: SparkSession, name: str) -> str:
