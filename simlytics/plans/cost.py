@@ -158,3 +158,29 @@ def tariff_validation(spark: SparkSession, data_dir: str, quarantine_path: str |
     t.join(flagged.select("fee_id").distinct(), "fee_id", "left_anti") \
         .write.mode("overwrite").parquet(clean_path)
     return flagged.select("fee_id", "product_id", "mccs", "issue")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), for
+# the default run date: the reporting day is 2027-01-24.
+PACKAGE_PRICE_USD_SQL = """
+SELECT product_id,
+       coalesce(price_usd, CASE WHEN balance_currency = 'USD' THEN price * balance_rate
+                                ELSE price * settle_rate END) AS price_usd
+FROM products
+"""
+
+NORMALIZE_TARIFFS_SQL = """
+WITH m AS (SELECT mcc, min(country_code) AS country_code FROM networks
+           WHERE mcc IS NOT NULL GROUP BY mcc),
+r AS (SELECT fee_id, product_id, unnest(string_split(mccs, ',')) AS mcc, fee, tier_start,
+             tier_end, unit
+      FROM tariffs)
+SELECT r.fee_id, r.product_id, r.mcc, m.country_code, r.fee,
+       p.settle_rate * r.fee * CASE WHEN r.unit = 'MB' THEN 1024.0 ELSE 1.0 END AS rate,
+       r.tier_start AS raw_start,
+       CASE WHEN r.tier_start < 0 THEN 0.0 ELSE r.tier_start END AS tier_start,
+       CASE WHEN r.tier_end < 0 THEN 999999999.0 ELSE r.tier_end END AS tier_end
+FROM r
+LEFT JOIN m ON m.mcc = r.mcc
+LEFT JOIN products p ON p.product_id = r.product_id
+"""

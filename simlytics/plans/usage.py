@@ -301,3 +301,14 @@ SELECT product_id, sum(usage_gb) AS usage_gb
 FROM ({BILLABLE_USAGE_SQL}) b
 GROUP BY product_id
 """
+
+BILLING_TERMS_SQL = """
+SELECT product_id, billing_cycle, package_type, cycle_days,
+       CAST(dim AS DOUBLE) / cycle_days AS month_factor, allowance_gb
+FROM (
+    SELECT product_id, billing_cycle, package_type, dim,
+           CAST(CASE billing_cycle WHEN '1月' THEN dim WHEN '30天' THEN 30
+                                   WHEN '90天' THEN 90 WHEN '28天' THEN 28 END AS INTEGER) AS cycle_days,
+           CASE WHEN allowance_gb > 60 THEN 60.0 ELSE allowance_gb END AS allowance_gb
+    FROM products, (SELECT day(last_day(DATE '2027-01-24')) AS dim) d) t
+"""
