@@ -184,3 +184,12 @@ FROM r
 LEFT JOIN m ON m.mcc = r.mcc
 LEFT JOIN products p ON p.product_id = r.product_id
 """
+
+COUNTRY_TIERS_SQL = f"""
+WITH n AS ({NORMALIZE_TARIFFS_SQL}),
+k AS (SELECT *, max(fee) OVER (PARTITION BY product_id, country_code, raw_start) AS top FROM n)
+SELECT product_id, country_code, tier_start, tier_end, avg(rate) AS rate
+FROM k
+WHERE fee = top OR top IS NULL
+GROUP BY product_id, country_code, tier_start, tier_end
+"""

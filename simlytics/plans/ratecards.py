@@ -195,3 +195,14 @@ SELECT plmn, min(price) AS cheapest_price,
 FROM valid
 GROUP BY plmn
 """
+
+CANONICAL_FEED_SQL = """
+SELECT DISTINCT country, carrier, plmns AS plmn, price AS alder_price
+FROM rate_sheets WHERE vendor = 'alder'
+"""
+
+EXPLODE_FEED_SQL = """
+SELECT country, carrier, unnest(string_split(plmns, '/')) AS plmn, availability,
+       CAST(round(CAST(price AS DECIMAL(38, 12)) * 0.13, 5) AS DOUBLE) AS birch_price
+FROM rate_sheets WHERE vendor = 'birch' AND plmns IS NOT NULL
+"""

@@ -266,19 +266,32 @@ def _done_dates(spark: SparkSession, done_path: str) -> set[dt.date]:
 # what the usage queries return for the default run date 2027-01-25: the
 # reporting month is January 2027 up to and including 2027-01-24, and each
 # record is its earliest arrival.
-BILLABLE_USAGE_SQL = """
+KEPT_PRODUCTS_SQL = """
+SELECT product_id FROM products p
+WHERE product_id NOT IN (SELECT product_id FROM billing_rules
+                         WHERE rule = 'exclude_product' AND product_id IS NOT NULL)
+  AND (supplier_id IS NULL
+       OR supplier_id NOT IN (SELECT supplier_id FROM billing_rules
+                              WHERE rule = 'exclude_supplier' AND supplier_id IS NOT NULL))
+"""
+
+# Among rows with the same latest updated_at, non-NULL and larger values win.
+CURRENT_SIMS_SQL = """
+SELECT imsi, product_id, cycle_start, cycle_end, status, updated_at
+FROM sim_cards
+QUALIFY row_number() OVER (
+    PARTITION BY imsi
+    ORDER BY updated_at DESC, product_id DESC NULLS LAST, cycle_start DESC NULLS LAST,
+             cycle_end DESC NULLS LAST, status DESC NULLS LAST) = 1
+"""
+
+BILLABLE_USAGE_SQL = f"""
 WITH rec AS (
     SELECT cdr_id, imsi, product_id, mcc, up_bytes, down_bytes, is_local,
            CAST(timezone('UTC', event_ts) AS DATE) AS event_date
     FROM usage_records
     QUALIFY row_number() OVER (PARTITION BY cdr_id ORDER BY received_ts) = 1),
-kept_products AS (
-    SELECT product_id FROM products p
-    WHERE product_id NOT IN (SELECT product_id FROM billing_rules
-                             WHERE rule = 'exclude_product' AND product_id IS NOT NULL)
-      AND (supplier_id IS NULL
-           OR supplier_id NOT IN (SELECT supplier_id FROM billing_rules
-                                  WHERE rule = 'exclude_supplier' AND supplier_id IS NOT NULL))),
+kept_products AS ({KEPT_PRODUCTS_SQL}),
 mcc_country AS (
     SELECT mcc, min(country_code) AS country_code FROM networks GROUP BY mcc)
 SELECT r.cdr_id, r.imsi, r.product_id, r.mcc, m.country_code, r.event_date, r.is_local,
@@ -312,3 +325,28 @@ FROM (
            CASE WHEN allowance_gb > 60 THEN 60.0 ELSE allowance_gb END AS allowance_gb
     FROM products, (SELECT day(last_day(DATE '2027-01-24')) AS dim) d) t
 """
+
+CYCLE_COHORTS_SQL = f"""
+WITH cur AS ({CURRENT_SIMS_SQL}),
+terms AS ({BILLING_TERMS_SQL}),
+g AS (
+    SELECT product_id, cycle_start, cycle_end, count(DISTINCT imsi) AS sims
+    FROM cur
+    WHERE product_id IS NOT NULL AND cycle_start IS NOT NULL AND cycle_end IS NOT NULL
+      AND product_id IN ({KEPT_PRODUCTS_SQL})
+      AND ((cycle_start >= DATE '2026-12-01' AND cycle_start < DATE '2027-01-01'
+            AND cycle_end >= DATE '2027-01-01' AND cycle_end < DATE '2027-02-01')
+        OR (cycle_start >= DATE '2027-01-01' AND cycle_start < DATE '2027-02-01'
+            AND cycle_end >= DATE '2027-01-01' AND cycle_end < DATE '2027-03-01'))
+    GROUP BY product_id, cycle_start, cycle_end),
+c AS (
+    SELECT g.*, t.cycle_days, t.month_factor, t.allowance_gb,
+           CAST(CASE WHEN g.cycle_start < DATE '2027-01-01' THEN day(g.cycle_end)
+                     ELSE 31 - day(g.cycle_start) + 1 END AS INTEGER) AS covered_days
+    FROM g JOIN terms t ON t.product_id = g.product_id)
+SELECT product_id, cycle_start, cycle_end, sims, cycle_days, month_factor, allowance_gb,
+       covered_days,
+       CAST(covered_days AS DOUBLE) / cycle_days * allowance_gb * sims AS cohort_gb,
+       count(*) OVER (PARTITION BY product_id) AS cohorts
+FROM c
+"""
