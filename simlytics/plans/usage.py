@@ -350,3 +350,53 @@ SELECT product_id, cycle_start, cycle_end, sims, cycle_days, month_factor, allow
        count(*) OVER (PARTITION BY product_id) AS cohorts
 FROM c
 """
+
+ALIGNED_CAPACITY_SQL = f"""
+SELECT product_id, sum(sims) AS sims,
+       min(allowance_gb) * sum(sims) * min(month_factor) AS capacity_gb
+FROM ({CYCLE_COHORTS_SQL}) c
+WHERE cohorts IN (1, 2)
+GROUP BY product_id
+"""
+
+CARRYOVER_COHORTS_SQL = f"""
+WITH stag AS (SELECT DISTINCT product_id FROM ({CYCLE_COHORTS_SQL}) c WHERE cohorts > 2),
+terms AS ({BILLING_TERMS_SQL}),
+h AS (
+    SELECT DISTINCT imsi, product_id, cycle_start, renewal_date FROM cycle_history
+    WHERE product_id IN (SELECT product_id FROM stag)
+      AND cycle_start >= DATE '2026-12-01' AND cycle_start < DATE '2027-01-01'
+      AND renewal_date >= DATE '2027-01-01' AND renewal_date < DATE '2027-02-01'),
+g AS (
+    SELECT product_id, cycle_start, renewal_date, count(DISTINCT imsi) AS sims
+    FROM h GROUP BY product_id, cycle_start, renewal_date)
+SELECT g.product_id, g.cycle_start, g.renewal_date, g.sims,
+       CAST(day(g.renewal_date) - 1 AS INTEGER) AS covered_days,
+       CAST(day(g.renewal_date) - 1 AS DOUBLE) / t.cycle_days * t.allowance_gb * g.sims AS cohort_gb
+FROM g JOIN terms t ON t.product_id = g.product_id
+"""
+
+PURCHASED_CAPACITY_SQL = f"""
+SELECT product_id, 'aligned' AS kind, sims, capacity_gb FROM ({ALIGNED_CAPACITY_SQL}) a
+UNION ALL
+SELECT product_id, 'staggered' AS kind, sum(sims) AS sims, sum(cohort_gb) AS capacity_gb
+FROM (
+    SELECT product_id, sims, cohort_gb FROM ({CYCLE_COHORTS_SQL}) c
+    WHERE cohorts > 2 AND cycle_start <= DATE '2027-01-25' AND cycle_end >= DATE '2027-01-25'
+    UNION ALL
+    SELECT product_id, sims, cohort_gb FROM ({CARRYOVER_COHORTS_SQL}) k) s
+GROUP BY product_id
+"""
+
+LOCAL_USAGE_SQL = f"""
+WITH l AS (
+    SELECT product_id, country_code, sum(usage_gb) AS s
+    FROM ({BILLABLE_USAGE_SQL}) b WHERE is_local
+    GROUP BY product_id, country_code)
+SELECT product_id, country_code AS top_country, total AS usage_gb
+FROM (SELECT *, sum(s) OVER (PARTITION BY product_id) AS total,
+             row_number() OVER (PARTITION BY product_id
+                                ORDER BY s DESC NULLS LAST, country_code DESC) AS rn
+      FROM l) r
+WHERE rn = 1
+"""
