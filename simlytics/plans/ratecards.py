@@ -206,3 +206,21 @@ SELECT country, carrier, unnest(string_split(plmns, '/')) AS plmn, availability,
        CAST(round(CAST(price AS DECIMAL(38, 12)) * 0.13, 5) AS DOUBLE) AS birch_price
 FROM rate_sheets WHERE vendor = 'birch' AND plmns IS NOT NULL
 """
+
+RESOLVE_COUNTRY_SQL = """
+WITH al AS (
+    SELECT alias, country_code AS alias_code, country_name AS alias_name FROM country_aliases
+    WHERE country_code IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY alias ORDER BY country_code, country_name) = 1),
+nc AS (
+    SELECT country_name, min(country_code) AS name_code FROM networks
+    WHERE country_name IS NOT NULL GROUP BY country_name)
+SELECT c.row_id,
+       CASE WHEN al.alias_code IS NOT NULL THEN al.alias_name ELSE c.country END AS country,
+       CASE WHEN al.alias_code IS NOT NULL THEN al.alias_code ELSE nc.name_code END AS country_code,
+       c.carrier, c.price AS cedar_price
+FROM rate_sheets c
+LEFT JOIN al ON al.alias = c.country
+LEFT JOIN nc ON nc.country_name = c.country
+WHERE c.vendor = 'cedar'
+"""

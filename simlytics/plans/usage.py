@@ -400,3 +400,40 @@ FROM (SELECT *, sum(s) OVER (PARTITION BY product_id) AS total,
       FROM l) r
 WHERE rn = 1
 """
+
+ROAMING_ALLOCATION_SQL = f"""
+WITH j AS (
+    SELECT r.product_id, r.country_code, r.usage_gb,
+           coalesce(CASE WHEN pc.capacity_gb = 0 THEN NULL ELSE pu.usage_gb / pc.capacity_gb END,
+                    1.0) AS ratio
+    FROM ({ROAMING_USAGE_SQL}) r
+    JOIN ({PURCHASED_CAPACITY_SQL}) pc ON pc.product_id = r.product_id
+    LEFT JOIN ({PRODUCT_USAGE_SQL}) pu ON pu.product_id = r.product_id)
+SELECT product_id, country_code, usage_gb, ratio,
+       CASE WHEN ratio = 0 THEN NULL ELSE usage_gb / ratio END AS capacity_gb
+FROM j
+"""
+
+# Names per code: smallest country_name (NULL last), then smallest local_name.
+LABEL_COUNTRIES_SQL = f"""
+WITH x AS (
+    SELECT product_id, 'roaming' AS source, country_code FROM ({ROAMING_USAGE_SQL}) r
+    UNION ALL
+    SELECT product_id, 'local' AS source, top_country FROM ({LOCAL_USAGE_SQL}) l),
+ov AS (
+    SELECT product_id, country_code, country_name, local_name FROM billing_rules
+    WHERE rule = 'override_country' AND product_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY rule_id) = 1),
+nm AS (
+    SELECT country_code, country_name, local_name FROM networks
+    WHERE country_code IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY country_code
+                               ORDER BY country_name NULLS LAST, local_name NULLS FIRST) = 1)
+SELECT x.product_id, x.source,
+       CASE WHEN ov.product_id IS NOT NULL THEN ov.country_code ELSE x.country_code END AS country_code,
+       CASE WHEN ov.product_id IS NOT NULL THEN ov.country_name ELSE nm.country_name END AS country_name,
+       CASE WHEN ov.product_id IS NOT NULL THEN ov.local_name ELSE nm.local_name END AS local_name
+FROM x
+LEFT JOIN ov ON ov.product_id = x.product_id
+LEFT JOIN nm ON nm.country_code = x.country_code
+"""
