@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlytics.operators import cost as C
-from simlytics.plans.usage import RUN_DATE, UsageRun, read_snapshot, stage, write_snapshot
+from simlytics.plans.usage import (ALIGNED_CAPACITY_SQL, CARRYOVER_COHORTS_SQL, CYCLE_COHORTS_SQL,
+                                   PURCHASED_CAPACITY_SQL, RUN_DATE, UsageRun, read_snapshot, stage,
+                                   write_snapshot)
 from simlytics.plans.workspace import materialize, table_dir
 
 
@@ -193,3 +195,37 @@ FROM k
 WHERE fee = top OR top IS NULL
 GROUP BY product_id, country_code, tier_start, tier_end
 """
+
+ALIGNED_COST_SQL = f"""
+SELECT c.product_id, sum(c.month_factor * c.sims * pr.price_usd) AS cost
+FROM ({CYCLE_COHORTS_SQL}) c
+JOIN ({ALIGNED_CAPACITY_SQL}) a ON a.product_id = c.product_id AND a.capacity_gb > 0
+LEFT JOIN ({PACKAGE_PRICE_USD_SQL}) pr ON pr.product_id = c.product_id
+WHERE c.cohorts <= 2
+GROUP BY c.product_id
+"""
+
+STAGGERED_COST_SQL = f"""
+WITH c AS ({CYCLE_COHORTS_SQL}),
+d AS (SELECT product_id, max(cycle_days) AS cycle_days FROM c WHERE cohorts > 2 GROUP BY product_id),
+parts AS (
+    SELECT product_id, sims, covered_days, cycle_days, cohort_gb FROM c
+    WHERE cohorts > 2 AND cycle_start <= DATE '2027-01-25' AND cycle_end >= DATE '2027-01-25'
+    UNION ALL
+    SELECT k.product_id, k.sims, k.covered_days, d.cycle_days, k.cohort_gb
+    FROM ({CARRYOVER_COHORTS_SQL}) k JOIN d ON d.product_id = k.product_id)
+SELECT p.product_id, sum(CAST(p.covered_days AS DOUBLE) / p.cycle_days * p.sims * pr.price_usd) AS cost
+FROM parts p LEFT JOIN ({PACKAGE_PRICE_USD_SQL}) pr ON pr.product_id = p.product_id
+WHERE p.cohort_gb > 0
+GROUP BY p.product_id
+"""
+
+PACKAGE_COST_SQL = f"""
+SELECT c.product_id, pc.capacity_gb, c.cost
+FROM (SELECT product_id, sum(cost) AS cost
+      FROM (SELECT product_id, cost FROM ({ALIGNED_COST_SQL}) a
+            UNION ALL
+            SELECT product_id, cost FROM ({STAGGERED_COST_SQL}) s) u
+      GROUP BY product_id) c
+LEFT JOIN ({PURCHASED_CAPACITY_SQL}) pc ON pc.product_id = c.product_id
+"""
