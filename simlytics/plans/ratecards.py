@@ -224,3 +224,50 @@ LEFT JOIN al ON al.alias = c.country
 LEFT JOIN nc ON nc.country_name = c.country
 WHERE c.vendor = 'cedar'
 """
+
+MERGE_BY_NETWORK_SQL = f"""
+WITH card AS (
+    SELECT coalesce(a.country, b.country) AS country, coalesce(a.carrier, b.carrier) AS carrier,
+           coalesce(a.plmn, b.plmn) AS plmn, a.alder_price, b.birch_price, b.availability
+    FROM ({CANONICAL_FEED_SQL}) a FULL JOIN ({EXPLODE_FEED_SQL}) b ON a.plmn = b.plmn),
+al AS (SELECT alias, min(country_code) AS alias_code FROM country_aliases
+       WHERE country_code IS NOT NULL GROUP BY alias)
+SELECT card.country, al.alias_code AS country_code, card.carrier, card.plmn, card.alder_price,
+       card.birch_price, card.availability
+FROM card LEFT JOIN al ON al.alias = card.country
+"""
+
+# White space in the Unicode sense, as the Spark job trims it.
+_SPACE = r"[\s\x{0B}\x{85}\p{Z}]+"
+
+
+def _strip_sql(name: str, token: str) -> str:
+    """One token of the stripping rule as a DuckDB expression."""
+    return (f"CASE WHEN {token} IS NOT NULL AND contains({name}, {token}) "
+            f"THEN regexp_replace(replace({name}, {token}, ''), '^{_SPACE}|{_SPACE}$', '', 'g') "
+            f"ELSE {name} END")
+
+
+def _strip_all_sql(name: str, tokens: list[str]) -> str:
+    for t in tokens:
+        name = _strip_sql(name, t)
+    return name
+
+
+STRIP_TOKENS_SQL = f"""
+SELECT 'cedar' AS side, row_id, country_code, carrier,
+       {_strip_all_sql("carrier", ["country", "country_code", "'Communications Inc. '"])} AS fixed_carrier
+FROM ({RESOLVE_COUNTRY_SQL}) c
+UNION ALL
+SELECT 'card' AS side, CAST(NULL AS BIGINT) AS row_id, country_code, carrier,
+       {_strip_all_sql("carrier", ["country", "country_code", "'Communications'"])} AS fixed_carrier
+FROM ({MERGE_BY_NETWORK_SQL}) k
+"""
+
+SANITIZE_COLUMNS_SQL = """
+WITH n AS (
+    SELECT band, trim(regexp_replace(band, '[^A-Za-z0-9_]', '_', 'g'), '_') AS column_name
+    FROM (SELECT DISTINCT band FROM rate_sheets WHERE band IS NOT NULL) b)
+SELECT band, column_name, count(*) OVER (PARTITION BY column_name) > 1 AS collides
+FROM n
+"""
