@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from simlytics.operators import cost as C
 from simlytics.plans.usage import (ALIGNED_CAPACITY_SQL, CARRYOVER_COHORTS_SQL, CYCLE_COHORTS_SQL,
-                                   PURCHASED_CAPACITY_SQL, RUN_DATE, UsageRun, read_snapshot, stage,
-                                   write_snapshot)
+                                   PURCHASED_CAPACITY_SQL, RUN_DATE, UTILIZATION_SNAPSHOT_SQL,
+                                   UsageRun, read_snapshot, stage, write_snapshot)
 from simlytics.plans.workspace import materialize, table_dir
 
 
@@ -229,3 +229,71 @@ FROM (SELECT product_id, sum(cost) AS cost
       GROUP BY product_id) c
 LEFT JOIN ({PURCHASED_CAPACITY_SQL}) pc ON pc.product_id = c.product_id
 """
+
+POOLED_VOLUME_SQL = f"""
+WITH flat AS (
+    SELECT DISTINCT c.product_id FROM ({CYCLE_COHORTS_SQL}) c
+    JOIN products p ON p.product_id = c.product_id
+    WHERE p.package_type = 0)
+SELECT product_id, country_code, sum(capacity_gb) AS volume_gb
+FROM ({UTILIZATION_SNAPSHOT_SQL}) s
+WHERE product_id NOT IN (SELECT product_id FROM flat)
+GROUP BY product_id, country_code
+"""
+
+TIERED_COST_SQL = f"""
+WITH j AS (
+    SELECT v.product_id, v.country_code, v.volume_gb, t.tier_start, t.tier_end, t.rate,
+           t.tier_end - t.tier_start AS width
+    FROM ({POOLED_VOLUME_SQL}) v
+    JOIN ({COUNTRY_TIERS_SQL}) t ON t.product_id = v.product_id AND t.country_code = v.country_code),
+w AS (
+    SELECT *, coalesce(sum(width) OVER (PARTITION BY product_id, country_code
+                                        ORDER BY tier_start, tier_end
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+    FROM j),
+g AS (
+    SELECT product_id, country_code, max(volume_gb) AS volume_gb, min(width) AS min_width,
+           sum(CASE WHEN volume_gb > tier_start
+                    THEN rate * greatest(0.0, least(width, volume_gb - before)) END) AS cost
+    FROM w GROUP BY product_id, country_code)
+SELECT product_id, country_code, volume_gb, cost FROM g
+WHERE volume_gb IS NOT NULL AND min_width >= 0 AND cost > 0
+"""
+
+ALLOCATE_COST_SQL = f"""
+WITH caps AS (
+    SELECT product_id, country_code, sum(capacity_gb) AS cap
+    FROM ({UTILIZATION_SNAPSHOT_SQL}) s GROUP BY product_id, country_code),
+j AS (
+    SELECT pc.product_id, caps.country_code, pc.cost, caps.cap,
+           CASE WHEN caps.product_id IS NOT NULL THEN 1 ELSE 0 END AS present
+    FROM ({PACKAGE_COST_SQL}) pc LEFT JOIN caps ON caps.product_id = pc.product_id),
+k AS (
+    SELECT *, sum(present) OVER (PARTITION BY product_id) AS n,
+           sum(cap) OVER (PARTITION BY product_id) AS total
+    FROM j)
+SELECT product_id, country_code,
+       CASE WHEN n >= 2 THEN cost * CASE WHEN total = 0 THEN NULL ELSE cap / total END
+            ELSE cost END AS cost
+FROM k
+"""
+
+MONTH_TO_DATE_COST_SQL = f"""
+SELECT DATE '2027-01-24' AS period, product_id, country_code, 'Regular' AS pricing_model, cost
+FROM ({ALLOCATE_COST_SQL}) a
+UNION ALL
+SELECT DATE '2027-01-24', product_id, country_code, 'Pooling', cost
+FROM ({TIERED_COST_SQL}) t
+"""
+
+COST_PER_GB_SQL = f"""
+WITH c AS (SELECT product_id, country_code, sum(cost) AS cost
+           FROM ({MONTH_TO_DATE_COST_SQL}) m GROUP BY product_id, country_code),
+u AS (SELECT product_id, country_code, sum(usage_gb) AS usage_gb
+      FROM ({UTILIZATION_SNAPSHOT_SQL}) s GROUP BY product_id, country_code)
+SELECT c.product_id, c.country_code, c.cost, u.usage_gb,
+       CASE WHEN u.usage_gb = 0 THEN NULL ELSE c.cost / u.usage_gb END AS cost_per_gb
+FROM c LEFT JOIN u ON u.product_id = c.product_id
+                  AND u.country_code IS NOT DISTINCT FROM c.country_code
+"""

@@ -414,21 +414,28 @@ SELECT product_id, country_code, usage_gb, ratio,
 FROM j
 """
 
+# One override per product: the rule with the smallest rule_id.
+COUNTRY_OVERRIDES_SQL = """
+SELECT product_id, country_code, country_name, local_name FROM billing_rules
+WHERE rule = 'override_country' AND product_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY rule_id) = 1
+"""
+
 # Names per code: smallest country_name (NULL last), then smallest local_name.
+COUNTRY_NAMES_SQL = """
+SELECT country_code, country_name, local_name FROM networks
+WHERE country_code IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY country_code
+                           ORDER BY country_name NULLS LAST, local_name NULLS FIRST) = 1
+"""
+
 LABEL_COUNTRIES_SQL = f"""
 WITH x AS (
     SELECT product_id, 'roaming' AS source, country_code FROM ({ROAMING_USAGE_SQL}) r
     UNION ALL
     SELECT product_id, 'local' AS source, top_country FROM ({LOCAL_USAGE_SQL}) l),
-ov AS (
-    SELECT product_id, country_code, country_name, local_name FROM billing_rules
-    WHERE rule = 'override_country' AND product_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY rule_id) = 1),
-nm AS (
-    SELECT country_code, country_name, local_name FROM networks
-    WHERE country_code IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY country_code
-                               ORDER BY country_name NULLS LAST, local_name NULLS FIRST) = 1)
+ov AS ({COUNTRY_OVERRIDES_SQL}),
+nm AS ({COUNTRY_NAMES_SQL})
 SELECT x.product_id, x.source,
        CASE WHEN ov.product_id IS NOT NULL THEN ov.country_code ELSE x.country_code END AS country_code,
        CASE WHEN ov.product_id IS NOT NULL THEN ov.country_name ELSE nm.country_name END AS country_name,
@@ -437,3 +444,23 @@ FROM x
 LEFT JOIN ov ON ov.product_id = x.product_id
 LEFT JOIN nm ON nm.country_code = x.country_code
 """
+
+UTILIZATION_SNAPSHOT_SQL = f"""
+WITH x AS (
+    SELECT product_id, country_code, false AS is_local, usage_gb, capacity_gb
+    FROM ({ROAMING_ALLOCATION_SQL}) r
+    UNION ALL
+    SELECT l.product_id, l.top_country, true, l.usage_gb, pc.capacity_gb
+    FROM ({LOCAL_USAGE_SQL}) l
+    LEFT JOIN ({PURCHASED_CAPACITY_SQL}) pc ON pc.product_id = l.product_id),
+ov AS ({COUNTRY_OVERRIDES_SQL}),
+nm AS ({COUNTRY_NAMES_SQL})
+SELECT DATE '2027-01-24' AS snapshot_date, x.product_id,
+       CASE WHEN ov.product_id IS NOT NULL THEN ov.country_code ELSE x.country_code END AS country_code,
+       CASE WHEN ov.product_id IS NOT NULL THEN ov.country_name ELSE nm.country_name END AS country_name,
+       CASE WHEN ov.product_id IS NOT NULL THEN ov.local_name ELSE nm.local_name END AS local_name,
+       x.is_local, x.usage_gb, x.capacity_gb
+FROM x
+LEFT JOIN ov ON ov.product_id = x.product_id
+LEFT JOIN nm ON nm.country_code = x.country_code
+"""
