@@ -207,3 +207,29 @@ def demand_forecast(spark: SparkSession, data_dir: str, grid=None, folds: int =
     path = path or table_dir(spark, data_dir, "forecast")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+DEMAND_SERIES_SQL = """
+SELECT country_code, make_date(year, month, day) AS ds,
+       avg(usage) AS usage, avg(peak) AS peak, avg(active_sims) AS active_sims,
+       avg(new_sims) AS new_sims, avg(avg_price) AS avg_price, avg(CAST(promo AS DOUBLE)) AS promo
+FROM daily_demand
+GROUP BY country_code, make_date(year, month, day)
+"""
+
+LAG_FEATURES_SQL = f"""
+SELECT * FROM (
+    SELECT *, lag(usage) OVER (PARTITION BY country_code ORDER BY ds) AS usage_prev
+    FROM ({DEMAND_SERIES_SQL}) s) l
+WHERE country_code IS NOT NULL AND ds IS NOT NULL AND usage IS NOT NULL AND peak IS NOT NULL
+  AND active_sims IS NOT NULL AND new_sims IS NOT NULL AND avg_price IS NOT NULL
+  AND promo IS NOT NULL AND usage_prev IS NOT NULL
+"""
+
+HOLDOUT_SPLIT_SQL = f"""
+SELECT country_code, ds,
+       CASE WHEN row_number() OVER (PARTITION BY country_code ORDER BY ds DESC) <= 30
+            THEN 'test' ELSE 'train' END AS split
+FROM ({LAG_FEATURES_SQL}) l
+"""

@@ -285,7 +285,8 @@ QUALIFY row_number() OVER (
              cycle_end DESC NULLS LAST, status DESC NULLS LAST) = 1
 """
 
-BILLABLE_USAGE_SQL = f"""
+# Billable records of every event date.
+BILLABLE_RECORDS_SQL = f"""
 WITH rec AS (
     SELECT cdr_id, imsi, product_id, mcc, up_bytes, down_bytes, is_local,
            CAST(timezone('UTC', event_ts) AS DATE) AS event_date
@@ -299,7 +300,11 @@ SELECT r.cdr_id, r.imsi, r.product_id, r.mcc, m.country_code, r.event_date, r.is
 FROM rec r
 JOIN kept_products k ON r.product_id = k.product_id
 JOIN mcc_country m ON r.mcc = m.mcc
-WHERE r.event_date BETWEEN DATE '2027-01-01' AND DATE '2027-01-24'
+"""
+
+BILLABLE_USAGE_SQL = f"""
+SELECT * FROM ({BILLABLE_RECORDS_SQL}) b
+WHERE event_date BETWEEN DATE '2027-01-01' AND DATE '2027-01-24'
 """
 
 ROAMING_USAGE_SQL = f"""
@@ -464,3 +469,11 @@ FROM x
 LEFT JOIN ov ON ov.product_id = x.product_id
 LEFT JOIN nm ON nm.country_code = x.country_code
 """
+
+DAILY_USAGE_SERIES_SQL = f"""
+SELECT country_code, event_date, sum(usage_gb) AS usage_gb,
+       sum(CASE WHEN is_local THEN usage_gb END) AS local_gb,
+       count(DISTINCT imsi) AS active_sims, count(*) AS records
+FROM ({BILLABLE_RECORDS_SQL}) b
+GROUP BY country_code, event_date
+"""
