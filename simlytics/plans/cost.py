@@ -297,3 +297,36 @@ SELECT c.product_id, c.country_code, c.cost, u.usage_gb,
 FROM c LEFT JOIN u ON u.product_id = c.product_id
                   AND u.country_code IS NOT DISTINCT FROM c.country_code
 """
+
+TARIFF_VALIDATION_SQL = """
+WITH t AS (
+    SELECT fee_id, product_id, mccs, fee, unit,
+           CASE WHEN tier_start < 0 THEN 0.0 ELSE tier_start END AS s,
+           CASE WHEN tier_end < 0 THEN 999999999.0 ELSE tier_end END AS e,
+           count(*) OVER (PARTITION BY product_id, mccs, tier_start, tier_end, unit) AS dups
+    FROM tariffs),
+row_issues AS (
+    SELECT fee_id, product_id, mccs, 'null_fee' AS issue FROM t WHERE fee IS NULL
+    UNION ALL
+    SELECT fee_id, product_id, mccs, 'bad_unit' FROM t WHERE unit IS NULL OR unit NOT IN ('GB', 'MB')
+    UNION ALL
+    SELECT fee_id, product_id, mccs, 'negative_width' FROM t WHERE e < s
+    UNION ALL
+    SELECT fee_id, product_id, mccs, 'duplicate_tier' FROM t WHERE dups > 1),
+seq AS (
+    SELECT *, lag(e) OVER w AS prev_e, row_number() OVER w AS i
+    FROM (SELECT DISTINCT product_id, mccs, s, e FROM t) pairs
+    WINDOW w AS (PARTITION BY product_id, mccs ORDER BY s, e)),
+seq_issues AS (
+    SELECT product_id, mccs, s, e,
+           CASE WHEN i = 1 THEN CASE WHEN s > 0 THEN 'gap' END
+                WHEN s > prev_e THEN 'gap'
+                WHEN s < prev_e THEN 'overlap' END AS issue
+    FROM seq)
+SELECT fee_id, product_id, mccs, issue FROM row_issues
+UNION ALL
+SELECT t.fee_id, t.product_id, t.mccs, q.issue
+FROM t JOIN seq_issues q
+  ON q.product_id = t.product_id AND q.mccs = t.mccs AND q.s = t.s AND q.e = t.e
+WHERE q.issue IS NOT NULL
+"""
