@@ -58,3 +58,18 @@ SELECT r.event_date, s.rows, count(*) AS records, s.rows - count(*) AS repeated_
 FROM per_record r JOIN stored s ON s.event_date = r.event_date
 GROUP BY r.event_date, s.rows
 """
+
+# Accepted records: each cdr_id's earliest arrival, when it passes every check.
+CDR_INGEST_SQL = """
+WITH rec AS (
+    SELECT * FROM usage_records
+    QUALIFY row_number() OVER (PARTITION BY cdr_id ORDER BY received_ts) = 1)
+SELECT cdr_id, imsi, product_id, mcc, up_bytes, down_bytes, is_local, event_ts, received_ts,
+       CAST(timezone('UTC', event_ts) AS DATE) AS event_date
+FROM rec
+WHERE product_id IS NOT NULL AND mcc IS NOT NULL AND up_bytes IS NOT NULL
+  AND down_bytes IS NOT NULL AND is_local IS NOT NULL
+  AND up_bytes >= 0 AND down_bytes >= 0
+  AND product_id IN (SELECT product_id FROM products)
+  AND mcc IN (SELECT mcc FROM networks)
+"""
