@@ -119,3 +119,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     component = F.coalesce("component_id", "first_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
                       F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id."""
+    dropped = near_duplicates(docs, width, percent).where("not kept").select(F.col("doc_id").alias("copy_id"))
+    return docs.join(dropped, docs["doc_id"] == dropped["copy_id"], "left_anti")
