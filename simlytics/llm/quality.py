@@ -7,9 +7,11 @@ is the mean probability of its lines being good, weighted by their length.
 
 from __future__ import annotations
 
+import math
+import operator
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,9 +24,9 @@ from simlytics.llm.labelled import training_texts
 
 MAX_LABELLED = 4_000
 STEPS = 150
-LETTERS = re.compile(r"[^\W\d_]+")
-MARKS = re.compile(r"[^\w\s]")
-DOUBLED = re.compile(r"([^\w\s])\1")
+GROUP = 250
+#: Runs of digits and runs of marks.
+RUNS = re.compile(r"\d+|[^\w\s]+")
 
 
 def measure_line(line: str) -> list[float]:
@@ -32,16 +34,17 @@ def measure_line(line: str) -> list[float]:
     words, size = line.split(), max(1, len(line))
     n = max(1, len(words))
     counts = Counter(words)
-    letters = LETTERS.findall(line)
-    lettered = sum(map(len, letters))
-    bare = sum(w.isalpha() for w in words)
+    runs = RUNS.findall(line)
+    digits = sum(len(r) for r in runs if r[0].isdigit())
+    marks = sum(map(len, runs)) - digits
+    lettered = max(0, len(line) - marks - digits - n + 1)
     return [
-        min(np.log1p(len(line)) / 8, 2.0), min(lettered / n / 12, 2.0), lettered / size,
-        sum(c.isupper() for c in line) / size, sum(c.isdigit() for c in line) / size,
-        len(MARKS.findall(line)) / n / 3, len(DOUBLED.findall(line)) / n, bare / n, len(counts) / n,
-        max(counts.values(), default=0) / n, sum(a == b for a, b in zip(words, words[1:])) / n,
+        min(math.log1p(len(line)) / 8, 2.0), min(lettered / n / 12, 2.0), lettered / size,
+        sum(map(str.isupper, words)) / n, digits / size,
+        marks / n / 3, sum(len(r) > 1 and not r[0].isdigit() for r in runs) / n, sum(map(str.isalpha, words)) / n,
+        len(counts) / n, max(counts.values(), default=0) / n, sum(map(operator.eq, words, words[1:])) / n,
         line.count("|") / n, float(line.rstrip().endswith((".", "!", "?", ":", "…", "\""))),
-        float(line[:1].isupper()), sum(len(w) > 25 for w in words) / n, float(n < 4)]
+        float(line[:1].isupper()), float(max(map(len, words), default=0) > 25), float(n < 4)]
 
 
 MEASURES = len(measure_line(""))
@@ -122,7 +125,7 @@ def fit_field(texts: list[np.ndarray], labels: np.ndarray, penalty: float = 1e-3
     """
     order = np.argsort([len(x) for x in texts], kind="stable")
     groups = [_padded([texts[i] for i in part]) + (labels[part],)
-              for part in np.array_split(order, max(1, len(order) // 250)) if len(part)]
+              for part in np.array_split(order, max(1, len(order) // GROUP)) if len(part)]
     weights = np.zeros(FEATURES + 4)
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
@@ -141,11 +144,21 @@ def fit_field(texts: list[np.ndarray], labels: np.ndarray, penalty: float = 1e-3
     return LineField(weights[:FEATURES], weights[FEATURES:].reshape(2, 2))
 
 
-def text_quality(field: LineField, text: str | None) -> float:
-    """Share of the text, by length, that lies in good lines."""
-    features, sizes = measure_text(text)
-    good, _, _ = _chains((features @ field.line)[None], field.change, np.ones((1, len(sizes)), bool))
-    return float(np.clip(good[0] @ sizes / sizes.sum(), 0, 1))
+def text_quality(field: LineField, texts: Iterable[str | None]) -> np.ndarray:
+    """Share of each text, by length, that lies in good lines."""
+    measured = [measure_text(text) for text in texts]
+    out = np.zeros(len(measured))
+    order = np.argsort([len(sizes) for _, sizes in measured], kind="stable")
+    for part in np.array_split(order, len(order) // GROUP + 1):
+        if len(part):
+            length = len(measured[part[-1]][1])
+            scores, weights = np.zeros((len(part), length)), np.zeros((len(part), length))
+            for row, i in enumerate(part):
+                features, sizes = measured[i]
+                scores[row, :len(sizes)], weights[row, :len(sizes)] = features @ field.line, sizes
+            good, _, _ = _chains(scores, field.change, weights > 0)
+            out[part] = (good * weights).sum(axis=1) / weights.sum(axis=1)
+    return out.clip(0, 1)
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED) -> LineField:
@@ -172,6 +185,6 @@ def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [text_quality(field, t) for t in batch["text"]]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": text_quality(field, batch["text"])})
 
     return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")

@@ -16,19 +16,15 @@ from simlytics.plans.workspace import materialize
 WINDOW = 3
 
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n")
-
-
 def _filled(lines: Column) -> Column:
     """Positions of the lines that hold more than white space."""
-    at = F.transform(lines, lambda line, i: F.when(F.trim(F.regexp_replace(line, r"\s+", " ")) != "", i))
+    at = F.transform(lines, lambda line, i: F.when(line.rlike(r"\S"), i))
     return F.filter(at, lambda i: i.isNotNull())
 
 
 def _windows(docs: DataFrame) -> DataFrame:
     """doc_id, start (counting filled lines) and the hash pair of each run of lines."""
-    hashes = F.transform(F.filter(F.transform(_lines(F.col("text")), F.trim), lambda line: line.rlike(r"\S")),
+    hashes = F.transform(F.filter(F.transform(F.split("text", "\n"), F.trim), lambda line: line.rlike(r"\S")),
                          lambda line: F.struct(F.xxhash64(line).alias("x"), F.xxhash64(line, F.lit(1)).alias("y")))
     docs = docs.where("doc_id is not null").select("doc_id", hashes.alias("lines"))
 
@@ -70,13 +66,14 @@ def drop_repeated_lines(docs: DataFrame, keep_emptied: bool = True) -> DataFrame
     """
     found = repeated_lines(docs.select("doc_id", "text")).toDF("key", "positions")
     rows = docs.select(F.col("doc_id").alias("key"), F.struct("*").alias("row")).join(found, "key", "left")
-    lines = _lines(F.col("row.text"))
-    filled = _filled(lines)
-    gone = F.transform("positions", lambda i: F.get(filled, i))
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-    text = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
-    nothing = F.size(F.array_except(filled, gone)) == 0
+    # The lines are a column of their own, so that the text is split once and not for every line.
+    rows = rows.withColumn("lines", F.when(F.col("positions").isNotNull(), F.split("row.text", "\n")))
+    rows = rows.withColumn("filled", _filled(F.col("lines")))
+    rows = rows.withColumn("gone", F.transform("positions", lambda i: F.get("filled", i)))
+    nothing = F.size(F.array_except("filled", "gone")) == 0
     if not keep_emptied:
         rows = rows.where(F.col("positions").isNull() | ~nothing)
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    text = F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")
     text = F.when(F.col("positions").isNull(), F.col("row.text")).when(nothing, "").otherwise(text)
     return rows.select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
