@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from simlytics.functions.executors import ship_package
 from simlytics.llm import fuse_filter
+from simlytics.llm.lookup import rows_of
 from simlytics.plans.workspace import materialize
 
 KEYS_PER_SHARD = 250_000
@@ -76,14 +77,15 @@ def find_copies(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
            .toDF("digest", "new_id", "new_members")
            .join(old.toDF("digest", "old_id", "old_members"), "digest"))
     met = materialize(met, "met_digests")
-    texts = snapshot.select("doc_id", "text").toDF("old_id", "old_text").dropDuplicates(["old_id"])
-    same = met.join(texts, "old_id").join(
-        batch.select("doc_id", "text").toDF("new_id", "new_text").dropDuplicates(["new_id"]), "new_id")
+    old_texts, new_texts = (rows_of(docs, met.select(key)).select("doc_id", "text").dropDuplicates(["doc_id"])
+                            .toDF(key, text) for docs, key, text in ((snapshot, "old_id", "old_text"),
+                                                                     (batch, "new_id", "new_text")))
+    same = met.join(old_texts, "old_id").join(new_texts, "new_id")
     same = same.where(F.coalesce("old_text", F.lit("")) == F.coalesce("new_text", F.lit("")))
     both = materialize(same.select("digest", F.greatest("old_id", "new_id").alias("both_id"),
                                    (F.col("old_members") + F.col("new_members")).alias("both_members")), "both")
 
-    def rows_of(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    def members(rows: DataFrame, groups: DataFrame) -> DataFrame:
         merged = groups.join(both, "digest", "left").select(
             "digest", F.coalesce("both_id", "last_id").alias("keep_id"),
             F.coalesce("both_members", "members").alias("group_size"))
@@ -91,4 +93,4 @@ def find_copies(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
             "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"))
 
-    return rows_of(old_rows, old).union(rows_of(new_rows, new))
+    return members(old_rows, old).union(members(new_rows, new))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from simlytics.functions.executors import ship_package
 from simlytics.llm.components import connected_components
+from simlytics.llm.lookup import rows_of
 from simlytics.llm.shingles import BinnedMinHash, fold_columns, shingle_set
 from simlytics.plans.workspace import materialize
 
@@ -82,10 +83,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
                 similar.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.loc[similar, ["a", "b"]]
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(
-        docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-        .mapInPandas(full_sets, "doc_id long, shingles binary"), "shingles")
+    wanted = pairs.select(F.explode(F.array("a", "b")))
+    sets = materialize(rows_of(docs, wanted).select(F.col("doc_id").cast("long"), "text")
+                       .mapInPandas(full_sets, "doc_id long, shingles binary"), "shingles")
     return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
             .select("a", "b", "left", "right").mapInPandas(compare, "a long, b long"))
 
@@ -123,5 +123,5 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id."""
-    dropped = near_duplicates(docs, width, percent).where("not kept").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["copy_id"], "left_anti")
+    groups = near_duplicates(docs, width, percent)
+    return rows_of(docs, groups.where("not kept").select("doc_id"), leave_out=True)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simlytics.functions.executors import ship_package
-from simlytics.llm.labelled import training_texts
+from simlytics.llm.labelled import fit_logistic, logistic, training_texts
 
 MAX_LABELLED = 4_000
 STEPS = 150
@@ -79,6 +79,7 @@ class LineField:
 
     line: np.ndarray
     change: np.ndarray  # (label before, label after)
+    scale: np.ndarray  # from the log odds of a text's good share to those of the text being good
 
 
 def _chains(scores: np.ndarray, change: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,12 +142,11 @@ def fit_field(texts: list[np.ndarray], labels: np.ndarray, penalty: float = 1e-3
         slope = slope / max(1, len(texts)) - penalty * weights
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
         weights += 0.15 * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
-    return LineField(weights[:FEATURES], weights[FEATURES:].reshape(2, 2))
+    return LineField(weights[:FEATURES], weights[FEATURES:].reshape(2, 2), np.array([1.0, 0.0]))
 
 
-def text_quality(field: LineField, texts: Iterable[str | None]) -> np.ndarray:
-    """Share of each text, by length, that lies in good lines."""
-    measured = [measure_text(text) for text in texts]
+def good_share(field: LineField, measured: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Log odds of the share of each measured text, by length, that lies in good lines."""
     out = np.zeros(len(measured))
     order = np.argsort([len(sizes) for _, sizes in measured], kind="stable")
     for part in np.array_split(order, len(order) // GROUP + 1):
@@ -158,25 +158,37 @@ def text_quality(field: LineField, texts: Iterable[str | None]) -> np.ndarray:
                 scores[row, :len(sizes)], weights[row, :len(sizes)] = features @ field.line, sizes
             good, _, _ = _chains(scores, field.change, weights > 0)
             out[part] = (good * weights).sum(axis=1) / weights.sum(axis=1)
-    return out.clip(0, 1)
+    out = out.clip(1e-6, 1 - 1e-6)
+    return np.log(out / (1 - out))
+
+
+def text_quality(field: LineField, texts: Iterable[str | None]) -> np.ndarray:
+    """Probability of each text being good."""
+    return logistic(good_share(field, [measure_text(text) for text in texts]) * field.scale[0] + field.scale[1])
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED) -> LineField:
     """Fit the field on up to ``limit`` labelled documents (``labels``: doc_id, quality 0 or 1).
 
     Lines are measured by the tasks, and the measures are gathered for the fit.
-    Without labels all weights are 0 and every text scores one half.
+    The share of good lines is then scaled to the probability of the text being
+    good.  Without labels all weights are 0 and every text scores one half.
     """
     ship_package(docs.sparkSession)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"x": [measure_text(t)[0].astype(np.float32).tobytes() for t in batch["text"]],
-                                "label": batch["label"]})
-
-    rows = training_texts(docs, labels, "quality", limit).mapInPandas(measure, "x binary, label int").collect()
-    texts = [np.frombuffer(r.x, np.float32).reshape(-1, FEATURES) for r in rows]
-    return fit_field(texts, np.array([r.label for r in rows], int))
+            measured = [measure_text(text) for text in batch["text"]]
+            yield pd.DataFrame({"lines": [lines.astype(np.float32).tobytes() for lines, _ in measured],
+                                "sizes": [sizes.tobytes() for _, sizes in measured], "label": batch["label"]})
+
+    rows = training_texts(docs, labels, "quality", limit).mapInPandas(
+        measure, "lines binary, sizes binary, label int").collect()
+    measured = [(np.frombuffer(r.lines, np.float32).reshape(-1, FEATURES), np.frombuffer(r.sizes)) for r in rows]
+    good = np.array([r.label for r in rows], int)
+    field = fit_field([lines for lines, _ in measured], good)
+    field.scale = fit_logistic(good_share(field, measured), good)
+    return field
 
 
 def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
