@@ -333,3 +333,18 @@ def cheapest_vendor_price(sheets: DataFrame) -> DataFrame:
                               F.count(F.lit(1)).alias("quotes"))
     return g.select("plmn", F.col("m.price").alias("cheapest_price"), F.col("m.vendor").alias("vendor"),
                     "vendors", "quotes")
+
+
+def vendor_price_changes(sheets: DataFrame, archive: DataFrame) -> DataFrame:
+    """Quotes that differ between the current load and the last archived one.
+
+    A vendor's price for a network code is its smallest quote in a load.  The
+    change is raised, lowered, added (no old price) or withdrawn (no new price).
+    """
+    last = archive.agg(F.max("loaded_on").alias("loaded_on"))
+    old, new = (vendor_quotes(load).groupBy("plmn", "vendor").agg(F.min("price").alias(name))
+                for load, name in ((archive.join(last, "loaded_on", "left_semi"), "old_price"), (sheets, "new_price")))
+    change = (F.when(F.col("old_price").isNull(), "added").when(F.col("new_price").isNull(), "withdrawn")
+              .when(F.col("new_price") > F.col("old_price"), "raised").otherwise("lowered"))
+    both = old.join(new, ["plmn", "vendor"], "full").filter(~F.col("old_price").eqNullSafe(F.col("new_price")))
+    return both.select("plmn", "vendor", "old_price", "new_price", change.alias("change"))

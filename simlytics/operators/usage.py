@@ -249,9 +249,9 @@ def roaming_allocation(roaming: DataFrame, products_usage: DataFrame,
 
 def country_names(networks: DataFrame) -> DataFrame:
     """Names per country_code: the row with the smallest country_name (NULL last),
-    ties by the smallest local_name."""
+    ties by the smallest local_name (NULL last)."""
     key = F.struct(F.col("country_name").isNull().alias("n"), F.col("country_name").alias("cn"),
-                   F.col("local_name").alias("ln"))
+                   F.col("local_name").isNull().alias("m"), F.col("local_name").alias("ln"))
     return (networks.filter(F.col("country_code").isNotNull())
             .groupBy("country_code").agg(F.min(key).alias("k"))
             .select("country_code", F.col("k.cn").alias("country_name"),
@@ -314,18 +314,10 @@ def daily_country_usage(billable: DataFrame) -> DataFrame:
                  F.count_distinct("imsi").alias("active_sims"), F.count(F.lit(1)).alias("records")))
 
 
-def approx_country_sims(usage: DataFrame, products: DataFrame, networks: DataFrame,
-                        rules: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_country_sims(billable: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct SIMs per (visited country, day) by HyperLogLog++.
 
-    Repeated records do not change a distinct count, so no cdr_id shuffle is
-    needed: records are joined to the broadcast dimensions and sketched with
-    partial aggregation.
+    ``billable`` holds the records of the daily series, so both have the same rows.
     """
-    recs = (usage.filter(F.col("product_id").isNotNull() & F.col("mcc").isNotNull())
-            .select("imsi", "product_id", "mcc", "event_ts"))
-    prods = bounded_broadcast(billable_products(products, rules).select("product_id").distinct())
-    nets = bounded_broadcast(mcc_countries(networks))
-    j = recs.join(prods, "product_id").join(nets, "mcc")
-    return (j.groupBy("country_code", utc_date("event_ts").alias("event_date"))
+    return (billable.groupBy("country_code", "event_date")
             .agg(F.approx_count_distinct("imsi", rsd).alias("active_sims")))

@@ -174,6 +174,12 @@ def cheapest_vendor_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.cheapest_vendor_price(Tables(spark, data_dir).rate_sheets)
 
 
+def vendor_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes per network code and vendor that changed since the last archived load."""
+    t = Tables(spark, data_dir)
+    return R.vendor_price_changes(t.rate_sheets, t.rate_sheet_archive)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for the
 # cheapest quoted USD price per network code.
 CHEAPEST_VENDOR_PRICE_SQL = """

@@ -204,7 +204,8 @@ def daily_usage_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_sims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct active SIMs per visited country and day."""
     t = Tables(spark, data_dir)
-    return U.approx_country_sims(t.usage_records, t.products, t.networks, t.billing_rules)
+    return U.approx_country_sims(
+        U.billable_records(t.usage_records, t.products, t.networks, t.billing_rules, None, None))
 
 
 def run_dates(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -426,12 +427,12 @@ WHERE rule = 'override_country' AND product_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY rule_id) = 1
 """
 
-# Names per code: smallest country_name (NULL last), then smallest local_name.
+# Names per code: smallest country_name (NULL last), then smallest local_name (NULL last).
 COUNTRY_NAMES_SQL = """
 SELECT country_code, country_name, local_name FROM networks
 WHERE country_code IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY country_code
-                           ORDER BY country_name NULLS LAST, local_name NULLS FIRST) = 1
+                           ORDER BY country_name NULLS LAST, local_name NULLS LAST) = 1
 """
 
 LABEL_COUNTRIES_SQL = f"""

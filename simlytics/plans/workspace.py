@@ -52,9 +52,10 @@ def table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     return os.path.join(shared_dir(spark), "tables", source_key(data_dir), name)
 
 
-def state_dir(spark: SparkSession, name: str) -> str:
-    """Folder for a streaming query's checkpoint."""
-    return os.path.join(shared_dir(spark), "streams", name)
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in whatever store it names; a store that fails raises."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

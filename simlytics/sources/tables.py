@@ -41,6 +41,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "rate_sheets": _schema(
         ("row_id", L), ("vendor", S), ("country", S), ("carrier", S), ("plmns", S),
         ("availability", S), ("band", S), ("price", D), ("currency", S)),
+    "rate_sheet_archive": _schema(
+        ("row_id", L), ("loaded_on", DT), ("vendor", S), ("country", S), ("carrier", S), ("plmns", S),
+        ("availability", S), ("band", S), ("price", D), ("currency", S)),
     "country_aliases": _schema(("alias", S), ("country_code", S), ("country_name", S)),
     "billing_rules": _schema(
         ("rule_id", I), ("rule", S), ("supplier_id", I), ("product_id", S),

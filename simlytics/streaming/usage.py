@@ -44,8 +44,12 @@ def usage_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def stream_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Shared folder of one job over one source: checkpoint, ledger, outputs."""
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    """Shared folder of one job over one source: checkpoint, ledger, outputs.
+
+    The source is taken as it is written, so the folder is the same wherever
+    the job is started.
+    """
+    key = hashlib.sha1(source.encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "streams", f"{job}-{key}")
 
 
@@ -155,11 +159,14 @@ def breaches(counted: DataFrame, sims: DataFrame) -> DataFrame:
     """SIMs whose cycle total exceeds the allowance, with the event time of the
     record (in event_ts, cdr_id order) that first took the running total above it.
 
-    ``counted``: ledger rows already matched to the SIM's cycle.  The running
+    ``counted``: ledger rows; those outside the SIM's current cycle do not count,
+    so a renewal starts the total anew.  The running
     sum is a window per imsi, so each SIM's cycle is ordered in one task; a
     cycle is bounded by its days, not by the number of SIMs.
     """
-    rows = counted.filter(F.col("gb").isNotNull()).join(sims.select("imsi", "allowance_gb"), "imsi")
+    rows = (counted.filter(F.col("gb").isNotNull())
+            .join(sims.select("imsi", "allowance_gb", "cycle_start", "cycle_end"), "imsi")
+            .filter(F.col("event_date").between(F.col("cycle_start"), F.col("cycle_end"))))
     w = Window.partitionBy("imsi").orderBy("event_ts", "cdr_id")
     run = rows.withColumn("_run", F.sum("gb").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     per_sim = (run.groupBy("imsi")
@@ -173,15 +180,13 @@ def breaches(counted: DataFrame, sims: DataFrame) -> DataFrame:
 
 
 def breach_batch(ledger: Ledger, alerts_path: str, sims: DataFrame):
-    """foreachBatch function: count in-cycle records once and append an alert
-    for every SIM that crossed its allowance and was not alerted before."""
+    """foreachBatch function: count records once and append an alert for every
+    SIM that crossed its allowance and was not alerted in this cycle before."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         first = earliest_arrivals(batch, columns=LEDGER_COLUMNS + ["received_ts"])
         matched = (first.withColumn("event_date", utc_date("event_ts"))
-                   .join(sims.select("imsi", "cycle_start", "cycle_end"), "imsi")
-                   .filter(F.col("event_date").between(F.col("cycle_start"), F.col("cycle_end")))
                    .select("cdr_id", "imsi", "event_ts", "event_date",
                            bytes_to_gb(F.col("up_bytes"), F.col("down_bytes")).alias("gb"))
                    .persist())
@@ -196,7 +201,8 @@ def breach_batch(ledger: Ledger, alerts_path: str, sims: DataFrame):
         found = breaches(touched.join(affected, "imsi", "left_semi"), sims)
         before = read_table(spark, alerts_path)
         if before is not None:
-            found = found.join(before.filter(F.col("batch_id") < batch_id).select("imsi"), "imsi", "left_anti")
+            found = found.join(before.filter(F.col("batch_id") < batch_id).select("imsi", "cycle_start"),
+                               ["imsi", "cycle_start"], "left_anti")
         (found.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(alerts_path))
@@ -209,7 +215,7 @@ def run_breach_stream(spark: SparkSession, source: str, sim_state: DataFrame, pr
     """Process every file now in ``source`` and return one row per SIM over its
     allowance, computed from all records counted so far.
 
-    Alerts are appended once per SIM to the ``alerts`` table beside the ledger
+    Alerts are appended once per SIM and cycle to the ``alerts`` table beside the ledger
     at the batch where the SIM first crossed; the returned rows restate them
     with the current cycle total.
     """
@@ -231,7 +237,7 @@ def run_breach_stream(spark: SparkSession, source: str, sim_state: DataFrame, pr
 
 
 def alerts(spark: SparkSession, source: str) -> DataFrame | None:
-    """The alert log of the breach stream over ``source`` (one row per SIM)."""
+    """The alert log of the breach stream over ``source`` (one row per SIM and cycle)."""
     return read_table(spark, os.path.join(stream_dir(spark, "allowance_breach_stream", source), "alerts"))
 
 

@@ -137,3 +137,29 @@ def test_breach_stream_alerts_once_and_matches_brute_force(spark, tmp_path):
     assert set(want) == {"s1", "s2"}
     log = ST.alerts(spark, source).toPandas()
     assert sorted(log["imsi"]) == ["s1", "s2"]          # each breaching SIM alerted once
+
+
+def test_renewed_sim_starts_its_total_anew_and_is_alerted_again(spark, tmp_path):
+    products = spark.createDataFrame([("p1", 1.5, 0)], "product_id string, allowance_gb double, package_type int")
+
+    def sims(start, end):
+        return spark.createDataFrame([("s1", "p1", start, end, "active", T(2027, 1, 1))], SIM_COLUMNS)
+
+    def record(i, day, size):
+        return (i, "s1", "p1", "214", size, 0, False, T(2027, 1, day, 1), T(2027, 1, day, 2))
+
+    source = str(tmp_path / "landing" / "*")
+    _write_files(spark, str(tmp_path / "landing"), [record(1, 3, 2 * GB)])
+    assert ST.run_breach_stream(spark, source, sims(D(2027, 1, 1), D(2027, 1, 10)), products).count() == 1
+    _write_files(spark, str(tmp_path / "landing"), [record(2, 12, GB)], prefix="renewed")
+    renewed = sims(D(2027, 1, 11), D(2027, 1, 20))
+    assert ST.run_breach_stream(spark, source, renewed, products).count() == 0
+    _write_files(spark, str(tmp_path / "landing"), [record(3, 13, GB)], prefix="third")
+    assert [r.usage_gb for r in ST.run_breach_stream(spark, source, renewed, products).collect()] == [2.0]
+    assert sorted(ST.alerts(spark, source).toPandas()["cycle_start"]) == [D(2027, 1, 1), D(2027, 1, 11)]
+
+
+def test_stream_folder_does_not_depend_on_the_working_folder(spark, tmp_path, monkeypatch):
+    here = ST.stream_dir(spark, "job", "hdfs://store/usage/*")
+    monkeypatch.chdir(tmp_path)
+    assert ST.stream_dir(spark, "job", "hdfs://store/usage/*") == here
