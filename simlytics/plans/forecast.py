@@ -203,7 +203,7 @@ def demand_forecast(spark: SparkSession, data_dir: str, grid=None, folds: int =
     finite = p.isNotNull() & ~F.isnan(p) & (F.abs(p) < F.lit(float("inf")))
     out = (best.join(rows.select("series", "ds", "split", F.col("y").alias("actual")), ["series", "ds"])
            .select(*series_parts(), "ds", "split", "actual",
-                   F.when(finite, F.greatest(p, F.lit(0.0))).otherwise(F.lit(0.0)).alias("prediction")))
+                   F.when(finite, F.greatest(p, F.lit(0.0))).alias("prediction")))
     path = path or table_dir(spark, data_dir, "forecast")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
