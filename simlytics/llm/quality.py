@@ -17,7 +17,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from simlytics.functions.executors import ship_package
 from simlytics.llm.labelled import fit_logistic, logistic, training_texts
