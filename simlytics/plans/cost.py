@@ -7,7 +7,6 @@ writes its own ``product_cost`` partition, replacing that period on a rerun.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -8,7 +8,6 @@ the DataFrame of its result; ``write_utilization_snapshot`` and
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
