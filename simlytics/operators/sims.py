@@ -76,12 +76,13 @@ def idle_sims(sims: DataFrame, usage: DataFrame, p: ReportingPeriod) -> DataFram
     Any record counts, valid or not.  A SIM is idle exactly when its latest
     event date up to the snapshot day falls before its cycle start, so records
     collapse to one ``max`` per imsi (partially aggregated, skew-proof) before
-    they meet the SIM table.
+    they meet the SIM table.  Records before the earliest live cycle are not read.
     """
     s = p.snapshot_date
     live = sims.filter((F.col("status") == "active") & (F.col("cycle_start") <= F.lit(s))
                        & (F.col("cycle_end") >= F.lit(s)))
-    last_seen = (usage.filter(ts_in_dates("event_ts", None, s))
+    earliest = live.agg(F.min("cycle_start")).first()[0]
+    last_seen = (usage.filter(ts_in_dates("event_ts", earliest, s))
                  .groupBy("imsi").agg(F.max(utc_date("event_ts")).alias("last_date")))
     joined = live.join(last_seen, "imsi", "left")
     idle = joined.filter(F.col("last_date").isNull() | (F.col("last_date") < F.col("cycle_start")))

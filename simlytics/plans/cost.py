@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from simlytics.operators import cost as C
 from simlytics.plans.usage import (ALIGNED_CAPACITY_SQL, CARRYOVER_COHORTS_SQL, CYCLE_COHORTS_SQL,
                                    PURCHASED_CAPACITY_SQL, RUN_DATE, UTILIZATION_SNAPSHOT_SQL,
-                                   UsageRun, read_snapshot, stage, write_snapshot)
-from simlytics.plans.workspace import materialize, table_dir
+                                   UsageRun, read_snapshot, stage)
+from simlytics.plans.workspace import has_partition, materialize, replace_partition, table_dir
 
 
 class CostRun(UsageRun):
@@ -120,21 +120,19 @@ def allocate_cost(spark: SparkSession, data_dir: str, as_of=RUN_DATE) -> DataFra
     return CostRun(spark, data_dir, as_of).allocated()
 
 
-def write_cost(rows: DataFrame, path: str) -> None:
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period").parquet(path))
-
-
 def month_to_date_cost(spark: SparkSession, data_dir: str, as_of=RUN_DATE,
                        snapshot_path: str | None = None, cost_path: str | None = None) -> DataFrame:
-    """Daily job: write yesterday's snapshot, read it back, cost it and write the
-    period's partition of the product_cost table (a rerun replaces it)."""
+    """Daily job: cost yesterday's written snapshot and write the period's
+    partition of the product_cost table (a rerun replaces it).
+
+    The snapshot is made here only if ``utilization_snapshot`` has not written it."""
     snapshot_path = snapshot_path or table_dir(spark, data_dir, "utilization")
     cost_path = cost_path or table_dir(spark, data_dir, "product_cost")
     run = CostRun(spark, data_dir, as_of)
-    write_snapshot(run.snapshot(), snapshot_path)
+    if not has_partition(spark, snapshot_path, "snapshot_date", run.p.snapshot_date):
+        replace_partition(run.snapshot(), snapshot_path, "snapshot_date", run.p.snapshot_date)
     run.use_snapshot(read_snapshot(spark, snapshot_path, run.p.snapshot_date))
-    write_cost(run.mtd_cost(), cost_path)
+    replace_partition(run.mtd_cost(), cost_path, "period", run.p.snapshot_date)
     out = spark.read.parquet(cost_path).filter(F.col("period") == F.lit(run.p.snapshot_date))
     return out.select("period", "product_id", "country_code", "pricing_model", "cost")
 

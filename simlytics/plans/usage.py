@@ -1,7 +1,7 @@
 """Usage and capacity jobs over one data folder.
 
 ``as_of`` is the run date; the jobs report the day before.  Each job returns
-the DataFrame of its result; ``write_utilization_snapshot`` and
+the DataFrame of its result; ``utilization_snapshot`` and
 ``utilization_backfill`` also write the partitioned utilization table.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from simlytics.functions.periods import ReportingPeriod, period
 from simlytics.operators import sims as S
 from simlytics.operators import usage as U
-from simlytics.plans.workspace import materialize, table_dir
+from simlytics.plans.workspace import folder_exists, materialize, replace_partition, table_dir
 from simlytics.sources.tables import Tables
 
 RUN_DATE = dt.date(2027, 1, 25)
@@ -172,12 +172,6 @@ def label_countries(spark: SparkSession, data_dir: str, as_of=RUN_DATE) -> DataF
     return UsageRun(spark, data_dir, as_of).labels()
 
 
-def write_snapshot(rows: DataFrame, path: str) -> None:
-    """Write snapshot rows, replacing only the snapshot dates they contain."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(path))
-
-
 def read_snapshot(spark: SparkSession, path: str, snapshot_date: dt.date) -> DataFrame:
     df = spark.read.parquet(path).filter(F.col("snapshot_date") == F.lit(snapshot_date))
     return df.select(*U.SNAPSHOT_COLUMNS)
@@ -189,7 +183,7 @@ def utilization_snapshot(spark: SparkSession, data_dir: str, as_of=RUN_DATE,
     date's partition of the utilization table (a rerun replaces it)."""
     run = UsageRun(spark, data_dir, as_of)
     path = path or table_dir(spark, data_dir, "utilization")
-    write_snapshot(run.snapshot(), path)
+    replace_partition(run.snapshot(), path, "snapshot_date", run.p.snapshot_date)
     return read_snapshot(spark, path, run.p.snapshot_date)
 
 
@@ -221,8 +215,9 @@ def utilization_backfill(spark: SparkSession, data_dir: str,
     totals and the current SIM state is folded once; both are written to the
     work folder so that every day's snapshot reads small tables only.  Finished
     dates are recorded in a progress table after their partition is written, so
-    a restarted backfill skips them and a rerun of a date replaces its
-    partition rather than appending.
+    a backfill that stopped resumes after them.  Once all dates are finished the
+    record is emptied, and the next call rebuilds every date from the tables as
+    they are then, late records included.
     """
     first_run, last_run = period(first_run).as_of, period(last_run).as_of
     path = path or table_dir(spark, data_dir, "utilization")
@@ -244,9 +239,10 @@ def utilization_backfill(spark: SparkSession, data_dir: str,
         run = UsageRun(spark, data_dir, as_of, daily=daily, current=current)
         if run.p.snapshot_date in done:
             continue
-        write_snapshot(run.snapshot(), path)
+        replace_partition(run.snapshot(), path, "snapshot_date", run.p.snapshot_date)
         spark.createDataFrame([(run.p.snapshot_date,)], "snapshot_date date") \
             .write.mode("append").parquet(done_path)
+    spark.createDataFrame([], "snapshot_date date").write.mode("overwrite").parquet(done_path)
 
     out = spark.read.parquet(path).filter(
         F.col("snapshot_date").between(F.lit(first_p.snapshot_date), F.lit(last_p.snapshot_date)))
@@ -255,10 +251,9 @@ def utilization_backfill(spark: SparkSession, data_dir: str,
 
 def _done_dates(spark: SparkSession, done_path: str) -> set[dt.date]:
     """Snapshot dates a previous attempt finished (a small, bounded set of dates)."""
-    try:
-        rows = spark.read.parquet(done_path).distinct().collect()
-    except Exception:
+    if not folder_exists(spark, done_path):
         return set()
+    rows = spark.read.schema("snapshot_date date").parquet(done_path).distinct().collect()
     return {r.snapshot_date for r in rows}
 
 

@@ -58,6 +58,37 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
+def state_versions(spark: SparkSession, path: str) -> tuple[str | None, str]:
+    """Folders of a table's current state (None if there is none yet) and of its next one.
+
+    A state is written whole into the folder that is not current, and counts
+    once its success mark is there, so a job that stops while writing leaves the
+    last state as it was.
+    """
+    marks = {}
+    for version in ("a", "b"):
+        mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{version}/_SUCCESS")
+        if folder_exists(spark, mark.toString()):
+            store = mark.getFileSystem(spark._jsc.hadoopConfiguration())
+            marks[version] = store.getFileStatus(mark).getModificationTime()
+    if not marks:
+        if folder_exists(spark, path) and not folder_exists(spark, f"{path}/a"):
+            raise RuntimeError(f"{path} holds something else than states of this table")
+        return None, f"{path}/a"
+    current = max(marks, key=marks.get)
+    return f"{path}/{current}", f"{path}/{'b' if current == 'a' else 'a'}"
+
+
+def replace_partition(rows: DataFrame, path: str, column: str, value: object) -> None:
+    """Make ``rows`` the content of one partition of the table at ``path``; no rows empty it."""
+    rows.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
+def has_partition(spark: SparkSession, path: str, column: str, value: object) -> bool:
+    """Whether ``replace_partition`` has written this partition to its end."""
+    return folder_exists(spark, f"{path}/{column}={value}/_SUCCESS")
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared folder and read it back.
 
