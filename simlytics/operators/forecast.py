@@ -48,6 +48,29 @@ def covariates(lagged: DataFrame, target: str) -> list[str]:
     return [c for c in lagged.columns if c not in ("country_code", "ds", "split", *TARGETS)]
 
 
+def recent_levels(rows: DataFrame, key: str, cols: list[str], window: int = HORIZON) -> DataFrame:
+    """Per key: last date, mean and population deviation of ``cols`` over its last ``window`` rows."""
+    w = Window.partitionBy(key).orderBy(F.col("ds").desc())
+    recent = rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= window)
+    return recent.groupBy(key).agg(
+        F.max("ds").alias("_last"),
+        *[F.avg(c).alias(f"_m_{c}") for c in cols],
+        *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
+
+
+def hide_unseen_covariates(rows: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace ``cols`` outside the train rows by their last level in training.
+
+    ``rows``: series, ds, split and ``cols``.  On a date to forecast the
+    covariates are not known yet, so a model must not see their real values.
+    """
+    train = F.col("split") == "train"
+    levels = recent_levels(rows.filter(train), "series", cols).drop("_last")
+    return rows.join(levels, "series", "left").select(
+        *[F.when(train, F.col(c)).otherwise(F.col(f"_m_{c}")).alias(c) if c in cols else F.col(c)
+          for c in rows.columns])
+
+
 def future_features(lagged: DataFrame, target: str = "usage", horizon: int = HORIZON,
                     window: int = HORIZON, seed: int = 7) -> DataFrame:
     """Dates after each country's last row, covariates drawn around their recent level.
@@ -58,13 +81,8 @@ def future_features(lagged: DataFrame, target: str = "usage", horizon: int = HOR
     values.
     """
     cols = covariates(lagged, target)
-    w = Window.partitionBy("country_code").orderBy(F.col("ds").desc())
-    recent = lagged.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= window)
-    stats = recent.groupBy("country_code").agg(
-        F.max("ds").alias("_last"),
-        *[F.avg(c).alias(f"_m_{c}") for c in cols],
-        *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
-    fut = stats.withColumn("ds", F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))))
+    levels = recent_levels(lagged, "country_code", cols, window)
+    fut = levels.withColumn("ds", F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))))
     draws = [(F.col(f"_m_{c}") + F.col(f"_s_{c}") *
               hashed_normal(F.col("country_code"), F.col("ds"), F.lit(c), F.lit(seed))).alias(c)
              for c in cols]
@@ -176,14 +194,33 @@ def choose_blend(blends: DataFrame, actuals: DataFrame, target: str = "usage",
     return j.select(*k, "error_a", "error_b", chosen.alias("chosen"))
 
 
-def forecast_report(forecast: DataFrame) -> DataFrame:
+def accuracy_summary(forecast: DataFrame) -> DataFrame:
+    """Per country and target: holdout errors and volume of the dates ahead.
+
+    ``forecast``: country_code, target, ds, split ('test' or 'future'), actual,
+    prediction.  total_error_pct compares the holdout's totals, mean_error_pct
+    averages the dates with an actual other than 0, and within_10_pct is the
+    share of these dates whose prediction is off by a tenth at most.
+    """
+    test, a, p = F.col("split") == "test", F.col("actual"), F.col("prediction")
+    off = F.when(test & (a != 0), F.abs(p - a) / F.abs(a))
+    actual, predicted = F.sum(F.when(test, a)), F.sum(F.when(test, p))
+    ahead = F.when(F.col("split") == "future", p)
+    return forecast.groupBy("country_code", "target").agg(
+        (F.try_divide(F.abs(actual - predicted), predicted) * 100).alias("total_error_pct"),
+        (F.avg(off) * 100).alias("mean_error_pct"),
+        F.avg((off <= 0.1).cast("double")).alias("within_10_pct"),
+        F.sum(ahead).alias("horizon_total"), F.max(ahead).alias("horizon_max"))
+
+
+def forecast_report(forecast: DataFrame, keys: tuple[str, ...] = ("country_code",)) -> DataFrame:
     """Per date: relative error (a fraction) and bands at 0.9, 1.1 and 1.2 x actual.
 
-    ``forecast``: country_code, ds, actual, prediction.
+    ``forecast``: keys..., ds, actual, prediction.
     """
     a = F.col("actual")
     rel = F.when(a != 0, F.try_divide(F.col("prediction") - a, a))
-    return forecast.select("country_code", "ds", "actual", "prediction", rel.alias("relative_error"),
+    return forecast.select(*keys, "ds", "actual", "prediction", rel.alias("relative_error"),
                            (a * 0.9).alias("band_down_10"), (a * 1.1).alias("band_up_10"),
                            (a * 1.2).alias("band_up_20"))
 

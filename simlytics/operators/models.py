@@ -26,7 +26,7 @@ from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -239,48 +239,70 @@ def calendar_features(df: DataFrame) -> DataFrame:
             .withColumn("t", F.datediff("ds", F.lit("2000-01-01")).cast("double")))
 
 
-FOREST_FEATURES = ["dow", "month", "doy_sin", "doy_cos", "t", "trend", "weekly", "yearly", "additive"]
+CALENDAR = ["dow", "month", "doy_sin", "doy_cos", "t"]
+COMPONENTS = ["trend", "weekly", "yearly"]
+COVARIATES = ["previous", "active_sims", "new_sims", "avg_price", "promo"]
+
+
+def forest_rows(rows: DataFrame, selection: DataFrame) -> DataFrame:
+    """Feature vectors and labels of every series for ``forest_forecast``.
+
+    ``rows``: series, ds, y, split, the seasonal components and the covariates;
+    ``selection``: series and features, the covariates and components to use for
+    it.  Values are relative to the series' training mean, so that series of
+    different size share one model; a feature that is not selected is 0
+    throughout.  Series without training rows are left out.  Returns series, ds,
+    split, scale, label and features.
+    """
+    known = (F.col("split") == "train") & F.col("y").isNotNull()
+    means = rows.filter(known).groupBy("series").agg(
+        F.avg("y").alias("scale"), *[F.avg(c).alias(f"_m_{c}") for c in COVARIATES])
+    chosen = selection.select("series", F.col("features").alias("_chosen"))
+    out = calendar_features(rows).join(means, "series").join(chosen, "series", "left")
+
+    def relative(name: str, level: str) -> Column:
+        value = F.coalesce(F.try_divide(F.col(name), F.col(level)), F.lit(0.0))
+        return F.when(F.array_contains("_chosen", name), value).otherwise(0.0).alias(name)
+
+    out = out.select("series", "ds", "split", "scale", F.try_divide("y", "scale").alias("label"), *CALENDAR,
+                     *[relative(c, "scale") for c in COMPONENTS], *[relative(c, f"_m_{c}") for c in COVARIATES])
+    vectors = Pipeline(stages=[
+        StringIndexer(inputCol="series", outputCol="series_number"),
+        VectorAssembler(inputCols=["series_number", *CALENDAR, *COMPONENTS, *COVARIATES], outputCol="features")])
+    return vectors.fit(out).transform(out).select("series", "ds", "split", "scale", "label", "features")
 
 
 def forest_forecast(rows: DataFrame, grid: dict | None = None, folds: int = 10, seed: int = 11,
-                    subsampled: bool = False, parallelism: int = 4) -> tuple[DataFrame, list[float]]:
+                    subsampled: bool = False, parallelism: int = 4) -> tuple[DataFrame, list[dict]]:
     """Fit one random forest over all series and predict their non-train rows.
 
-    ``rows``: series, ds, y, split plus the seasonal component columns.  The
-    label is y divided by the series' training mean, so series of different
-    size share one model; predictions are scaled back and rounded half to even.
-    ``subsampled`` switches to the second ensemble member: 0.8 row and feature
-    subsampling without bootstrap.  Returns the predictions (series, ds, yhat)
-    and the cross-validated MAPE of every grid setting.
+    ``rows`` come from ``forest_rows``; predictions are scaled back and rounded
+    half to even.  ``subsampled`` switches to the second ensemble member: 0.8 row
+    and feature subsampling without bootstrap.  Returns the predictions (series,
+    ds, yhat) and, per grid setting, its cross-validated percentage error.
     """
     grid = grid or FOREST_GRID
-    feats = calendar_features(rows)
-    means = (feats.filter((F.col("split") == "train") & F.col("y").isNotNull())
-             .groupBy("series").agg(F.avg("y").alias("_scale")))
-    feats = feats.join(means, "series").withColumn(
-        "label", F.try_divide(F.col("y"), F.col("_scale")))
-    train = feats.filter((F.col("split") == "train") & F.col("label").isNotNull())
-    n_series = means.count()
-    indexer = StringIndexer(inputCol="series", outputCol="series_idx", handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=["series_idx", *FOREST_FEATURES], outputCol="features")
-    rf = RandomForestRegressor(labelCol="label", featuresCol="features", seed=seed,
-                               maxBins=max(32, n_series + 1))
+    train = rows.filter((F.col("split") == "train") & F.col("label").isNotNull())
+    n_series = train.select("series").distinct().count()
+    rf = RandomForestRegressor(labelCol="label", featuresCol="features", seed=seed, maxBins=max(32, n_series + 1))
     if subsampled:
         rf = rf.setSubsamplingRate(0.8).setFeatureSubsetStrategy("0.8").setBootstrap(False)
     else:
         rf = rf.setFeatureSubsetStrategy("all")
     params = (ParamGridBuilder().addGrid(rf.numTrees, grid["numTrees"])
               .addGrid(rf.maxDepth, grid["maxDepth"]).build())
-    cv = CrossValidator(estimator=Pipeline(stages=[indexer, assembler, rf]), estimatorParamMaps=params,
-                        evaluator=MapeEvaluator(), numFolds=folds, seed=seed, parallelism=parallelism)
+    cv = CrossValidator(estimator=rf, estimatorParamMaps=params, evaluator=MapeEvaluator(), numFolds=folds,
+                        seed=seed, parallelism=parallelism)
     model = cv.fit(train)
-    scored = model.transform(feats.filter(F.col("split") != "train"))
-    out = scored.select("series", "ds", F.bround(F.col("prediction") * F.col("_scale"), 0).alias("yhat"))
-    return out, list(model.avgMetrics)
+    scored = model.transform(rows.filter(F.col("split") != "train"))
+    out = scored.select("series", "ds", F.bround(F.col("prediction") * F.col("scale"), 0).alias("yhat"))
+    scores = [{"num_trees": p[rf.numTrees], "max_depth": p[rf.maxDepth], "cv_mape": float(m)}
+              for p, m in zip(params, model.avgMetrics)]
+    return out, scores
 
 
 # ---------------------------------------------------------------------------
-# backward feature elimination (per series, ridge importance, k-fold CV MAE)
+# backward feature elimination (per series, by ridge forecasts and rolling CV MAE)
 # ---------------------------------------------------------------------------
 
 SELECTION_SCHEMA = T.StructType([
@@ -291,43 +313,48 @@ SELECTION_SCHEMA = T.StructType([
 ALWAYS_KEPT = ["year", "month", "day"]
 
 
-def _cv_mae(x: np.ndarray, y: np.ndarray, folds: int) -> float:
-    idx = np.arange(len(y)) % folds
+def _cv_mae(x: np.ndarray, y: np.ndarray, unseen: np.ndarray, folds: int, ahead: int = 30,
+            window: int = 60) -> float:
+    """Error of forecasting ``ahead`` rows from those before them, over the last ``folds`` such stretches.
+
+    The columns ``unseen`` are not known ahead and keep the mean of the
+    ``window`` rows before, as they do in a real forecast.
+    """
     errs = []
-    for k in range(folds):
-        tr, te = idx != k, idx == k
-        xt = np.column_stack([np.ones(tr.sum()), x[tr]])
-        beta = np.linalg.solve(xt.T @ xt + 1e-6 * np.eye(xt.shape[1]), xt.T @ y[tr])
-        pred = np.column_stack([np.ones(te.sum()), x[te]]) @ beta
-        errs.append(np.mean(np.abs(pred - y[te])))
-    return float(np.mean(errs))
+    for cut in range(len(y) - ahead, max(ahead, len(y) - ahead * (folds + 1)), -ahead):
+        xt = np.column_stack([np.ones(cut), x[:cut]])
+        beta = np.linalg.solve(xt.T @ xt + 1e-6 * np.eye(xt.shape[1]), xt.T @ y[:cut])
+        later = x[cut:cut + ahead].copy()
+        later[:, unseen] = x[max(0, cut - window):cut, unseen].mean(axis=0)
+        errs.append(np.mean(np.abs(np.column_stack([np.ones(ahead), later]) @ beta - y[cut:cut + ahead])))
+    return float(np.mean(errs)) if errs else float("nan")
 
 
 def select_series_features(pdf: pd.DataFrame, candidates: list[str], folds: int = 5) -> pd.DataFrame:
     """Drop the least important candidate one at a time; keep the set with the best CV MAE.
 
-    Importance is the absolute standardized ridge coefficient; the date parts
-    are always kept.
+    The least important candidate is the one without which forecasts are best;
+    the date parts are always kept.
     """
     pdf = pdf[pdf["split"] == "train"].sort_values("ds")
     series = pdf["series"].iloc[0] if len(pdf) else None
     y = pdf["y"].to_numpy(dtype=float)
-    cur = list(candidates)
-    rows = []
-    while True:
-        cols = ALWAYS_KEPT + cur
+
+    def score(features: list[str]) -> float:
+        cols = ALWAYS_KEPT + features
         x = pdf[cols].to_numpy(dtype=float)
-        sd = x.std(axis=0)
+        sd = x.std(axis=0) if len(x) else np.ones(len(cols))
         sd[sd == 0] = 1.0
-        xs = (x - x.mean(axis=0)) / sd
-        mae = _cv_mae(xs, y, folds) if len(y) >= folds * 2 else float("nan")
-        rows.append((series, len(rows), cols, mae))
-        if not cur:
-            break
-        xt = np.column_stack([np.ones(len(y)), xs])
-        beta = np.linalg.solve(xt.T @ xt + 1e-6 * np.eye(xt.shape[1]), xt.T @ y)
-        imp = np.abs(beta[1 + len(ALWAYS_KEPT):])
-        cur.pop(int(np.argmin(imp)))
+        return _cv_mae((x - x.mean(axis=0)) / sd, y, np.isin(cols, COVARIATES), folds) if len(x) else float("nan")
+
+    cur = list(candidates)
+    rows = [(series, 0, ALWAYS_KEPT + cur, score(cur))]
+    while cur:
+        smaller = [[c for c in cur if c != dropped] for dropped in cur]
+        maes = [score(features) for features in smaller]
+        best = 0 if np.isnan(maes).all() else int(np.nanargmin(maes))
+        cur = smaller[best]
+        rows.append((series, len(rows), ALWAYS_KEPT + cur, maes[best]))
     maes = [r[3] for r in rows]
     best = int(np.nanargmin(maes)) if not all(np.isnan(maes)) else 0
     return pd.DataFrame([(s, st, f, m, st == best) for s, st, f, m in rows],

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from simlytics.operators import forecast as FC
 from simlytics.operators import models as M
 from simlytics.plans.usage import stage
-from simlytics.plans.workspace import materialize, table_dir
+from simlytics.plans.workspace import folder_exists, materialize, table_dir
 from simlytics.sources.tables import Tables
 
 FUTURE_COLUMNS = ["usage_prev", "active_sims", "new_sims", "avg_price", "promo"]
 MIN_FORECAST_ROWS = 400
-# Small tuning grid for routine runs; the full grid is ``models.FOREST_GRID``.
-QUICK_GRID = {"numTrees": [20, 40], "maxDepth": [5, 8]}
-QUICK_FOLDS = 2
+# Tuning of routine runs: 8 fits per forest.  ``models.FOREST_GRID`` with 10 folds takes 120.
+ROUTINE_GRID = {"numTrees": [20, 40], "maxDepth": [5, 8]}
+ROUTINE_FOLDS = 2
 MODELS = ["forest", "subsampled_forest", "sarima"]
 
 
@@ -51,12 +51,13 @@ class ForecastRun:
         return FC.holdout_split(self.lagged(target))
 
     def rows(self, targets: list[str], min_rows: int = 1, horizon: int = FC.HORIZON) -> DataFrame:
-        """Long rows (series, ds, y, split) with 'future' rows after each series' last day."""
+        """Long rows (series, ds, y, split, covariates) with 'future' rows after each series' last day."""
         parts = []
         for tg in targets:
             s = FC.eligible(self.split(tg), min_rows)
             parts.append(s.select(series_key(F.col("country_code"), F.lit(tg)).alias("series"), "ds",
-                                  F.col(tg).alias("y"), "split"))
+                                  F.col(tg).alias("y"), "split", F.col(f"{tg}_prev").alias("previous"),
+                                  "active_sims", "new_sims", "avg_price", "promo"))
         hist = parts[0]
         for p in parts[1:]:
             hist = hist.unionByName(p)
@@ -64,15 +65,31 @@ class ForecastRun:
         fut = last.select("series", F.explode(F.sequence(F.date_add("_last", 1),
                                                           F.date_add("_last", horizon))).alias("ds"),
                           F.lit(None).cast("double").alias("y"), F.lit("future").alias("split"))
-        return hist.unionByName(fut)
+        return hist.unionByName(fut, allowMissingColumns=True)
 
     def model_rows(self, targets: list[str], min_rows: int) -> DataFrame:
-        """Long rows with seasonal components, checkpointed: every model reads them."""
+        """Long rows with seasonal components, written once: every model reads them.
+
+        Covariates of the dates to forecast are their last known level."""
         rows = self.rows(targets, min_rows)
         comp = M.seasonal_components(rows)
+        rows = FC.hide_unseen_covariates(rows, M.COVARIATES)
         return materialize(rows.join(comp, ["series", "ds"]), "forecast_rows")
 
 
+def elimination_steps(rows: DataFrame) -> DataFrame:
+    """Backward elimination over the covariates and components of model rows."""
+    dated = rows.select("*", F.year("ds").alias("year"), F.month("ds").alias("month"),
+                        F.dayofmonth("ds").alias("day"))
+    return M.select_features(dated, [*M.COVARIATES, *M.COMPONENTS])
+
+
+def forest_inputs(rows: DataFrame) -> DataFrame:
+    """Feature vectors from each series' selected features, written once for all forests."""
+    chosen = elimination_steps(rows).filter("chosen").select("series", "features")
+    return materialize(M.forest_rows(rows, chosen), "forest_rows")
+
+
 def _with_actuals(pred: DataFrame, rows: DataFrame) -> DataFrame:
     j = pred.join(rows.select("series", "ds", "split", F.col("y").alias("actual")), ["series", "ds"])
     return j.select(*series_parts(), "ds", "split", "actual", F.col("yhat").alias("prediction"))
@@ -140,22 +157,13 @@ def seasonal_features(spark: SparkSession, data_dir: str, target: str = "usage")
 
 def select_features(spark: SparkSession, data_dir: str, target: str = "usage") -> DataFrame:
     """Per-country backward feature elimination by cross-validated error."""
-    run = ForecastRun(spark, data_dir)
-    split = run.split(target)
-    hist = split.select(series_key(F.col("country_code"), F.lit(target)).alias("series"), "ds",
-                        F.col(target).alias("y"), "split", F.year("ds").alias("year"),
-                        F.month("ds").alias("month"), F.dayofmonth("ds").alias("day"),
-                        "active_sims", "new_sims", "avg_price", "promo")
-    comp = M.seasonal_components(hist.select("series", "ds", "y", "split"))
-    rows = hist.join(comp, ["series", "ds"])
-    cands = ["active_sims", "new_sims", "avg_price", "promo", "trend", "weekly", "yearly"]
-    sel = M.select_features(rows, cands)
-    return sel.select(*series_parts(), "step", "features", "cv_mae", "chosen")
-
-
-def _forest(spark, data_dir, subsampled: bool, grid=None, folds=QUICK_FOLDS) -> DataFrame:
+    steps = elimination_steps(ForecastRun(spark, data_dir).model_rows([target], 1))
+    return steps.select(*series_parts(), "step", "features", "cv_mae", "chosen")
+
+
+def _forest(spark, data_dir, subsampled: bool, grid=None, folds=ROUTINE_FOLDS) -> DataFrame:
     rows = ForecastRun(spark, data_dir).model_rows(["usage"], 1)
-    pred, _ = M.forest_forecast(rows, grid or QUICK_GRID, folds, subsampled=subsampled)
+    pred, _ = M.forest_forecast(forest_inputs(rows), grid or ROUTINE_GRID, folds, subsampled=subsampled)
     return _with_actuals(pred, rows)
 
 
@@ -175,19 +183,26 @@ def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_actuals(M.sarima_forecast(rows), rows)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, grid=None, folds: int = QUICK_FOLDS,
+def demand_forecast(spark: SparkSession, data_dir: str, grid=None, folds: int = ROUTINE_FOLDS,
                     path: str | None = None) -> DataFrame:
     """Whole job: usage and peak forecasts for every country with enough history.
 
     Two forests and a seasonal ARIMA are fitted on training rows only, blended
     per date with two sets of priors, and the blend with the smaller holdout
     total error is kept per series (always the first blend for peak).  The
-    forecast table is replaced by this run's rows.
+    forecast table is replaced by this run's rows, and so is the table of tuning
+    scores beside it (``<path>_tuning``).
     """
+    path = path or table_dir(spark, data_dir, "forecast")
     run = ForecastRun(spark, data_dir)
     rows = run.model_rows(FC.TARGETS, MIN_FORECAST_ROWS)
-    f1, _ = M.forest_forecast(rows, grid or QUICK_GRID, folds)
-    f2, _ = M.forest_forecast(rows, grid or QUICK_GRID, folds, subsampled=True)
+    inputs = forest_inputs(rows)
+    f1, scores1 = M.forest_forecast(inputs, grid or ROUTINE_GRID, folds)
+    f2, scores2 = M.forest_forecast(inputs, grid or ROUTINE_GRID, folds, subsampled=True)
+    scores = [(model, s["num_trees"], s["max_depth"], s["cv_mape"])
+              for model, tried in (("forest", scores1), ("subsampled_forest", scores2)) for s in tried]
+    (spark.createDataFrame(scores, "model string, num_trees int, max_depth int, cv_mape double")
+     .coalesce(1).write.mode("overwrite").parquet(f"{path}_tuning"))
     f3 = M.sarima_forecast(rows)
     preds = (f1.withColumn("model", F.lit("forest"))
              .unionByName(f2.withColumn("model", F.lit("subsampled_forest")))
@@ -204,11 +219,28 @@ def demand_forecast(spark: SparkSession, data_dir: str, grid=None, folds: int =
     out = (best.join(rows.select("series", "ds", "split", F.col("y").alias("actual")), ["series", "ds"])
            .select(*series_parts(), "ds", "split", "actual",
                    F.when(finite, F.greatest(p, F.lit(0.0))).alias("prediction")))
-    path = path or table_dir(spark, data_dir, "forecast")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def written_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast table of the last ``demand_forecast`` over this source; made now if there is none."""
+    path = table_dir(spark, data_dir, "forecast")
+    if folder_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path)
+    return demand_forecast(spark, data_dir)
+
+
+def demand_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written forecast against actuals, per holdout date: relative error and bands."""
+    return FC.forecast_report(written_forecast(spark, data_dir).filter("split = 'test'"), ("country_code", "target"))
+
+
+def demand_forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the written forecast met each country's holdout, and what it expects next."""
+    return FC.accuracy_summary(written_forecast(spark, data_dir))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 DEMAND_SERIES_SQL = """
 SELECT country_code, make_date(year, month, day) AS ds,
