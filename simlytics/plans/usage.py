@@ -8,6 +8,7 @@ the DataFrame of its result; ``utilization_snapshot`` and
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -208,12 +209,13 @@ def run_dates(first: dt.date, last: dt.date) -> list[dt.date]:
 def utilization_backfill(spark: SparkSession, data_dir: str,
                          first_run: dt.date | str = dt.date(2026, 11, 21),
                          last_run: dt.date | str = RUN_DATE,
-                         path: str | None = None) -> DataFrame:
+                         path: str | None = None, at_once: int = 8) -> DataFrame:
     """Rebuild the utilization snapshots of every run date in [first_run, last_run].
 
     The CDR fact is aggregated once into daily (product, country, locality)
     totals and the current SIM state is folded once; both are written to the
-    work folder so that every day's snapshot reads small tables only.  Finished
+    work folder so that every day's snapshot reads small tables only.  These are
+    short jobs, so ``at_once`` dates run side by side.  Finished
     dates are recorded in a progress table after their partition is written, so
     a backfill that stopped resumes after them.  Once all dates are finished the
     record is emptied, and the next call rebuilds every date from the tables as
@@ -235,13 +237,16 @@ def utilization_backfill(spark: SparkSession, data_dir: str,
     daily = spark.read.parquet(daily_path)
     current = spark.read.parquet(sims_path)
 
-    for as_of in run_dates(first_run, last_run):
+    def rebuild(as_of: dt.date) -> dt.date:
         run = UsageRun(spark, data_dir, as_of, daily=daily, current=current)
-        if run.p.snapshot_date in done:
-            continue
         replace_partition(run.snapshot(), path, "snapshot_date", run.p.snapshot_date)
-        spark.createDataFrame([(run.p.snapshot_date,)], "snapshot_date date") \
-            .write.mode("append").parquet(done_path)
+        return run.p.snapshot_date
+
+    left = [d for d in run_dates(first_run, last_run) if period(d).snapshot_date not in done]
+    with ThreadPoolExecutor(at_once) as pool:
+        for finished in pool.map(rebuild, left):
+            spark.createDataFrame([(finished,)], "snapshot_date date").coalesce(1) \
+                .write.mode("append").parquet(done_path)
     spark.createDataFrame([], "snapshot_date date").write.mode("overwrite").parquet(done_path)
 
     out = spark.read.parquet(path).filter(

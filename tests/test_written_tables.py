@@ -42,7 +42,7 @@ def test_backfill_resumes_after_a_stop_and_then_rebuilds(spark, small_dir, tmp_p
 
     monkeypatch.setattr(usage, "replace_partition", stop_at_second)
     with pytest.raises(KeyboardInterrupt):
-        usage.utilization_backfill(spark, small_dir, *dates, path=path)
+        usage.utilization_backfill(spark, small_dir, *dates, path=path, at_once=1)
 
     def record(rows, table, column, value):
         written.append(value)
@@ -50,7 +50,7 @@ def test_backfill_resumes_after_a_stop_and_then_rebuilds(spark, small_dir, tmp_p
 
     monkeypatch.setattr(usage, "replace_partition", record)
     resumed = sorted(map(str, usage.utilization_backfill(spark, small_dir, *dates, path=path).collect()))
-    assert written == [dt.date(2026, 12, 31), dt.date(2027, 1, 1), dt.date(2027, 1, 2)]
+    assert sorted(written) == [dt.date(2026, 12, 31), dt.date(2027, 1, 1), dt.date(2027, 1, 2)]
     again = sorted(map(str, usage.utilization_backfill(spark, small_dir, *dates, path=path).collect()))
     assert again == resumed and len(written) == 6
     single = usage.utilization_snapshot(spark, small_dir, dates[1], path=str(tmp_path / "single")).collect()
