@@ -303,7 +303,7 @@ def rate_sheet_checks(sheets: DataFrame) -> DataFrame:
     codes = (F.when(v == ALDER, F.array(F.col("plmns")))
              .when(v == BIRCH, F.split("plmns", "/"))
              .when(v == ELM, F.transform(F.split("plmns", ","), lambda x: F.trim(x))))
-    bad_code = F.exists(codes, lambda x: ~x.rlike("^[0-9]{5,6}$"))
+    bad_code = F.exists(codes, lambda x: ~x.rlike(r"^[0-9]{5,6}\z"))
     bad_plmn = v.isin(ALDER, BIRCH, ELM) & (F.col("plmns").isNull() | bad_code)
     content = ["vendor", "country", "carrier", "plmns", "availability", "band", "price", "currency"]
     w = Window.partitionBy(*content).orderBy("row_id")

@@ -53,3 +53,16 @@ def test_unreadable_state_is_not_replaced(spark, small_dir, tmp_path):
     with pytest.raises(Exception):
         sims.sim_card_upsert(spark, small_dir, str(state))
     assert (state / "part-0.parquet").read_bytes() == b"damaged for the test"
+
+
+def test_rate_sheet_lines_fail_for_their_first_reason(spark):
+    def line(i, vendor, carrier, plmns, price):
+        return (i, vendor, "x", carrier, plmns, None, None, price, "USD")
+
+    rows = [line(1, "alder", "c", "20801", 1.0), line(2, "alder", "c", "20801", 1.0), line(3, "alder", " ", None, None),
+            line(4, "birch", "c", "20801/208", 1.0), line(5, "elm", "c", "20801, 208013", 1.0),
+            line(6, "elm", "c", "20801", 0.0), line(7, "alder", "c", "20801\n", 1.0), line(8, "cedar", "c", None, 1.0)]
+    found = ratecards.rate_sheet_checks(spark.createDataFrame(rows, SCHEMAS["rate_sheets"])).collect()
+    assert {r.row_id: r.reason for r in found} == {
+        1: None, 2: "duplicate_line", 3: "missing_carrier", 4: "bad_plmn", 5: None, 6: "missing_price",
+        7: "bad_plmn", 8: None}
