@@ -258,3 +258,51 @@ def repeat_last_week(split: DataFrame, target: str = "usage", horizon: int = HOR
     steps = steps.withColumn("_t", F.lit(TEST_SIZE - 7) + F.pmod(F.col("h") - 1, F.lit(7)) + 1)
     return steps.join(rows.select("country_code", "_t", F.col(target).alias("prediction")),
                       ["country_code", "_t"]).select("country_code", "h", "prediction")
+
+
+RUN_KEYS = ["country_code", "target", "run_date"]
+
+
+def latest_attempts(runs: DataFrame) -> DataFrame:
+    """Logged forecast rows of each run's last attempt; an attempt replaces earlier ones whole."""
+    newest = F.max("written_at").over(Window.partitionBy(*RUN_KEYS))
+    return runs.withColumn("_newest", newest).filter("written_at = _newest").drop("_newest").distinct()
+
+
+def run_errors(attempts: DataFrame) -> DataFrame:
+    """Holdout error and bias of each forecast run, in percent of what it predicted.
+
+    Test days without an actual or a prediction are left out; a run without any
+    other has no row.  Both figures are NULL when the predictions sum to 0.
+    """
+    scored = attempts.filter("split = 'test' and actual is not null and prediction is not null")
+    sums = scored.groupBy(*RUN_KEYS).agg(F.count("*").alias("test_days"), F.sum("actual").alias("actual"),
+                                         F.sum("prediction").alias("prediction"))
+    bias = F.try_divide(100 * (F.col("prediction") - F.col("actual")), F.col("prediction"))
+    size = F.try_divide(100 * F.abs(F.col("prediction") - F.col("actual")), F.col("prediction"))
+    return sums.select(*RUN_KEYS, "test_days", size.alias("total_error_pct"), bias.alias("bias_pct"))
+
+
+def with_previous_error(errors: DataFrame) -> DataFrame:
+    """Add the error of the same country's and target's run before."""
+    w = Window.partitionBy("country_code", "target").orderBy("run_date")
+    return errors.withColumn("previous_error_pct", F.lag("total_error_pct").over(w))
+
+
+def horizon_errors(attempts: DataFrame, series: DataFrame) -> DataFrame:
+    """Error of forecasts of future days by how many weeks ahead of the run they lay.
+
+    ``series`` holds the demand that followed.  Days without demand are left out;
+    a day that several runs forecast counts once for each.
+    """
+    known = series.select("country_code", "ds", F.explode(F.create_map(
+        *[c for t in TARGETS for c in (F.lit(t), F.col(t))])).alias("target", "demand")).filter("demand is not null")
+    ahead = F.datediff("ds", "run_date")
+    future = (attempts.filter("split = 'future' and prediction is not null and ds >= run_date")
+              .select("country_code", "target", "ds", "prediction", (F.floor(ahead / 7) + 1).cast("int").alias("lead_week")))
+    miss = F.abs(F.col("prediction") - F.col("demand"))
+    sums = (future.join(known, ["country_code", "target", "ds"]).groupBy("country_code", "target", "lead_week")
+            .agg(F.count("*").alias("forecasts"), F.sum("demand").alias("demand"),
+                 F.sum("prediction").alias("prediction"), F.avg(F.try_divide(miss, F.col("demand"))).alias("mape")))
+    size = F.try_divide(100 * F.abs(F.col("demand") - F.col("prediction")), F.col("prediction"))
+    return sums.select("country_code", "target", "lead_week", "forecasts", size.alias("total_error_pct"), "mape")

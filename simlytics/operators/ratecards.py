@@ -348,3 +348,21 @@ def vendor_price_changes(sheets: DataFrame, archive: DataFrame) -> DataFrame:
               .when(F.col("new_price") > F.col("old_price"), "raised").otherwise("lowered"))
     both = old.join(new, ["plmn", "vendor"], "full").filter(~F.col("old_price").eqNullSafe(F.col("new_price")))
     return both.select("plmn", "vendor", "old_price", "new_price", change.alias("change"))
+
+
+def vendor_sourcing_cost(billable: DataFrame, sheets: DataFrame) -> DataFrame:
+    """What each country's roaming usage would cost at each vendor's current rates.
+
+    A vendor's price for an MCC (the first three characters of a network code) is
+    its smallest quote there.  ``covered_gb`` and the cost only count MCCs that
+    the vendor quotes; ``usage_gb`` is the country's whole roaming usage.
+    """
+    prices = (vendor_quotes(sheets).groupBy("vendor", F.substring("plmn", 1, 3).alias("mcc"))
+              .agg(F.min("price").alias("price")))
+    used = (billable.filter("is_local = false and usage_gb is not null")
+            .groupBy("country_code", "mcc").agg(F.sum("usage_gb").alias("gb"))
+            .withColumn("usage_gb", F.sum("gb").over(Window.partitionBy("country_code"))))
+    priced = used.join(prices, "mcc").groupBy("country_code", "vendor").agg(
+        F.first("usage_gb").alias("usage_gb"), F.sum("gb").alias("covered_gb"),
+        F.sum(F.col("gb") * 1024 * F.col("price")).alias("cost_usd"))
+    return priced.withColumn("usd_per_gb", F.try_divide("cost_usd", "covered_gb"))

@@ -123,3 +123,42 @@ def usage_quantiles(per_sim: DataFrame, accuracy: int = 10000) -> DataFrame:
     agg = per_sim.groupBy("product_id").agg(F.count(F.lit(1)).alias("sims"), q.alias("q"))
     return agg.select("product_id", "sims", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
                       F.col("q")[2].alias("p99"))
+
+
+def deactivations(sim_cards: DataFrame) -> DataFrame:
+    """(imsi, product_id, month) of each change from active to another status.
+
+    The product is that of the SIM's row before the change.
+    """
+    w = Window.partitionBy("imsi").orderBy("updated_at")
+    changes = (sim_cards.select("imsi", "product_id", "status", "updated_at").distinct()
+               .select("imsi", "status", "updated_at", F.lag("product_id").over(w).alias("product_id"),
+                       F.lag("status").over(w).alias("before")))
+    return (changes.filter("before = 'active' and status != 'active'")
+            .select("imsi", "product_id", F.trunc(utc_date("updated_at"), "month").alias("month")))
+
+
+def lapses(sim_cards: DataFrame, history: DataFrame, archive: DataFrame, p: ReportingPeriod) -> DataFrame:
+    """(imsi, product_id, month) of each cycle that ended before the snapshot day and was a SIM's last."""
+    starts = (sim_cards.select("imsi", "cycle_start").unionByName(history.select("imsi", "cycle_start"))
+              .unionByName(archive.select("imsi", "cycle_start"))
+              .groupBy("imsi").agg(F.max("cycle_start").alias("last_start")))
+    cycle = ["imsi", "product_id", "cycle_start", "cycle_end"]
+    ended = (current_sims(sim_cards).select(*cycle).unionByName(archive.select(*cycle))
+             .filter((F.col("cycle_start") <= F.col("cycle_end")) & (F.col("cycle_end") < F.lit(p.snapshot_date))))
+    return (ended.join(starts, "imsi").filter("cycle_start = last_start")
+            .select("imsi", "product_id", F.trunc("cycle_end", "month").alias("month")))
+
+
+def sim_churn(deactivated: DataFrame, lapsed: DataFrame) -> DataFrame:
+    """SIMs per product and month that were deactivated, that lapsed, or either.
+
+    Events are first reduced to one row per SIM, so a product with most of the
+    SIMs only meets partial sums.
+    """
+    events = (deactivated.withColumn("deactivated", F.lit(1)).withColumn("lapsed", F.lit(0))
+              .unionByName(lapsed.withColumn("deactivated", F.lit(0)).withColumn("lapsed", F.lit(1))))
+    per_sim = events.groupBy("product_id", "month", "imsi").agg(
+        F.max("deactivated").alias("deactivated"), F.max("lapsed").alias("lapsed"))
+    return per_sim.groupBy("product_id", "month").agg(
+        F.sum("deactivated").alias("deactivated"), F.sum("lapsed").alias("lapsed"), F.count("*").alias("churned"))

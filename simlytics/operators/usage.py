@@ -68,12 +68,13 @@ def earliest_arrivals(usage: DataFrame, with_copies: bool = False,
 
 
 def billable_records(usage: DataFrame, products: DataFrame, networks: DataFrame,
-                     rules: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
+                     rules: DataFrame, first: dt.date | None, last: dt.date | None,
+                     with_arrival: bool = False) -> DataFrame:
     """Usage records with event date in [first, last] that can be billed.
 
     Each cdr_id once, as its earliest arrival; product must be a billable product and the MCC a known
     network (exact comparisons).  Columns: cdr_id, imsi, product_id, mcc,
-    country_code, event_date, is_local, usage_gb.
+    country_code, event_date, is_local, usage_gb, and received_ts if asked for.
     """
     cols = ["cdr_id", "imsi", "product_id", "mcc", "up_bytes", "down_bytes", "is_local", "event_ts"]
     recs = (earliest_arrivals(usage.filter(ts_in_dates("event_ts", first, last)), columns=cols)
@@ -84,7 +85,8 @@ def billable_records(usage: DataFrame, products: DataFrame, networks: DataFrame,
     return joined.select(
         "cdr_id", "imsi", "product_id", "mcc", "country_code",
         utc_date("event_ts").alias("event_date"), "is_local",
-        bytes_to_gb(F.col("up_bytes"), F.col("down_bytes")).alias("usage_gb"))
+        bytes_to_gb(F.col("up_bytes"), F.col("down_bytes")).alias("usage_gb"),
+        *(["received_ts"] if with_arrival else []))
 
 
 def billable_usage(usage: DataFrame, products: DataFrame, networks: DataFrame,
@@ -321,3 +323,25 @@ def approx_country_sims(billable: DataFrame, rsd: float = 0.02) -> DataFrame:
     """
     return (billable.groupBy("country_code", "event_date")
             .agg(F.approx_count_distinct("imsi", rsd).alias("active_sims")))
+
+
+def usage_restatement(billable: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Month-to-date usage per product as published on each day from ``first`` to ``last``, and as known now.
+
+    A record was published with a day's figure if it had arrived by the end of
+    that day; otherwise it is late.  Records are reduced to totals per event and
+    arrival day first, so only these few rows are repeated for the days of the
+    month whose figures they belong to.
+    """
+    totals = (billable.groupBy("product_id", "event_date", utc_date("received_ts").alias("arrived"))
+              .agg(F.count("*").alias("n"), F.sum("usage_gb").alias("gb")))
+    from_day = F.greatest("event_date", F.lit(first))
+    to_day = F.least(F.last_day("event_date"), F.lit(last))
+    days = (totals.filter(from_day <= to_day)
+            .withColumn("snapshot_date", F.explode(F.sequence(from_day, to_day))))
+    late = F.col("arrived") > F.col("snapshot_date")
+    nothing = F.lit(0.0)
+    return days.groupBy("snapshot_date", "product_id").agg(
+        F.sum("n").alias("records"), F.sum(F.when(late, F.col("n")).otherwise(0)).alias("late_records"),
+        F.coalesce(F.sum(F.when(~late, F.col("gb"))), nothing).alias("published_gb"),
+        F.coalesce(F.sum("gb"), nothing).alias("restated_gb"))

@@ -7,14 +7,15 @@ writes its own ``product_cost`` partition, replacing that period on a rerun.
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlytics.operators import cost as C
 from simlytics.plans.usage import (ALIGNED_CAPACITY_SQL, CARRYOVER_COHORTS_SQL, CYCLE_COHORTS_SQL,
-                                   PURCHASED_CAPACITY_SQL, RUN_DATE, UTILIZATION_SNAPSHOT_SQL,
-                                   UsageRun, read_snapshot, stage)
+                                   FIRST_BACKFILL, PURCHASED_CAPACITY_SQL, RUN_DATE,
+                                   UTILIZATION_SNAPSHOT_SQL, UsageRun, backfill, read_snapshot, stage)
 from simlytics.plans.workspace import has_partition, materialize, replace_partition, table_dir
 
 
@@ -137,6 +138,24 @@ def month_to_date_cost(spark: SparkSession, data_dir: str, as_of=RUN_DATE,
     return out.select("period", "product_id", "country_code", "pricing_model", "cost")
 
 
+def cost_backfill(spark: SparkSession, data_dir: str, first_run: dt.date | str = FIRST_BACKFILL,
+                  last_run: dt.date | str = RUN_DATE, path: str | None = None, at_once: int = 8) -> DataFrame:
+    """Rebuild the month-to-date cost partitions of every run date in [first_run, last_run].
+
+    Each date's utilization is worked out anew, not read from written snapshots,
+    so late records count.  A backfill that stopped resumes after its finished dates.
+    """
+    path = path or table_dir(spark, data_dir, "product_cost")
+    tiers = materialize(CostRun(spark, data_dir).tiers(), "tiers")
+
+    def rebuild(as_of: dt.date, **shared: DataFrame) -> None:
+        run = CostRun(spark, data_dir, as_of, tiers=tiers, **shared)
+        replace_partition(run.mtd_cost(), path, "period", run.p.snapshot_date)
+
+    return backfill(spark, data_dir, first_run, last_run, path, "period", rebuild, at_once) \
+        .select("period", "product_id", "country_code", "pricing_model", "cost")
+
+
 def cost_per_gb(spark: SparkSession, data_dir: str, as_of=RUN_DATE) -> DataFrame:
     """Month-to-date cost per used GB for each product and country."""
     run = CostRun(spark, data_dir, as_of)

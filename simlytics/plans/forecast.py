@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from simlytics.operators import forecast as FC
 from simlytics.operators import models as M
 from simlytics.plans.usage import stage
-from simlytics.plans.workspace import folder_exists, materialize, table_dir
+from simlytics.plans.workspace import folder_exists, materialize, state_versions, table_dir
 from simlytics.sources.tables import Tables
 
 FUTURE_COLUMNS = ["usage_prev", "active_sims", "new_sims", "avg_price", "promo"]
@@ -241,7 +241,48 @@ def demand_forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.accuracy_summary(written_forecast(spark, data_dir))
 
 
+def forecast_accuracy_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Holdout error of every logged forecast run, kept over time to see whether the ensemble drifts.
+
+    Runs in the log replace their rows of the history table; runs that have left
+    the log stay in it.
+    """
+    path = path or table_dir(spark, data_dir, "forecast_errors")
+    attempts = FC.latest_attempts(Tables(spark, data_dir).forecast_runs)
+    errors = FC.run_errors(attempts)
+    current, following = state_versions(spark, path)
+    if current:
+        logged = attempts.select(*FC.RUN_KEYS).distinct()
+        errors = errors.unionByName(spark.read.parquet(current).join(logged, FC.RUN_KEYS, "left_anti"))
+    errors.write.mode("overwrite").parquet(following)
+    return FC.with_previous_error(spark.read.parquet(following))
+
+
+def forecast_horizon_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How logged forecasts held up against the demand that followed, by weeks ahead."""
+    t = Tables(spark, data_dir)
+    return FC.horizon_errors(FC.latest_attempts(t.forecast_runs), FC.demand_series(t.daily_demand))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
+LATEST_ATTEMPTS_SQL = """
+SELECT DISTINCT r.* FROM forecast_runs r
+JOIN (SELECT country_code, target, run_date, max(written_at) AS written_at
+      FROM forecast_runs GROUP BY ALL) m USING (country_code, target, run_date, written_at)
+"""
+
+FORECAST_ACCURACY_HISTORY_SQL = f"""
+WITH s AS (
+    SELECT country_code, target, run_date, count(*) AS test_days, sum(actual) AS a, sum(prediction) AS p
+    FROM ({LATEST_ATTEMPTS_SQL}) l
+    WHERE split = 'test' AND actual IS NOT NULL AND prediction IS NOT NULL
+    GROUP BY country_code, target, run_date),
+e AS (SELECT country_code, target, run_date, test_days, 100 * abs(a - p) / nullif(p, 0) AS total_error_pct,
+             100 * (p - a) / nullif(p, 0) AS bias_pct FROM s)
+SELECT *, lag(total_error_pct) OVER (PARTITION BY country_code, target ORDER BY run_date) AS previous_error_pct
+FROM e
+"""
+
 DEMAND_SERIES_SQL = """
 SELECT country_code, make_date(year, month, day) AS ds,
        avg(usage) AS usage, avg(peak) AS peak, avg(active_sims) AS active_sims,
@@ -265,3 +306,17 @@ SELECT country_code, ds,
             THEN 'test' ELSE 'train' END AS split
 FROM ({LAG_FEATURES_SQL}) l
 """
+
+FORECAST_HORIZON_CHECK_SQL = f"""
+WITH d AS (
+    SELECT country_code, ds, 'usage' AS target, usage AS a FROM ({DEMAND_SERIES_SQL}) s
+    UNION ALL
+    SELECT country_code, ds, 'peak', peak FROM ({DEMAND_SERIES_SQL}) s)
+SELECT f.country_code, f.target, CAST((f.ds - f.run_date) // 7 + 1 AS INTEGER) AS lead_week,
+       count(*) AS forecasts, 100 * abs(sum(d.a) - sum(f.prediction)) / nullif(sum(f.prediction), 0) AS total_error_pct,
+       avg(abs(f.prediction - d.a) / nullif(d.a, 0)) AS mape
+FROM ({LATEST_ATTEMPTS_SQL}) f
+JOIN d ON d.country_code = f.country_code AND d.target = f.target AND d.ds = f.ds AND d.a IS NOT NULL
+WHERE f.split = 'future' AND f.prediction IS NOT NULL AND f.ds >= f.run_date
+GROUP BY 1, 2, 3
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from simlytics.functions.text import safe_name
 from simlytics.operators import ratecards as R
-from simlytics.plans.usage import stage
+from simlytics.plans.usage import BILLABLE_USAGE_SQL, RUN_DATE, billable_usage, stage
 from simlytics.plans.workspace import materialize, table_dir
 from simlytics.sources.tables import Tables
 
@@ -180,6 +180,11 @@ def vendor_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.vendor_price_changes(t.rate_sheets, t.rate_sheet_archive)
 
 
+def vendor_sourcing_cost(spark: SparkSession, data_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """What this month's roaming usage in each country would cost at each vendor's current rates."""
+    return R.vendor_sourcing_cost(billable_usage(spark, data_dir, as_of), Tables(spark, data_dir).rate_sheets)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for the
 # cheapest quoted USD price per network code.
 CHEAPEST_VENDOR_PRICE_SQL = """
@@ -277,3 +282,24 @@ WITH n AS (
 SELECT band, column_name, count(*) OVER (PARTITION BY column_name) > 1 AS collides
 FROM n
 """
+
+VENDOR_SOURCING_COST_SQL = f"""
+WITH quotes AS (
+    SELECT vendor, plmns AS plmn, price FROM rate_sheets WHERE vendor = 'alder'
+    UNION ALL
+    SELECT vendor, unnest(string_split(plmns, '/')), CAST(round(CAST(price AS DECIMAL(38, 12)) * 0.13, 5) AS DOUBLE)
+    FROM rate_sheets WHERE vendor = 'birch'
+    UNION ALL
+    SELECT vendor, trim(unnest(string_split(plmns, ','))), price
+    FROM rate_sheets WHERE vendor = 'elm' AND carrier IS NOT NULL AND carrier <> 'Not Found'),
+prices AS (SELECT vendor, left(plmn, 3) AS mcc, min(price) AS price FROM quotes
+           WHERE price > 0 AND plmn <> '' GROUP BY 1, 2),
+used AS (SELECT country_code, mcc, usage_gb FROM ({BILLABLE_USAGE_SQL}) b
+         WHERE is_local = false AND usage_gb IS NOT NULL),
+country AS (SELECT country_code, sum(usage_gb) AS usage_gb FROM used GROUP BY country_code)
+SELECT u.country_code, p.vendor, any_value(c.usage_gb) AS usage_gb, sum(u.usage_gb) AS covered_gb,
+       sum(u.usage_gb * 1024 * p.price) AS cost_usd,
+       sum(u.usage_gb * 1024 * p.price) / nullif(sum(u.usage_gb), 0) AS usd_per_gb
+FROM used u JOIN prices p USING (mcc) JOIN country c ON c.country_code = u.country_code
+GROUP BY u.country_code, p.vendor
+"""

@@ -8,6 +8,7 @@ the DataFrame of its result; ``utilization_snapshot`` and
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +43,12 @@ class UsageRun:
     """All usage and capacity stages of one run date, built once and shared."""
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.date | str = RUN_DATE,
-                 daily: DataFrame | None = None, current: DataFrame | None = None):
+                 daily: DataFrame | None = None, **known: DataFrame):
+        """``daily`` holds usage totals per event date; ``known`` names stages whose result is there already."""
         self.t = Tables(spark, data_dir)
         self.p: ReportingPeriod = period(as_of)
         self._daily = daily
-        self._current = current
+        self._stages = dict(known)
 
     # --- usage -------------------------------------------------------------------
     @stage
@@ -78,7 +80,7 @@ class UsageRun:
     # --- capacity ----------------------------------------------------------------
     @stage
     def current(self) -> DataFrame:
-        return self._current if self._current is not None else S.current_sims(self.t.sim_cards)
+        return S.current_sims(self.t.sim_cards)
 
     @stage
     def terms(self) -> DataFrame:
@@ -206,27 +208,41 @@ def run_dates(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def utilization_backfill(spark: SparkSession, data_dir: str,
-                         first_run: dt.date | str = dt.date(2026, 11, 21),
-                         last_run: dt.date | str = RUN_DATE,
-                         path: str | None = None, at_once: int = 8) -> DataFrame:
-    """Rebuild the utilization snapshots of every run date in [first_run, last_run].
-
-    The CDR fact is aggregated once into daily (product, country, locality)
-    totals and the current SIM state is folded once; both are written to the
-    work folder so that every day's snapshot reads small tables only.  These are
-    short jobs, so ``at_once`` dates run side by side.  Finished
-    dates are recorded in a progress table after their partition is written, so
-    a backfill that stopped resumes after them.  Once all dates are finished the
-    record is emptied, and the next call rebuilds every date from the tables as
-    they are then, late records included.
+FIRST_BACKFILL = dt.date(2026, 11, 21)
+
+
+def utilization_backfill(spark: SparkSession, data_dir: str, first_run: dt.date | str = FIRST_BACKFILL,
+                         last_run: dt.date | str = RUN_DATE, path: str | None = None,
+                         at_once: int = 8) -> DataFrame:
+    """Rebuild the utilization snapshots of every run date in [first_run, last_run]."""
+    path = path or table_dir(spark, data_dir, "utilization")
+
+    def rebuild(as_of: dt.date, **shared: DataFrame) -> None:
+        run = UsageRun(spark, data_dir, as_of, **shared)
+        replace_partition(run.snapshot(), path, "snapshot_date", run.p.snapshot_date)
+
+    return backfill(spark, data_dir, first_run, last_run, path, "snapshot_date", rebuild, at_once) \
+        .select(*U.SNAPSHOT_COLUMNS)
+
+
+def backfill(spark: SparkSession, data_dir: str, first_run: dt.date | str, last_run: dt.date | str, path: str,
+             column: str, rebuild: Callable[..., None], at_once: int) -> DataFrame:
+    """Rebuild the daily partitions that the runs of [first_run, last_run] wrote to the table at ``path``.
+
+    ``rebuild(as_of, daily=..., current=..., cohorts=..., carryover=...)`` writes one
+    run date's partition.  The usage records are aggregated once into daily totals,
+    SIM state is folded once, and SIM cohorts are counted once a month, so every date reads
+    small tables only.  These are short jobs, so ``at_once`` dates run side by side.
+
+    Finished dates are recorded in a progress table after their partition is
+    written, so a backfill that stopped resumes after them.  Once all dates are
+    finished the record is emptied, and the next call rebuilds every date from the
+    tables as they are then, late records included.
     """
     first_run, last_run = period(first_run).as_of, period(last_run).as_of
-    path = path or table_dir(spark, data_dir, "utilization")
+    first_p, last_p = period(first_run), period(last_run)
     work = f"{path}_backfill_{first_run:%Y%m%d}_{last_run:%Y%m%d}"
     t = Tables(spark, data_dir)
-
-    first_p, last_p = period(first_run), period(last_run)
     daily_path, sims_path, done_path = f"{work}/daily_usage", f"{work}/current_sims", f"{work}/done"
     done = _done_dates(spark, done_path)
     if not done:
@@ -236,22 +252,35 @@ def utilization_backfill(spark: SparkSession, data_dir: str,
         S.current_sims(t.sim_cards).write.mode("overwrite").parquet(sims_path)
     daily = spark.read.parquet(daily_path)
     current = spark.read.parquet(sims_path)
+    left = [d for d in run_dates(first_run, last_run) if period(d).snapshot_date not in done]
 
-    def rebuild(as_of: dt.date) -> dt.date:
-        run = UsageRun(spark, data_dir, as_of, daily=daily, current=current)
-        replace_partition(run.snapshot(), path, "snapshot_date", run.p.snapshot_date)
-        return run.p.snapshot_date
+    def month_tables(as_of: dt.date) -> dict[str, DataFrame]:
+        run = UsageRun(spark, data_dir, as_of, current=current)
+        return {"cohorts": run.cohorts(), "carryover": materialize(run.carryover(), "carryover")}
+
+    months = {p.month_start: p.as_of for p in map(period, left)}
+
+    def finish(as_of: dt.date) -> dt.date:
+        rebuild(as_of, daily=daily, current=current, **of_month[period(as_of).month_start])
+        return period(as_of).snapshot_date
 
-    left = [d for d in run_dates(first_run, last_run) if period(d).snapshot_date not in done]
     with ThreadPoolExecutor(at_once) as pool:
-        for finished in pool.map(rebuild, left):
+        of_month = dict(zip(months, pool.map(month_tables, months.values())))
+        for finished in pool.map(finish, left):
             spark.createDataFrame([(finished,)], "snapshot_date date").coalesce(1) \
                 .write.mode("append").parquet(done_path)
     spark.createDataFrame([], "snapshot_date date").write.mode("overwrite").parquet(done_path)
+    return spark.read.parquet(path).filter(
+        F.col(column).between(F.lit(first_p.snapshot_date), F.lit(last_p.snapshot_date)))
+
 
-    out = spark.read.parquet(path).filter(
-        F.col("snapshot_date").between(F.lit(first_p.snapshot_date), F.lit(last_p.snapshot_date)))
-    return out.select(*U.SNAPSHOT_COLUMNS)
+def usage_restatement(spark: SparkSession, data_dir: str, first_run: dt.date | str = FIRST_BACKFILL,
+                      last_run: dt.date | str = RUN_DATE) -> DataFrame:
+    """How far each published month-to-date usage figure has moved since, because records arrived late."""
+    t, first, last = Tables(spark, data_dir), period(first_run), period(last_run)
+    billable = U.billable_records(t.usage_records, t.products, t.networks, t.billing_rules,
+                                  first.month_start, last.snapshot_date, with_arrival=True)
+    return U.usage_restatement(billable, first.snapshot_date, last.snapshot_date)
 
 
 def _done_dates(spark: SparkSession, done_path: str) -> set[dt.date]:
@@ -477,3 +506,17 @@ SELECT country_code, event_date, sum(usage_gb) AS usage_gb,
 FROM ({BILLABLE_RECORDS_SQL}) b
 GROUP BY country_code, event_date
 """
+
+USAGE_RESTATEMENT_SQL = f"""
+WITH runs AS (
+    SELECT CAST(d AS DATE) AS snapshot_date
+    FROM generate_series(DATE '2026-11-20', DATE '2027-01-24', INTERVAL 1 DAY) g(d)),
+arrived AS (SELECT cdr_id, min(received_ts) AS received_ts FROM usage_records GROUP BY cdr_id),
+b AS (SELECT r.*, a.received_ts FROM ({BILLABLE_RECORDS_SQL}) r JOIN arrived a USING (cdr_id))
+SELECT s.snapshot_date, b.product_id, count(*) AS records,
+       count(*) FILTER (WHERE timezone('UTC', b.received_ts) >= s.snapshot_date + 1) AS late_records,
+       coalesce(sum(b.usage_gb) FILTER (WHERE timezone('UTC', b.received_ts) < s.snapshot_date + 1), 0) AS published_gb,
+       coalesce(sum(b.usage_gb), 0) AS restated_gb
+FROM runs s JOIN b ON b.event_date BETWEEN date_trunc('month', s.snapshot_date) AND s.snapshot_date
+GROUP BY s.snapshot_date, b.product_id
+"""

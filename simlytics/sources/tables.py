@@ -29,6 +29,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("status", S), ("updated_at", TS)),
     "cycle_history": _schema(
         ("imsi", S), ("product_id", S), ("cycle_start", DT), ("renewal_date", DT)),
+    "sim_archive": _schema(
+        ("imsi", S), ("product_id", S), ("cycle_start", DT), ("cycle_end", DT), ("archived_at", TS)),
     "products": _schema(
         ("product_id", S), ("product_name", S), ("supplier_id", I), ("home_country_code", S),
         ("allowance_gb", D), ("billing_cycle", S), ("package_type", I), ("price", D),
@@ -51,6 +53,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "daily_demand": _schema(
         ("country_code", S), ("year", I), ("month", I), ("day", I), ("usage", D), ("peak", D),
         ("active_sims", D), ("new_sims", D), ("avg_price", D), ("promo", I)),
+    "forecast_runs": _schema(
+        ("country_code", S), ("target", S), ("run_date", DT), ("written_at", TS), ("ds", DT),
+        ("split", S), ("actual", D), ("prediction", D)),
     "sim_inventory": _schema(
         ("country_code", S), ("product_id", S), ("product_name", S), ("supplier", S),
         ("is_local", B), ("is_pooled", B), ("package_gb", D), ("unit_cost_usd", D),

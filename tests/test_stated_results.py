@@ -4,7 +4,9 @@ import datetime as dt
 
 import pytest
 
+from simlytics.functions import periods
 from simlytics.operators import procurement, ratecards, usage
+from simlytics.operators import sims as sim_operators
 from simlytics.plans import sims
 from simlytics.sources.tables import SCHEMAS
 
@@ -66,3 +68,33 @@ def test_rate_sheet_lines_fail_for_their_first_reason(spark):
     assert {r.row_id: r.reason for r in found} == {
         1: None, 2: "duplicate_line", 3: "missing_carrier", 4: "bad_plmn", 5: None, 6: "missing_price",
         7: "bad_plmn", 8: None}
+
+
+def test_sourcing_cost_takes_the_smallest_quote_of_an_mcc(spark):
+    lines = [(i, vendor, "x", "c", plmns, None, None, price, "USD") for i, (vendor, plmns, price) in enumerate(
+        [("alder", "20801", 0.02), ("alder", "20802", 0.01), ("elm", "20901,20801", 0.03), ("elm", "30101", 0.5)])]
+    used = spark.createDataFrame([("AA", "208", False, 1.5), ("AA", "208", False, 0.5), ("AA", "209", False, 1.0),
+                                  ("AA", "208", True, 9.0), ("BB", "999", False, 1.0)],
+                                 "country_code string, mcc string, is_local boolean, usage_gb double")
+    found = ratecards.vendor_sourcing_cost(used, spark.createDataFrame(lines, SCHEMAS["rate_sheets"])).collect()
+    assert {(r.country_code, r.vendor): (r.usage_gb, r.covered_gb, round(r.cost_usd, 6)) for r in found} == {
+        ("AA", "alder"): (3.0, 2.0, 20.48), ("AA", "elm"): (3.0, 3.0, 92.16)}
+
+
+def test_sims_churn_once_a_month(spark):
+    def change(imsi, product, start, end, status, day):
+        return (imsi, product, start, end, status, dt.datetime(2026, 12, day))
+
+    nov, dec, jan = dt.date(2026, 11, 20), dt.date(2026, 12, 19), dt.date(2027, 1, 20)
+    cards = spark.createDataFrame([
+        change("1", "p", nov, dec, "active", 1), change("1", "q", nov, dec, "suspended", 2),
+        change("2", "p", nov, dec, "active", 1), change("3", None, nov, dec, "active", 1),
+        change("4", "p", dec, jan, None, 1)], SCHEMAS["sim_cards"])
+    history = spark.createDataFrame([("2", "p", dec, None)], SCHEMAS["cycle_history"])
+    archive = spark.createDataFrame([("5", "p", nov, dec, None), ("4", "p", nov, dec, None)], SCHEMAS["sim_archive"])
+    period = periods.period(dt.date(2027, 1, 25))
+    found = sim_operators.sim_churn(sim_operators.deactivations(cards),
+                                    sim_operators.lapses(cards, history, archive, period)).collect()
+    december = dt.date(2026, 12, 1)
+    assert {tuple(r) for r in found} == {("p", december, 1, 1, 2), ("q", december, 0, 1, 1), (None, december, 0, 1, 1),
+                                         ("p", dt.date(2027, 1, 1), 0, 1, 1)}

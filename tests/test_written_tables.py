@@ -6,8 +6,9 @@ import pytest
 
 from simlytics.operators import forecast as FC
 from simlytics.operators import models as M
-from simlytics.plans import forecast, sims, usage
+from simlytics.plans import cost, forecast, sims, usage
 from simlytics.plans.workspace import has_partition, replace_partition
+from simlytics.sources.tables import SCHEMAS
 
 
 def test_partition_without_rows_replaces_the_old_one(spark, tmp_path):
@@ -94,3 +95,41 @@ def test_accuracy_summary(spark):
     r = FC.accuracy_summary(df).first()
     assert (r.total_error_pct, r.mean_error_pct, r.within_10_pct) == pytest.approx((20.0, 25.0, 0.5))
     assert (r.horizon_total, r.horizon_max) == (16.0, 9.0)
+
+
+def test_cost_backfill_equals_single_runs(spark, small_dir, tmp_path):
+    path, dates = str(tmp_path / "cost"), (dt.date(2026, 12, 31), dt.date(2027, 1, 2))
+    old = spark.createDataFrame([("made up", "AA", "Regular", 1.0)],
+                                "product_id string, country_code string, pricing_model string, cost double")
+    for day in (dt.date(2026, 12, 29), dt.date(2026, 12, 30)):
+        old.write.parquet(f"{path}/period={day}")
+
+    def rows(df):
+        return sorted((str(r[:4]), round(r.cost, 6)) for r in df.collect())
+
+    rebuilt = rows(cost.cost_backfill(spark, small_dir, *dates, path=path))
+    single = [cost.month_to_date_cost(spark, small_dir, dates[0] + dt.timedelta(days=i),
+                                      str(tmp_path / "utilization"), str(tmp_path / "single")) for i in range(3)]
+    assert rebuilt and rebuilt == sorted(r for df in single for r in rows(df))
+    assert spark.read.parquet(path).where("product_id = 'made up'").select("period").collect() == [(dt.date(2026, 12, 29),)]
+
+
+def test_forecast_errors_of_earlier_runs_stay(spark, tmp_path):
+    written, later = dt.datetime(2027, 1, 2), dt.datetime(2027, 1, 3)
+
+    def log(name, rows):
+        days = [(c, "usage", run, at, dt.date(2026, 12, i + 1), "test", a, p)
+                for c, run, at, pairs in rows for i, (a, p) in enumerate(pairs)]
+        spark.createDataFrame(days, SCHEMAS["forecast_runs"]).write.parquet(str(tmp_path / name / "forecast_runs.parquet"))
+        return str(tmp_path / name)
+
+    first, second = dt.date(2027, 1, 1), dt.date(2027, 1, 8)
+    path = str(tmp_path / "errors")
+    one = log("one", [("AA", first, written, [(90.0, 100.0), (100.0, 100.0)]), ("BB", first, written, [(1.0, 2.0)])])
+    assert {tuple(r) for r in forecast.forecast_accuracy_history(spark, one, path).collect()} == {
+        ("AA", "usage", first, 2, 5.0, 5.0, None), ("BB", "usage", first, 1, 50.0, 50.0, None)}
+    two = log("two", [("BB", first, written, [(1.0, 2.0), (1.0, 2.0)]), ("BB", first, later, [(3.0, 2.0)]),
+                      ("AA", second, later, [(1.0, 0.0)])])
+    assert {tuple(r) for r in forecast.forecast_accuracy_history(spark, two, path).collect()} == {
+        ("AA", "usage", first, 2, 5.0, 5.0, None), ("BB", "usage", first, 1, 50.0, -50.0, None),
+        ("AA", "usage", second, 1, None, None, 5.0)}
