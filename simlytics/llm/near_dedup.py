@@ -7,6 +7,10 @@ centre is the document that shares most buckets with others: among edited
 copies that is their common original, to which each copy is closer than the
 copies are to each other.  Pairs are confirmed on the full shingle sets, and
 confirmed links are followed to connected components.
+
+Two edited copies can be similar though one of them is too far from the centre.
+So where different groups meet in a bucket, further centres are tried, until that
+links nothing more.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from simlytics.llm.shingles import BinnedMinHash, fold_columns, shingle_set
 from simlytics.plans.workspace import materialize
 
 BANDS, ROWS = 32, 4
+#: Groups of a bucket that are held against its other groups.
+DRAWS = 8
 
 
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
@@ -49,31 +55,66 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
         sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
-def _star_pairs(sketches: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs (a, b): each document of a bucket with the bucket's centre."""
-    members = sketches.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    members = materialize(members.join(shared, "bucket"), "buckets")
+def _shared_buckets(sketches: DataFrame) -> DataFrame:
+    """(bucket, doc_id, n_shingles, members) of the buckets that hold several documents."""
+    rows = sketches.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    return materialize(rows.join(shared, "bucket"), "buckets")
+
+
+def _pairs_with(members: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of each bucket's members with its centres, where their set sizes allow a link.
+
+    ``centres`` has bucket and centre, a struct of doc_id and n_shingles.
+    """
+    fits = (F.least("n_shingles", "centre.n_shingles") * 100
+            >= F.greatest("n_shingles", "centre.n_shingles") * percent)
+    return members.join(centres, "bucket").where(fits & (F.col("doc_id") != F.col("centre.doc_id")))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("doc_id", "centre.doc_id").alias("a"),
+                        F.greatest("doc_id", "centre.doc_id").alias("b")).distinct()
+
+
+def _star_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs: each document of a bucket with the one that shares most buckets with others."""
     reach = members.groupBy("doc_id").agg(F.sum("members").alias("reach"))
-    members = members.join(reach, "doc_id")
+    centres = members.join(reach, "doc_id").groupBy("bucket").agg(
+        F.max_by(F.struct("doc_id", "n_shingles"), F.struct("reach", -F.col("doc_id"))).alias("centre"))
+    return _ordered(_pairs_with(members, centres, percent))
+
+
+def _pairs_across(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs between groups that meet in a bucket.
+
+    Several groups of every bucket, drawn anew in each, send one document as a
+    centre; it is paired with the documents of all other groups.
+    """
+    members = members.join(groups, "doc_id")
+    who = F.struct("doc_id", "n_shingles", "component")
+    drawn = [F.min_by(who, F.struct(F.xxhash64(F.lit(i), "bucket", "component"), F.xxhash64("bucket", "doc_id")))
+             for i in range(DRAWS)]
     centres = members.groupBy("bucket").agg(
-        F.max(F.struct("reach", (-F.col("doc_id")).alias("low"), "n_shingles")).alias("centre"))
-    centres = centres.select("bucket", (-F.col("centre.low")).alias("centre"),
-                             F.col("centre.n_shingles").alias("centre_shingles"))
-    fits = (F.least("n_shingles", "centre_shingles") * 100
-            >= F.greatest("n_shingles", "centre_shingles") * percent)
-    return (members.join(centres, "bucket").where(fits & (F.col("doc_id") != F.col("centre")))
-            .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
-            .distinct())
+        F.array_distinct(F.array(*drawn)).alias("drawn"), F.min("component").alias("low"),
+        F.max("component").alias("high")).where("low != high")
+    centres = centres.select("bucket", F.explode("drawn").alias("centre"))
+    return _ordered(_pairs_with(members, centres, percent).where("component != centre.component"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _shingle_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The full shingle sets (doc_id, shingles) of the wanted documents."""
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(text, width).tobytes() for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets})
 
+    return materialize(rows_of(docs, wanted).select(F.col("doc_id").cast("long"), "text")
+                       .mapInPandas(full_sets, "doc_id long, shingles binary"), "shingles")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             similar = []
@@ -83,11 +124,16 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
                 similar.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.loc[similar, ["a", "b"]]
 
-    wanted = pairs.select(F.explode(F.array("a", "b")))
-    sets = materialize(rows_of(docs, wanted).select(F.col("doc_id").cast("long"), "text")
-                       .mapInPandas(full_sets, "doc_id long, shingles binary"), "shingles")
-    return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-            .select("a", "b", "left", "right").mapInPandas(compare, "a long, b long"))
+    return materialize(pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+                       .select("a", "b", "left", "right").mapInPandas(compare, "a long, b long"), "similar")
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (doc_id, component) after joining the groups that ``links`` connect."""
+    ends = links.join(groups.toDF("a", "from"), "a").join(groups.toDF("b", "to"), "b")
+    roots = connected_components(ends.select(F.col("from").alias("a"), F.col("to").alias("b")))
+    groups = groups.join(roots.toDF("component", "root"), "component", "left")
+    return materialize(groups.select("doc_id", F.coalesce("root", "component").alias("component")), "groups")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -110,9 +156,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = materialize(sets, "sets")
     first = sketches.join(sets, (sketches.set_key == sets.set_key) & (sketches.doc_id == sets.first_id),
                           "left_semi").dropDuplicates(["doc_id", "set_key"])
-    pairs = materialize(_star_pairs(first, percent), "pairs")
-    links = materialize(_confirmed(pairs, docs, width, percent), "similar")
-    groups = connected_components(links).toDF("first_id", "component_id")
+    members = _shared_buckets(first)
+    ids = materialize(members.select("doc_id").distinct(), "candidates")
+    shingles = _shingle_sets(docs, ids, width)
+    groups = ids.select("doc_id", F.col("doc_id").alias("component"))
+    links = _confirmed(_star_pairs(members, percent), shingles, percent)
+    while not links.isEmpty():
+        groups = _merged(groups, links)
+        links = _confirmed(_pairs_across(members, groups, percent), shingles, percent)
+    groups = groups.toDF("first_id", "component_id")
     # Documents with equal sets hang on the first of them; only the firsts take part in the components.
     out = sketches.join(sets, "set_key", "left").withColumn("first_id", F.coalesce("first_id", "doc_id"))
     out = out.join(groups, "first_id", "left")
