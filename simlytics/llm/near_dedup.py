@@ -124,6 +124,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 similar.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.loc[similar, ["a", "b"]]
 
+    sets = rows_of(sets, pairs.select(F.explode(F.array("a", "b"))))
     return materialize(pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
                        .select("a", "b", "left", "right").mapInPandas(compare, "a long, b long"), "similar")
 
@@ -160,10 +161,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ids = materialize(members.select("doc_id").distinct(), "candidates")
     shingles = _shingle_sets(docs, ids, width)
     groups = ids.select("doc_id", F.col("doc_id").alias("component"))
-    links = _confirmed(_star_pairs(members, percent), shingles, percent)
+    pairs = tried = materialize(_star_pairs(members, percent), "pairs")
+    links = _confirmed(pairs, shingles, percent)
     while not links.isEmpty():
         groups = _merged(groups, links)
-        links = _confirmed(_pairs_across(members, groups, percent), shingles, percent)
+        pairs = materialize(_pairs_across(members, groups, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
+        tried = tried.unionByName(pairs)
+        links = _confirmed(pairs, shingles, percent)
     groups = groups.toDF("first_id", "component_id")
     # Documents with equal sets hang on the first of them; only the firsts take part in the components.
     out = sketches.join(sets, "set_key", "left").withColumn("first_id", F.coalesce("first_id", "doc_id"))
