@@ -47,7 +47,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without the passages of three lines or more that an earlier document has."""
+    """Documents without the passages that stand earlier in the same or another document."""
     return drop_repeated_lines(_table(spark, data_dir, "documents"))
 
 

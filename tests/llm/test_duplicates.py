@@ -128,3 +128,12 @@ def test_repeated_passages_go_but_the_first(spark):
     assert {r.doc_id: r.text for r in out.collect()} == dict(rows) | {2: "own c\n\nown d\nown e", 3: "", 7: "x\nx\nx"}
     assert 3 not in {r.doc_id for r in drop_repeated_lines(docs, keep_emptied=False).collect()}
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_repeated_passages_inside_longer_lines_go(spark):
+    passage = "One came early, two came late. Three never came, as far as we know."
+    rows = [(1, f"Own a. {passage} Own b."), (2, f"Own c, own d. {passage}\nOwn e."), (3, f"Own f.\n{passage} Own g.\n"),
+            (4, f"Own h.\n{passage}\n\nOwn i."), (5, "On Monday, June 5, 2020, it rained."),
+            (6, "On Monday, June 5, 2020, it snowed.")]
+    left = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, TEXTS)).collect()}
+    assert left == dict(rows) | {2: "Own c, own d.\nOwn e.", 3: "Own f.\nOwn g.\n", 4: "Own h.\n\nOwn i."}
