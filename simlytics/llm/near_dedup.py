@@ -9,8 +9,9 @@ copies are to each other.  Pairs are confirmed on the full shingle sets, and
 confirmed links are followed to connected components.
 
 Two edited copies can be similar though one of them is too far from the centre.
-So where different groups meet in a bucket, further centres are tried, until that
-links nothing more.
+So where different groups meet in a bucket, all pairs of documents across them that
+can be similar are found by a join.  With shingles in one common order, rare ones
+first, similar sets share one of their first few.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from simlytics.llm.shingles import BinnedMinHash, fold_columns, shingle_set
 from simlytics.plans.workspace import materialize
 
 BANDS, ROWS = 32, 4
-#: Groups of a bucket that are held against its other groups.
-DRAWS = 8
+#: Documents of which one is read to learn frequent shingles, and how many of these are told apart.
+SAMPLED, FREQUENT = 64, 20_000
 
 
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
@@ -85,21 +86,59 @@ def _star_pairs(members: DataFrame, percent: int) -> DataFrame:
     return _ordered(_pairs_with(members, centres, percent))
 
 
-def _pairs_across(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs between groups that meet in a bucket.
+def _frequent_shingles(sets: DataFrame) -> np.ndarray:
+    """Shingles that several sampled documents have, the most frequent last."""
+    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for shingles in batch["shingles"]:
+                yield pd.DataFrame({"shingle": np.frombuffer(shingles, np.int64)})
+
+    sample = sets.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
+    counts = sample.mapInPandas(each, "shingle long").groupBy("shingle").count().where("count > 1")
+    top = counts.orderBy(F.desc("count"), "shingle").limit(FREQUENT).collect()
+    return np.array([row["shingle"] for row in reversed(top)], np.int64).view(np.uint64)
+
 
-    Several groups of every bucket, drawn anew in each, send one document as a
-    centre; it is paired with the documents of all other groups.
+def _first_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """doc_id, n and the shingles of each set of which every similar set has one among its own.
+
+    The order of shingles decides only how many pairs share one, not which similar pairs do.
     """
+    frequent = _frequent_shingles(sets)
+    by_value = np.argsort(frequent)
+    values = frequent[by_value]
+
+    def firsts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, shingles in zip(batch["doc_id"], batch["shingles"]):
+                x = np.frombuffer(shingles, np.uint64)
+                _, here, at = np.intersect1d(x, values, assume_unique=True, return_indices=True)
+                x = np.concatenate([np.delete(x, here), frequent[np.sort(by_value[at])]])
+                rows.append((doc_id, len(x), x[:len(x) - -(-percent * len(x) // 100) + 1].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "firsts"])
+
+    return sets.mapInPandas(firsts, "doc_id long, n long, firsts array<long>")
+
+
+def _pairs_across(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) between groups that meet in a bucket, but those that cannot be similar."""
     members = members.join(groups, "doc_id")
-    who = F.struct("doc_id", "n_shingles", "component")
-    drawn = [F.min_by(who, F.struct(F.xxhash64(F.lit(i), "bucket", "component"), F.xxhash64("bucket", "doc_id")))
-             for i in range(DRAWS)]
-    centres = members.groupBy("bucket").agg(
-        F.array_distinct(F.array(*drawn)).alias("drawn"), F.min("component").alias("low"),
-        F.max("component").alias("high")).where("low != high")
-    centres = centres.select("bucket", F.explode("drawn").alias("centre"))
-    return _ordered(_pairs_with(members, centres, percent).where("component != centre.component"))
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    apart = members.join(mixed.where("low != high"), "bucket", "left_semi").select("doc_id").distinct()
+    firsts = _first_shingles(rows_of(sets, materialize(apart, "apart")), percent).join(groups, "doc_id")
+    places = materialize(firsts.select("doc_id", "component", "n", F.posexplode("firsts").alias("at", "shingle")), "places")
+    # Within a group nothing is compared: of each shingle, the documents outside its largest group meet the others.
+    largest = (places.groupBy("shingle", "component").count().groupBy("shingle")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1").select("shingle", "largest"))
+    left = places.join(largest, "shingle").where("component != largest").alias("l")
+    pairs = left.join(places.alias("r"), "shingle").where(
+        "l.component != r.component and (r.component = largest or l.doc_id < r.doc_id)")
+    # What two sets can share from their first common shingle on.
+    pairs = pairs.where(F.least(F.expr("l.n - l.at"), F.expr("r.n - r.at")) * (100 + percent)
+                        >= F.expr("l.n + r.n") * percent)
+    return pairs.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct()
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -161,13 +200,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ids = materialize(members.select("doc_id").distinct(), "candidates")
     shingles = _shingle_sets(docs, ids, width)
     groups = ids.select("doc_id", F.col("doc_id").alias("component"))
-    pairs = tried = materialize(_star_pairs(members, percent), "pairs")
-    links = _confirmed(pairs, shingles, percent)
-    while not links.isEmpty():
-        groups = _merged(groups, links)
-        pairs = materialize(_pairs_across(members, groups, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
-        tried = tried.unionByName(pairs)
-        links = _confirmed(pairs, shingles, percent)
+    stars = materialize(_star_pairs(members, percent), "pairs")
+    groups = _merged(groups, _confirmed(stars, shingles, percent))
+    across = _pairs_across(members, groups, shingles, percent).join(stars, ["a", "b"], "left_anti")
+    groups = _merged(groups, _confirmed(materialize(across, "pairs"), shingles, percent))
     groups = groups.toDF("first_id", "component_id")
     # Documents with equal sets hang on the first of them; only the firsts take part in the components.
     out = sketches.join(sets, "set_key", "left").withColumn("first_id", F.coalesce("first_id", "doc_id"))

@@ -67,6 +67,19 @@ def test_near_duplicates_match_all_pairs(spark, width, percent):
     assert found == brute_components(rows, width, percent)
 
 
+def test_near_duplicates_among_many_groups_of_a_bucket(spark):
+    """Made-up texts: edited copies that share most buckets, of which only a few pairs are similar."""
+    rng = random.Random(5)
+    base = words(rng, 300)
+    rows = []
+    for i in range(610):
+        places = rng.sample(range(1, 299, 3), 6 if i < 600 else 4)
+        rows.append((i, " ".join(f"x{i}x{k}" if k in places else word for k, word in enumerate(base))))
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept)
+             for r in near_duplicates(spark.createDataFrame(rows, TEXTS), 3, 85).collect()}
+    assert found == brute_components(rows, 3, 85)
+
+
 def test_near_duplicates_odd_input(spark):
     text = "a b c d e f g h"
     docs = spark.createDataFrame([(1, text, 5), (1, text, 5), (None, text, 6), (2, text, None)],
