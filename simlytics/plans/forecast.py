@@ -19,9 +19,6 @@ from simlytics.sources.tables import Tables
 
 FUTURE_COLUMNS = ["usage_prev", "active_sims", "new_sims", "avg_price", "promo"]
 MIN_FORECAST_ROWS = 400
-# Tuning of routine runs: 8 fits per forest.  ``models.FOREST_GRID`` with 10 folds takes 120.
-ROUTINE_GRID = {"numTrees": [20, 40], "maxDepth": [5, 8]}
-ROUTINE_FOLDS = 2
 MODELS = ["forest", "subsampled_forest", "sarima"]
 
 
@@ -161,9 +158,9 @@ def select_features(spark: SparkSession, data_dir: str, target: str = "usage") -
     return steps.select(*series_parts(), "step", "features", "cv_mae", "chosen")
 
 
-def _forest(spark, data_dir, subsampled: bool, grid=None, folds=ROUTINE_FOLDS) -> DataFrame:
+def _forest(spark, data_dir, subsampled: bool) -> DataFrame:
     rows = ForecastRun(spark, data_dir).model_rows(["usage"], 1)
-    pred, _ = M.forest_forecast(forest_inputs(rows), grid or ROUTINE_GRID, folds, subsampled=subsampled)
+    pred, _ = M.forest_forecast(forest_inputs(rows), subsampled=subsampled)
     return _with_actuals(pred, rows)
 
 
@@ -183,7 +180,7 @@ def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_actuals(M.sarima_forecast(rows), rows)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, grid=None, folds: int = ROUTINE_FOLDS,
+def demand_forecast(spark: SparkSession, data_dir: str, grid=None, folds: int = 10,
                     path: str | None = None) -> DataFrame:
     """Whole job: usage and peak forecasts for every country with enough history.
 
@@ -197,8 +194,8 @@ def demand_forecast(spark: SparkSession, data_dir: str, grid=None, folds: int =
     run = ForecastRun(spark, data_dir)
     rows = run.model_rows(FC.TARGETS, MIN_FORECAST_ROWS)
     inputs = forest_inputs(rows)
-    f1, scores1 = M.forest_forecast(inputs, grid or ROUTINE_GRID, folds)
-    f2, scores2 = M.forest_forecast(inputs, grid or ROUTINE_GRID, folds, subsampled=True)
+    f1, scores1 = M.forest_forecast(inputs, grid, folds)
+    f2, scores2 = M.forest_forecast(inputs, grid, folds, subsampled=True)
     scores = [(model, s["num_trees"], s["max_depth"], s["cv_mape"])
               for model, tried in (("forest", scores1), ("subsampled_forest", scores2)) for s in tried]
     (spark.createDataFrame(scores, "model string, num_trees int, max_depth int, cv_mape double")

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from simlytics.operators import forecast as FC
@@ -64,3 +65,18 @@ def test_demand_forecast_meets_its_laws(spark, small_dir, tmp_path):
         last_test = max(r.ds for r in test)
         assert min(r.ds for r in future) == last_test + dt.timedelta(days=1)
     assert os.path.isdir(tmp_path / "forecast")
+
+
+def test_forests_are_tuned_over_the_whole_grid(spark, small_dir, monkeypatch):
+    tried = []
+
+    def tune(rows, grid=None, folds=10, **_):
+        tried.append((grid or plans.M.FOREST_GRID, folds))
+        raise InterruptedError
+
+    monkeypatch.setattr(plans.M, "forest_forecast", tune)
+    monkeypatch.setattr(plans, "forest_inputs", lambda rows: rows)
+    for job in (plans.forest_forecast, plans.subsampled_forest_forecast, plans.demand_forecast):
+        with pytest.raises(InterruptedError):
+            job(spark, small_dir)
+    assert tried == [(plans.M.FOREST_GRID, 10)] * 3
