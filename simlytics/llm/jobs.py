@@ -15,6 +15,7 @@ from simlytics.llm.near_dedup import near_duplicates
 from simlytics.llm.packing import pack_documents
 from simlytics.llm.quality import learn_quality, score_quality
 from simlytics.llm.repeated_lines import drop_repeated_lines
+from simlytics.llm.similar_vectors import similar_vectors
 from simlytics.llm.toxicity import learn_lexicon, score_toxicity
 from simlytics.llm.vector_search import nearest_vectors
 from simlytics.sources.tables import table_path
@@ -72,6 +73,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine is 0.98 or more."""
+    return similar_vectors(_table(spark, data_dir, "embeddings"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return extract_text(_table(spark, data_dir, "pages"))
