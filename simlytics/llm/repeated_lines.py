@@ -114,6 +114,7 @@ def drop_repeated_lines(docs: DataFrame, keep_emptied: bool = True) -> DataFrame
     rows = rows.withColumn("left", F.when(F.size("passages") > 0, _text_left()))
     nothing = F.coalesce(~F.col("left").rlike(r"\S"), F.lit(False))
     if not keep_emptied:
-        rows = rows.where(~nothing)
+        # A filter would move below the columns above and compute them anew for every piece.
+        rows = rows.withColumn("stays", F.explode(F.when(nothing, F.array().cast("array<int>")).otherwise(F.array(F.lit(1)))))
     text = F.when(nothing, "").otherwise(F.coalesce("left", "row.text"))
     return rows.select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
