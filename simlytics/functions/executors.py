@@ -1,4 +1,4 @@
-"""Make this package importable in executor Python workers.
+"""Running this package's Python functions on executors.
 
 Pandas UDFs and ``applyInPandas`` functions defined in this package are pickled
 by reference, so workers must import ``simlytics``.  When it is not installed
@@ -12,7 +12,7 @@ import os
 import tempfile
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 
@@ -34,3 +34,12 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, base))
     sc.addPyFile(path)
     _SHIPPED.add(key)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal the groups of ``keys`` to enough tasks for all cores.
+
+    For groups that are slow to work on but small in bytes: Spark would merge
+    their partitions into a few tasks.
+    """
+    return rows.repartition(4 * rows.sparkSession.sparkContext.defaultParallelism, *keys)

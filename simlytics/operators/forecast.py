@@ -225,6 +225,48 @@ def forecast_report(forecast: DataFrame, keys: tuple[str, ...] = ("country_code"
                            (a * 1.2).alias("band_up_20"))
 
 
+def demand_report(forecast: DataFrame, last_n: int = 30) -> DataFrame:
+    """Every row of a forecast with its error and bands, and the totals of its country and target.
+
+    ``forecast``: country_code, target, ds, split ('test' or 'future'), actual,
+    prediction.  total_error_pct compares the totals of the test days, horizon_max is
+    the largest prediction ahead and last_30_sum the sum of the last ``last_n`` ones.
+    """
+    keys = ["country_code", "target"]
+    a, p = F.col("actual"), F.col("prediction")
+    test, ahead = F.col("split") == "test", F.col("split") == "future"
+    place = F.row_number().over(Window.partitionBy(*keys, "split").orderBy(F.desc("ds")))
+    actual, predicted = F.sum(F.when(test, a)), F.sum(F.when(test, p))
+    totals = forecast.withColumn("_place", place).groupBy(*keys).agg(
+        F.try_divide(100 * F.abs(actual - predicted), predicted).alias("total_error_pct"),
+        F.max(F.when(ahead, p)).alias("horizon_max"),
+        F.sum(F.when(ahead & (F.col("_place") <= last_n), p)).alias("last_30_sum"))
+    rows = forecast_report(forecast, (*keys, "split"))
+    return rows.join(totals, keys).select(
+        *keys, "ds", "split", *[c for c in rows.columns if c not in (*keys, "ds", "split")],
+        "total_error_pct", "horizon_max", "last_30_sum")
+
+
+def shifted_test_errors(predictions: DataFrame, rows: DataFrame) -> DataFrame:
+    """Percentage error of each test day's prediction against the next test day's value.
+
+    ``predictions``: series, model, ds, prediction; ``rows``: series, ds, split, y.  The
+    last test day has no next one; days followed by a value of 0 do not count.
+    """
+    following = F.lead("y").over(Window.partitionBy("series").orderBy("ds"))
+    after = rows.where("split = 'test'").select("series", "ds", following.alias("after"))
+    off = F.abs(F.try_divide(F.col("prediction"), F.col("after")) - 1)
+    return predictions.join(after, ["series", "ds"]).groupBy("series", "model").agg(F.avg(off).alias("test_mape"))
+
+
+def tuning_summary(errors: DataFrame, best: DataFrame, tested: DataFrame) -> DataFrame:
+    """Mean, population deviation and their ratio over all settings, beside the best one and its test error."""
+    mean, spread = F.avg("error"), F.stddev_pop("error")
+    over_all = errors.groupBy("series", "model").agg(mean.alias("score_mean"), spread.alias("score_sd"),
+                                                     F.try_divide(spread, mean).alias("score_cv"))
+    return over_all.join(best, ["series", "model"]).join(tested, ["series", "model"], "left")
+
+
 def weekly_naive_holdout(split: DataFrame, target: str = "usage") -> DataFrame:
     """Test rows with a same-weekday naive prediction (the value 7 rows earlier)."""
     rows = eligible(split, TEST_SIZE + 7).withColumn("prediction", F.lag(target, 7).over(by_country()))

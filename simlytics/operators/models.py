@@ -8,9 +8,8 @@
   chosen on a validation window, (p, q, Q) by AIC over 0..3 and Q in {0, 1},
   estimated by the Hannan-Rissanen regression and forecast recursively
   (Hyndman and Khandakar, 2008 order search, simplified).
-* ``forest_forecast``: one MLlib random forest over all series, the series as a
-  categorical feature and the target scaled by its training mean, tuned by
-  cross-validated MAPE.
+* ``select_features``: per series, backward elimination by the importance that
+  regression forests (``operators/forests.py``) give each feature.
 
 Per-series work runs in ``applyInPandas``: a series is one country's daily
 history (bounded by its number of days), so each group is small whatever the
@@ -21,22 +20,17 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from simlytics.functions.executors import ship_package
+from simlytics.functions.executors import ship_package, spread
+from simlytics.operators.forests import grow, read
 
 WEEKLY_ORDER = 3
 YEARLY_ORDER = 10
 CHANGEPOINTS = 10
 SEASONAL_PERIOD = 7
-FOREST_GRID = {"numTrees": [10, 50, 100], "maxDepth": [30, 3, 5, 10]}
 
 COMPONENT_SCHEMA = T.StructType([
     T.StructField("series", T.StringType()), T.StructField("ds", T.DateType()),
@@ -200,7 +194,7 @@ def seasonal_components(rows: DataFrame) -> DataFrame:
     """Seasonal components for every row.  ``rows``: series, ds, y, split
     ('train', 'test' or 'future'); only train rows with a value are fitted."""
     ship_package(rows.sparkSession)
-    return (rows.select("series", "ds", "y", "split")
+    return (spread(rows.select("series", "ds", "y", "split"), "series")
             .groupBy("series").applyInPandas(seasonal_fit, COMPONENT_SCHEMA))
 
 
@@ -211,98 +205,31 @@ def sarima_forecast(rows: DataFrame, period: int = SEASONAL_PERIOD) -> DataFrame
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         return sarima_series(pdf, period)
 
-    return rows.select("series", "ds", "y", "split").groupBy("series").applyInPandas(fit, FORECAST_SCHEMA)
+    return (spread(rows.select("series", "ds", "y", "split"), "series")
+            .groupBy("series").applyInPandas(fit, FORECAST_SCHEMA))
 
 
-class MapeEvaluator(Evaluator):
-    """Mean absolute percentage error of predictions (rows with a zero label skipped)."""
-
-    def __init__(self, label: str = "label", prediction: str = "prediction"):
-        super().__init__()
-        self.label, self.prediction = label, prediction
-
-    def _evaluate(self, dataset: DataFrame) -> float:
-        y, p = F.col(self.label), F.col(self.prediction)
-        v = dataset.select(F.avg(F.when(y != 0, F.abs(p - y) / F.abs(y))).alias("m")).first()["m"]
-        return float(v) if v is not None else float("inf")
-
-    def isLargerBetter(self) -> bool:
-        return False
-
-
-def calendar_features(df: DataFrame) -> DataFrame:
-    doy = F.dayofyear("ds").cast("double")
-    two_pi = 2 * np.pi / 365.25
-    return (df.withColumn("dow", F.dayofweek("ds").cast("double"))
-            .withColumn("month", F.month("ds").cast("double"))
-            .withColumn("doy_sin", F.sin(doy * two_pi)).withColumn("doy_cos", F.cos(doy * two_pi))
-            .withColumn("t", F.datediff("ds", F.lit("2000-01-01")).cast("double")))
-
-
-CALENDAR = ["dow", "month", "doy_sin", "doy_cos", "t"]
 COMPONENTS = ["trend", "weekly", "yearly"]
 COVARIATES = ["previous", "active_sims", "new_sims", "avg_price", "promo"]
 
 
 def forest_rows(rows: DataFrame, selection: DataFrame) -> DataFrame:
-    """Feature vectors and labels of every series for ``forest_forecast``.
+    """series, ds, split, y and x for the forests; x holds the features selected for the series.
 
     ``rows``: series, ds, y, split, the seasonal components and the covariates;
-    ``selection``: series and features, the covariates and components to use for
-    it.  Values are relative to the series' training mean, so that series of
-    different size share one model; a feature that is not selected is 0
-    throughout.  Series without training rows are left out.  Returns series, ds,
-    split, scale, label and features.
-    """
-    known = (F.col("split") == "train") & F.col("y").isNotNull()
-    means = rows.filter(known).groupBy("series").agg(
-        F.avg("y").alias("scale"), *[F.avg(c).alias(f"_m_{c}") for c in COVARIATES])
-    chosen = selection.select("series", F.col("features").alias("_chosen"))
-    out = calendar_features(rows).join(means, "series").join(chosen, "series", "left")
-
-    def relative(name: str, level: str) -> Column:
-        value = F.coalesce(F.try_divide(F.col(name), F.col(level)), F.lit(0.0))
-        return F.when(F.array_contains("_chosen", name), value).otherwise(0.0).alias(name)
-
-    out = out.select("series", "ds", "split", "scale", F.try_divide("y", "scale").alias("label"), *CALENDAR,
-                     *[relative(c, "scale") for c in COMPONENTS], *[relative(c, f"_m_{c}") for c in COVARIATES])
-    vectors = Pipeline(stages=[
-        StringIndexer(inputCol="series", outputCol="series_number"),
-        VectorAssembler(inputCols=["series_number", *CALENDAR, *COMPONENTS, *COVARIATES], outputCol="features")])
-    return vectors.fit(out).transform(out).select("series", "ds", "split", "scale", "label", "features")
-
-
-def forest_forecast(rows: DataFrame, grid: dict | None = None, folds: int = 10, seed: int = 11,
-                    subsampled: bool = False, parallelism: int = 4) -> tuple[DataFrame, list[dict]]:
-    """Fit one random forest over all series and predict their non-train rows.
-
-    ``rows`` come from ``forest_rows``; predictions are scaled back and rounded
-    half to even.  ``subsampled`` switches to the second ensemble member: 0.8 row
-    and feature subsampling without bootstrap.  Returns the predictions (series,
-    ds, yhat) and, per grid setting, its cross-validated percentage error.
+    ``selection``: series and features, names of components, covariates and date parts.
+    A series without a selection is left out.
     """
-    grid = grid or FOREST_GRID
-    train = rows.filter((F.col("split") == "train") & F.col("label").isNotNull())
-    n_series = train.select("series").distinct().count()
-    rf = RandomForestRegressor(labelCol="label", featuresCol="features", seed=seed, maxBins=max(32, n_series + 1))
-    if subsampled:
-        rf = rf.setSubsamplingRate(0.8).setFeatureSubsetStrategy("0.8").setBootstrap(False)
-    else:
-        rf = rf.setFeatureSubsetStrategy("all")
-    params = (ParamGridBuilder().addGrid(rf.numTrees, grid["numTrees"])
-              .addGrid(rf.maxDepth, grid["maxDepth"]).build())
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=params, evaluator=MapeEvaluator(), numFolds=folds,
-                        seed=seed, parallelism=parallelism)
-    model = cv.fit(train)
-    scored = model.transform(rows.filter(F.col("split") != "train"))
-    out = scored.select("series", "ds", F.bround(F.col("prediction") * F.col("scale"), 0).alias("yhat"))
-    scores = [{"num_trees": p[rf.numTrees], "max_depth": p[rf.maxDepth], "cv_mape": float(m)}
-              for p, m in zip(params, model.avgMetrics)]
-    return out, scores
+    values = {"year": F.year("ds"), "month": F.month("ds"), "day": F.dayofmonth("ds"),
+              **{c: F.col(c) for c in [*COMPONENTS, *COVARIATES]}}
+    named = F.create_map(*[c for name, value in values.items() for c in (F.lit(name), value.cast("double"))])
+    x = F.transform("features", lambda name: F.coalesce(F.try_element_at("named", name), F.lit(0.0)))
+    return (rows.withColumn("named", named).join(selection.select("series", "features"), "series")
+            .select("series", "ds", "split", "y", x.alias("x")))
 
 
 # ---------------------------------------------------------------------------
-# backward feature elimination (per series, by ridge forecasts and rolling CV MAE)
+# backward feature elimination (per series, by forest importance and rolling forecast errors)
 # ---------------------------------------------------------------------------
 
 SELECTION_SCHEMA = T.StructType([
@@ -311,54 +238,47 @@ SELECTION_SCHEMA = T.StructType([
     T.StructField("chosen", T.BooleanType())])
 
 ALWAYS_KEPT = ["year", "month", "day"]
+SELECTION_TREES, SELECTION_DEPTH = 20, 8
 
 
-def _cv_mae(x: np.ndarray, y: np.ndarray, unseen: np.ndarray, folds: int, ahead: int = 30,
-            window: int = 60) -> float:
-    """Error of forecasting ``ahead`` rows from those before them, over the last ``folds`` such stretches.
+def _rolling_forecasts(x: np.ndarray, y: np.ndarray, unseen: np.ndarray, folds: int, ahead: int = 30,
+                       window: int = 60) -> tuple[float, np.ndarray]:
+    """Error of forecasting ``ahead`` rows from those before them, and each column's importance.
 
-    The columns ``unseen`` are not known ahead and keep the mean of the
-    ``window`` rows before, as they do in a real forecast.
+    Averaged over the last ``folds`` such stretches.  The columns ``unseen`` are not
+    known ahead and keep the mean of the ``window`` rows before, as they do in a real
+    forecast.
     """
-    errs = []
+    errors, importance = [], np.zeros(x.shape[1])
     for cut in range(len(y) - ahead, max(ahead, len(y) - ahead * (folds + 1)), -ahead):
-        xt = np.column_stack([np.ones(cut), x[:cut]])
-        beta = np.linalg.solve(xt.T @ xt + 1e-6 * np.eye(xt.shape[1]), xt.T @ y[:cut])
         later = x[cut:cut + ahead].copy()
         later[:, unseen] = x[max(0, cut - window):cut, unseen].mean(axis=0)
-        errs.append(np.mean(np.abs(np.column_stack([np.ones(ahead), later]) @ beta - y[cut:cut + ahead])))
-    return float(np.mean(errs)) if errs else float("nan")
+        forest = grow(x[:cut], y[:cut], SELECTION_TREES, depth=SELECTION_DEPTH, seed=cut)
+        errors.append(np.mean(np.abs(read(forest, later, [None])[None].mean(axis=1) - y[cut:cut + ahead])))
+        importance += forest.importance
+    return (float(np.mean(errors)) if errors else float("nan")), importance
 
 
 def select_series_features(pdf: pd.DataFrame, candidates: list[str], folds: int = 5) -> pd.DataFrame:
-    """Drop the least important candidate one at a time; keep the set with the best CV MAE.
+    """Drop the candidate that the forests use least, one at a time; keep the set that forecasts best.
 
-    The least important candidate is the one without which forecasts are best;
-    the date parts are always kept.
+    The date parts are always kept.
     """
     pdf = pdf[pdf["split"] == "train"].sort_values("ds")
     series = pdf["series"].iloc[0] if len(pdf) else None
     y = pdf["y"].to_numpy(dtype=float)
-
-    def score(features: list[str]) -> float:
-        cols = ALWAYS_KEPT + features
-        x = pdf[cols].to_numpy(dtype=float)
-        sd = x.std(axis=0) if len(x) else np.ones(len(cols))
-        sd[sd == 0] = 1.0
-        return _cv_mae((x - x.mean(axis=0)) / sd, y, np.isin(cols, COVARIATES), folds) if len(x) else float("nan")
-
-    cur = list(candidates)
-    rows = [(series, 0, ALWAYS_KEPT + cur, score(cur))]
-    while cur:
-        smaller = [[c for c in cur if c != dropped] for dropped in cur]
-        maes = [score(features) for features in smaller]
-        best = 0 if np.isnan(maes).all() else int(np.nanargmin(maes))
-        cur = smaller[best]
-        rows.append((series, len(rows), ALWAYS_KEPT + cur, maes[best]))
-    maes = [r[3] for r in rows]
-    best = int(np.nanargmin(maes)) if not all(np.isnan(maes)) else 0
-    return pd.DataFrame([(s, st, f, m, st == best) for s, st, f, m in rows],
-                        columns=["series", "step", "features", "cv_mae", "chosen"])
+    left, rows = list(candidates), []
+    while True:
+        names = ALWAYS_KEPT + left
+        error, importance = _rolling_forecasts(pdf[names].to_numpy(dtype=float), y, np.isin(names, COVARIATES), folds)
+        rows.append((series, len(rows), names, error))
+        if not left:
+            break
+        least = int(np.argmin(importance[len(ALWAYS_KEPT):]))
+        left = left[:least] + left[least + 1:]
+    errors = [r[3] for r in rows]
+    best = 0 if np.isnan(errors).all() else int(np.nanargmin(errors))
+    return pd.DataFrame([(*r, r[1] == best) for r in rows], columns=["series", "step", "features", "cv_mae", "chosen"])
 
 
 def select_features(rows: DataFrame, candidates: list[str], folds: int = 5) -> DataFrame:
@@ -370,4 +290,4 @@ def select_features(rows: DataFrame, candidates: list[str], folds: int = 5) -> D
         return select_series_features(pdf, candidates, folds)
 
     cols = ["series", "ds", "y", "split", *ALWAYS_KEPT, *candidates]
-    return rows.select(*cols).groupBy("series").applyInPandas(fit, SELECTION_SCHEMA)
+    return spread(rows.select(*cols), "series").groupBy("series").applyInPandas(fit, SELECTION_SCHEMA)

@@ -2,8 +2,7 @@
 
 A *series* is one (country, target) pair; its key is the JSON array of the two,
 which keeps any country code intact.  Relational stages are windows keyed by
-country; model stages are an MLlib forest over all series and per-series
-``applyInPandas`` fits.
+country; model stages are ``applyInPandas`` fits, a group each per series (and fold).
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlytics.operators import forecast as FC
+from simlytics.operators import forests as RF
 from simlytics.operators import models as M
 from simlytics.plans.usage import stage
 from simlytics.plans.workspace import folder_exists, materialize, state_versions, table_dir
@@ -19,7 +19,7 @@ from simlytics.sources.tables import Tables
 
 FUTURE_COLUMNS = ["usage_prev", "active_sims", "new_sims", "avg_price", "promo"]
 MIN_FORECAST_ROWS = 400
-MODELS = ["forest", "subsampled_forest", "sarima"]
+MODELS = [*RF.MODELS, "sarima"]
 
 
 def series_key(*cols) -> F.Column:
@@ -64,13 +64,15 @@ class ForecastRun:
                           F.lit(None).cast("double").alias("y"), F.lit("future").alias("split"))
         return hist.unionByName(fut, allowMissingColumns=True)
 
-    def model_rows(self, targets: list[str], min_rows: int) -> DataFrame:
+    def model_rows(self, targets: list[str], min_rows: int, hide_covariates: bool = True) -> DataFrame:
         """Long rows with seasonal components, written once: every model reads them.
 
-        Covariates of the dates to forecast are their last known level."""
+        Covariates of the dates to forecast are their last known level, or as they
+        turned out if not ``hide_covariates``."""
         rows = self.rows(targets, min_rows)
         comp = M.seasonal_components(rows)
-        rows = FC.hide_unseen_covariates(rows, M.COVARIATES)
+        if hide_covariates:
+            rows = FC.hide_unseen_covariates(rows, M.COVARIATES)
         return materialize(rows.join(comp, ["series", "ds"]), "forecast_rows")
 
 
@@ -82,7 +84,7 @@ def elimination_steps(rows: DataFrame) -> DataFrame:
 
 
 def forest_inputs(rows: DataFrame) -> DataFrame:
-    """Feature vectors from each series' selected features, written once for all forests."""
+    """Rows with each series' selected features, written once for all forests."""
     chosen = elimination_steps(rows).filter("chosen").select("series", "features")
     return materialize(M.forest_rows(rows, chosen), "forest_rows")
 
@@ -158,20 +160,25 @@ def select_features(spark: SparkSession, data_dir: str, target: str = "usage") -
     return steps.select(*series_parts(), "step", "features", "cv_mae", "chosen")
 
 
-def _forest(spark, data_dir, subsampled: bool) -> DataFrame:
+def _forest(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     rows = ForecastRun(spark, data_dir).model_rows(["usage"], 1)
-    pred, _ = M.forest_forecast(forest_inputs(rows), subsampled=subsampled)
-    return _with_actuals(pred, rows)
+    inputs = forest_inputs(rows)
+    settings = RF.best_settings(RF.tuning_errors(inputs, [model]))
+    return _with_actuals(_rounded(RF.forest_predictions(inputs, settings)), rows)
+
+
+def _rounded(predictions: DataFrame) -> DataFrame:
+    return predictions.select("series", "model", "ds", F.bround("prediction", 0).alias("yhat"))
 
 
 def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-forest forecast of every country's holdout and next sixty days."""
-    return _forest(spark, data_dir, False)
+    return _forest(spark, data_dir, "forest")
 
 
 def subsampled_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row- and column-subsampled forest forecast of the same dates."""
-    return _forest(spark, data_dir, True)
+    return _forest(spark, data_dir, "subsampled_forest")
 
 
 def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,30 +187,40 @@ def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_actuals(M.sarima_forecast(rows), rows)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, grid=None, folds: int = 10,
-                    path: str | None = None) -> DataFrame:
+def tuned_model_scores(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """How well both forests do per country and target, over all settings and on the test days.
+
+    The scores table at ``path`` is replaced by this run's rows.
+    """
+    path = path or table_dir(spark, data_dir, "model_scores")
+    inputs = forest_inputs(ForecastRun(spark, data_dir).model_rows(FC.TARGETS, MIN_FORECAST_ROWS, hide_covariates=False))
+    errors = materialize(RF.tuning_errors(inputs), "tuning")
+    best = RF.best_settings(errors)
+    tested = FC.shifted_test_errors(RF.forest_predictions(inputs.where("split != 'future'"), best), inputs)
+    FC.tuning_summary(errors, best, tested).select(
+        *series_parts(), "model", "score_mean", "score_sd", "score_cv", F.col("error").alias("best_score"),
+        F.col("num_trees").alias("best_trees"), F.col("max_depth").alias("best_depth"), "test_mape",
+    ).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Whole job: usage and peak forecasts for every country with enough history.
 
     Two forests and a seasonal ARIMA are fitted on training rows only, blended
     per date with two sets of priors, and the blend with the smaller holdout
     total error is kept per series (always the first blend for peak).  The
     forecast table is replaced by this run's rows, and so is the table of tuning
-    scores beside it (``<path>_tuning``).
+    errors beside it (``<path>_tuning``).
     """
     path = path or table_dir(spark, data_dir, "forecast")
     run = ForecastRun(spark, data_dir)
     rows = run.model_rows(FC.TARGETS, MIN_FORECAST_ROWS)
     inputs = forest_inputs(rows)
-    f1, scores1 = M.forest_forecast(inputs, grid, folds)
-    f2, scores2 = M.forest_forecast(inputs, grid, folds, subsampled=True)
-    scores = [(model, s["num_trees"], s["max_depth"], s["cv_mape"])
-              for model, tried in (("forest", scores1), ("subsampled_forest", scores2)) for s in tried]
-    (spark.createDataFrame(scores, "model string, num_trees int, max_depth int, cv_mape double")
-     .coalesce(1).write.mode("overwrite").parquet(f"{path}_tuning"))
-    f3 = M.sarima_forecast(rows)
-    preds = (f1.withColumn("model", F.lit("forest"))
-             .unionByName(f2.withColumn("model", F.lit("subsampled_forest")))
-             .unionByName(f3.withColumn("model", F.lit("sarima"))))
+    RF.tuning_errors(inputs).coalesce(1).write.mode("overwrite").parquet(f"{path}_tuning")
+    settings = RF.best_settings(spark.read.parquet(f"{path}_tuning"))
+    preds = _rounded(RF.forest_predictions(inputs, settings)).unionByName(
+        M.sarima_forecast(rows).withColumn("model", F.lit("sarima")))
     preds = materialize(preds, "forecast_predictions")
     blends = FC.blend_forecasts(preds, MODELS, keys=("series",))
     actuals = rows.filter(F.col("split") == "test").select("series", "ds", F.col("y").alias("actual"))
@@ -221,16 +238,21 @@ def demand_forecast(spark: SparkSession, data_dir: str, grid=None, folds: int =
 
 
 def written_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast table of the last ``demand_forecast`` over this source; made now if there is none."""
+    """The forecast table of the last ``demand_forecast`` over this source."""
     path = table_dir(spark, data_dir, "forecast")
-    if folder_exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
-    return demand_forecast(spark, data_dir)
+    if not folder_exists(spark, f"{path}/_SUCCESS"):
+        raise FileNotFoundError(f"no forecast of {data_dir} has been written yet; run demand_forecast first")
+    return spark.read.parquet(path)
 
 
-def demand_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written forecast against actuals, per holdout date: relative error and bands."""
-    return FC.forecast_report(written_forecast(spark, data_dir).filter("split = 'test'"), ("country_code", "target"))
+def demand_forecast_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The written forecast per date: errors, bands around actuals, and each country's totals.
+
+    The report table at ``path`` is replaced by this run's rows.
+    """
+    path = path or table_dir(spark, data_dir, "forecast_report")
+    FC.demand_report(written_forecast(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def demand_forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
