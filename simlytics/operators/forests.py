@@ -56,6 +56,7 @@ def grow(x: np.ndarray, y: np.ndarray, trees: int, subsampled: bool = False, dep
     rng = np.random.default_rng(seed)
     n, width = x.shape
     level = float(y.mean())
+    least = 1e-10 * float(((y - level) ** 2).sum())
     values = [np.unique(column, return_inverse=True) for column in x.T]
     codes = np.column_stack([code for _, code in values])
     uses = _draw_rows(n, trees, subsampled, rng)
@@ -71,7 +72,7 @@ def grow(x: np.ndarray, y: np.ndarray, trees: int, subsampled: bool = False, dep
         all_w = np.add.reduceat(weight[orders[0]], starts)
         all_s = np.add.reduceat(total[orders[0]], starts)
         plain = all_s ** 2 / all_w
-        best = plain + 1e-9 * (1 + plain)
+        best = plain * (1 + 1e-12) + least
         feature, cut, threshold = np.full(len(sizes), -1), np.zeros(len(sizes), int), np.zeros(len(sizes))
         if depth is None or len(nodes) < depth:
             allowed = np.ones((len(sizes), width), bool)
@@ -150,26 +151,28 @@ def percentage_error(actual: np.ndarray, predicted: np.ndarray) -> float:
 def tuning_errors(rows: DataFrame, models: list[str] = MODELS, grid: dict = GRID, folds: int = FOLDS) -> DataFrame:
     """Cross-validated percentage error of every setting, per series and model.
 
-    ``rows``: series, ds, split, y and x (the series' features, an array).  Only
-    train rows are used; each is held out once.  A series with fewer than two train
-    rows has no errors.
+    ``rows``: series, ds, split, y, level and x (the series' features, an array).
+    The forests learn y / level; errors are those of y.  Only train rows are used, and
+    each is held out once.  A series with fewer than two of them has no errors.
     """
     ship_package(rows.sparkSession)
     known = rows.where("split = 'train' and y is not null")
     dealt = F.row_number().over(Window.partitionBy("series").orderBy(F.xxhash64("series", "ds"), "ds")) % folds
-    copies = known.select("series", "ds", "y", "x", dealt.alias("fold")).withColumn(
+    copies = known.select("series", "ds", "y", "level", "x", dealt.alias("fold")).withColumn(
         "held", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
         x, y = np.stack(pdf["x"].to_numpy()), pdf["y"].to_numpy(float)
-        held = (pdf["fold"] == pdf["held"]).to_numpy()
+        level, held = pdf["level"].to_numpy(float), (pdf["fold"] == pdf["held"]).to_numpy()
         out = []
         for model in models if held.any() and not held.all() else []:
-            forest = grow(x[~held], y[~held], max(grid["num_trees"]), model != "forest", seed=int(pdf["held"].iloc[0]))
+            forest = grow(x[~held], (y / level)[~held], max(grid["num_trees"]), model != "forest",
+                          seed=int(pdf["held"].iloc[0]))
             for depth, trees in read(forest, x[held], grid["max_depth"]).items():
-                out += [(pdf["series"].iloc[0], model, n, depth, percentage_error(y[held], trees[:, :n].mean(axis=1)))
-                        for n in grid["num_trees"]]
+                found = {n: trees[:, :n].mean(axis=1) * level[held] for n in grid["num_trees"]}
+                out += [(pdf["series"].iloc[0], model, n, depth, percentage_error(y[held], values))
+                        for n, values in found.items()]
         return pd.DataFrame(out, columns=["series", "model", "num_trees", "max_depth", "error"]).astype(
             {"max_depth": "Int32"})
 
@@ -192,12 +195,13 @@ def forest_predictions(rows: DataFrame, settings: DataFrame) -> DataFrame:
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
         train = ((pdf["split"] == "train") & pdf["y"].notna()).to_numpy()
-        ahead = pdf[(pdf["split"] != "train").to_numpy()]
-        x, y = np.stack(pdf["x"].to_numpy()), pdf["y"].to_numpy(float)
+        ahead = (pdf["split"] != "train").to_numpy()
+        x, y, level = np.stack(pdf["x"].to_numpy()), pdf["y"].to_numpy(float), pdf["level"].to_numpy(float)
         depth = None if pd.isna(pdf["max_depth"].iloc[0]) else int(pdf["max_depth"].iloc[0])
-        forest = grow(x[train], y[train], int(pdf["num_trees"].iloc[0]), pdf["model"].iloc[0] != "forest", depth, FOLDS)
-        found = read(forest, x[(pdf["split"] != "train").to_numpy()], [None])[None].mean(axis=1)
-        return ahead[["series", "model", "ds"]].assign(prediction=found)
+        forest = grow(x[train], (y / level)[train], int(pdf["num_trees"].iloc[0]), pdf["model"].iloc[0] != "forest",
+                      depth, FOLDS)
+        found = read(forest, x[ahead], [None])[None].mean(axis=1) * level[ahead]
+        return pdf.loc[ahead, ["series", "model", "ds"]].assign(prediction=found)
 
     wanted = rows.join(settings.select("series", "model", "num_trees", "max_depth"), "series")
     return spread(wanted, "series", "model").groupBy("series", "model").applyInPandas(fit, PREDICTIONS)

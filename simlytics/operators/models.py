@@ -213,8 +213,20 @@ COMPONENTS = ["trend", "weekly", "yearly"]
 COVARIATES = ["previous", "active_sims", "new_sims", "avg_price", "promo"]
 
 
+def with_level(rows: DataFrame) -> DataFrame:
+    """Add ``level``, the trend but at least a twentieth of the series' training mean.
+
+    A forest predicts no value beyond those it has seen, so it learns demand relative
+    to this level, which goes on into the dates ahead.
+    """
+    known = rows.where("split = 'train' and y is not null")
+    means = known.groupBy("series").agg(F.avg(F.abs("y")).alias("mean"))
+    floor = F.when(F.col("mean") > 0, F.col("mean") / 20).otherwise(1.0)
+    return rows.join(means, "series").withColumn("level", F.greatest("trend", floor)).drop("mean")
+
+
 def forest_rows(rows: DataFrame, selection: DataFrame) -> DataFrame:
-    """series, ds, split, y and x for the forests; x holds the features selected for the series.
+    """series, ds, split, y, level and x for the forests; x holds the features selected for the series.
 
     ``rows``: series, ds, y, split, the seasonal components and the covariates;
     ``selection``: series and features, names of components, covariates and date parts.
@@ -224,8 +236,8 @@ def forest_rows(rows: DataFrame, selection: DataFrame) -> DataFrame:
               **{c: F.col(c) for c in [*COMPONENTS, *COVARIATES]}}
     named = F.create_map(*[c for name, value in values.items() for c in (F.lit(name), value.cast("double"))])
     x = F.transform("features", lambda name: F.coalesce(F.try_element_at("named", name), F.lit(0.0)))
-    return (rows.withColumn("named", named).join(selection.select("series", "features"), "series")
-            .select("series", "ds", "split", "y", x.alias("x")))
+    return (with_level(rows).withColumn("named", named).join(selection.select("series", "features"), "series")
+            .select("series", "ds", "split", "y", "level", x.alias("x")))
 
 
 # ---------------------------------------------------------------------------
@@ -241,8 +253,8 @@ ALWAYS_KEPT = ["year", "month", "day"]
 SELECTION_TREES, SELECTION_DEPTH = 20, 8
 
 
-def _rolling_forecasts(x: np.ndarray, y: np.ndarray, unseen: np.ndarray, folds: int, ahead: int = 30,
-                       window: int = 60) -> tuple[float, np.ndarray]:
+def _rolling_forecasts(x: np.ndarray, y: np.ndarray, level: np.ndarray, unseen: np.ndarray, folds: int,
+                       ahead: int = 30, window: int = 60) -> tuple[float, np.ndarray]:
     """Error of forecasting ``ahead`` rows from those before them, and each column's importance.
 
     Averaged over the last ``folds`` such stretches.  The columns ``unseen`` are not
@@ -253,8 +265,9 @@ def _rolling_forecasts(x: np.ndarray, y: np.ndarray, unseen: np.ndarray, folds:
     for cut in range(len(y) - ahead, max(ahead, len(y) - ahead * (folds + 1)), -ahead):
         later = x[cut:cut + ahead].copy()
         later[:, unseen] = x[max(0, cut - window):cut, unseen].mean(axis=0)
-        forest = grow(x[:cut], y[:cut], SELECTION_TREES, depth=SELECTION_DEPTH, seed=cut)
-        errors.append(np.mean(np.abs(read(forest, later, [None])[None].mean(axis=1) - y[cut:cut + ahead])))
+        forest = grow(x[:cut], (y / level)[:cut], SELECTION_TREES, depth=SELECTION_DEPTH, seed=cut)
+        found = read(forest, later, [None])[None].mean(axis=1) * level[cut:cut + ahead]
+        errors.append(np.mean(np.abs(found - y[cut:cut + ahead])))
         importance += forest.importance
     return (float(np.mean(errors)) if errors else float("nan")), importance
 
@@ -266,11 +279,12 @@ def select_series_features(pdf: pd.DataFrame, candidates: list[str], folds: int
     """
     pdf = pdf[pdf["split"] == "train"].sort_values("ds")
     series = pdf["series"].iloc[0] if len(pdf) else None
-    y = pdf["y"].to_numpy(dtype=float)
+    y, level = pdf["y"].to_numpy(dtype=float), pdf["level"].to_numpy(dtype=float)
     left, rows = list(candidates), []
     while True:
         names = ALWAYS_KEPT + left
-        error, importance = _rolling_forecasts(pdf[names].to_numpy(dtype=float), y, np.isin(names, COVARIATES), folds)
+        x, unseen = pdf[names].to_numpy(dtype=float), np.isin(names, COVARIATES)
+        error, importance = _rolling_forecasts(x, y, level, unseen, folds)
         rows.append((series, len(rows), names, error))
         if not left:
             break
@@ -282,12 +296,12 @@ def select_series_features(pdf: pd.DataFrame, candidates: list[str], folds: int
 
 
 def select_features(rows: DataFrame, candidates: list[str], folds: int = 5) -> DataFrame:
-    """Backward elimination per series.  ``rows``: series, ds, y, split, year,
+    """Backward elimination per series.  ``rows``: series, ds, y, split, trend, year,
     month, day and the candidate columns."""
     ship_package(rows.sparkSession)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         return select_series_features(pdf, candidates, folds)
 
-    cols = ["series", "ds", "y", "split", *ALWAYS_KEPT, *candidates]
-    return spread(rows.select(*cols), "series").groupBy("series").applyInPandas(fit, SELECTION_SCHEMA)
+    cols = ["series", "ds", "y", "split", "level", *ALWAYS_KEPT, *candidates]
+    return spread(with_level(rows).select(*cols), "series").groupBy("series").applyInPandas(fit, SELECTION_SCHEMA)

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
     session = (SparkSession.builder.master("local[4]")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from simlytics.operators import forecast as FC
+from simlytics.operators import forests as RF
 from simlytics.operators import models as M
 from simlytics.plans import forecast as plans
 
@@ -67,16 +68,96 @@ def test_demand_forecast_meets_its_laws(spark, small_dir, tmp_path):
     assert os.path.isdir(tmp_path / "forecast")
 
 
-def test_forests_are_tuned_over_the_whole_grid(spark, small_dir, monkeypatch):
+def test_tuned_scores_cover_the_grid(spark, small_dir, tmp_path, monkeypatch):
     tried = []
+    summary = plans.FC.tuning_summary
 
-    def tune(rows, grid=None, folds=10, **_):
-        tried.append((grid or plans.M.FOREST_GRID, folds))
-        raise InterruptedError
+    def remember(errors, *rest):
+        tried.append({(r.num_trees, r.max_depth) for r in errors.collect()})
+        return summary(errors, *rest)
 
-    monkeypatch.setattr(plans.M, "forest_forecast", tune)
-    monkeypatch.setattr(plans, "forest_inputs", lambda rows: rows)
-    for job in (plans.forest_forecast, plans.subsampled_forest_forecast, plans.demand_forecast):
-        with pytest.raises(InterruptedError):
-            job(spark, small_dir)
-    assert tried == [(plans.M.FOREST_GRID, 10)] * 3
+    monkeypatch.setattr(plans.FC, "tuning_summary", remember)
+    rows = plans.tuned_model_scores(spark, small_dir, path=str(tmp_path / "scores")).collect()
+    assert tried == [{(n, d) for n in (10, 50, 100) for d in (3, 5, 10, None)}]
+    assert rows and len({(r.country_code, r.target, r.model) for r in rows}) == len(rows)
+    for r in rows:
+        assert 0 < r.best_score <= r.score_mean and r.score_sd >= 0 and r.test_mape > 0
+        assert r.score_cv == pytest.approx(r.score_sd / r.score_mean)
+        assert r.best_score <= (0.25 if r.target == "usage" else 0.45)
+
+
+def test_score_summary_by_hand(spark):
+    errors = spark.createDataFrame([("s", "forest", 10, 3, 0.1), ("s", "forest", 10, None, 0.3), ("s", "forest", 50, 3, 0.1)],
+                                   "series string, model string, num_trees int, max_depth int, error double")
+    days = [dt.date(2027, 1, d) for d in range(1, 5)]
+    rows = spark.createDataFrame([("s", d, "test", y) for d, y in zip(days, [5.0, 10.0, 0.0, 20.0])],
+                                 "series string, ds date, split string, y double")
+    found = spark.createDataFrame([("s", "forest", d, 15.0) for d in days],
+                                  "series string, model string, ds date, prediction double")
+    best = RF.best_settings(errors)
+    r = FC.tuning_summary(errors, best, FC.shifted_test_errors(found, rows)).first()
+    assert (r.num_trees, r.max_depth, r.error) == (10, 3, 0.1)
+    assert r.score_mean == pytest.approx(0.5 / 3) and r.score_sd == pytest.approx(np.std([0.1, 0.3, 0.1]))
+    assert r.test_mape == pytest.approx((0.5 + 0.25) / 2)
+
+
+def test_report_by_hand(spark):
+    first = dt.date(2026, 12, 1)
+    rows = [("AA", "usage", first, "test", 100.0, 90.0), ("AA", "usage", first + dt.timedelta(1), "test", 0.0, 10.0)]
+    rows += [("AA", "usage", first + dt.timedelta(2 + i), "future", None, float(40 - i)) for i in range(33)]
+    df = spark.createDataFrame(rows, "country_code string, target string, ds date, split string, actual double, prediction double")
+    report = FC.demand_report(df).orderBy("ds").collect()
+    assert len(report) == 35
+    assert (report[0].relative_error, report[1].relative_error) == (pytest.approx(-0.1), None)
+    assert (report[0].band_down_10, report[0].band_up_10, report[0].band_up_20) == pytest.approx((90, 110, 120))
+    assert report[5].band_up_10 is None and report[5].split == "future"
+    assert {(r.total_error_pct, r.horizon_max, r.last_30_sum) for r in report} == {(0.0, 40.0, float(sum(range(8, 38))))}
+
+
+def test_report_needs_a_written_forecast(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        plans.demand_forecast_report(spark, str(tmp_path / "no forecast here"))
+
+
+def greedy_tree(x, y, weight, depth, row):
+    """The prediction for ``row`` by a tree that tries every cut."""
+    def spread(rows):
+        return (weight[rows] * (y[rows] - np.average(y[rows], weights=weight[rows])) ** 2).sum()
+
+    cuts = []
+    for f in range(x.shape[1]):
+        values = np.unique(x[:, f])
+        for low, high in zip(values[:-1], values[1:]):
+            left = x[:, f] <= low
+            cuts.append((spread(left) + spread(~left), f, (low + high) / 2))
+    if depth == 0 or not cuts or spread(y == y) < 1e-12:
+        return np.average(y, weights=weight)
+    _, f, cut = min(cuts)
+    side = (x[:, f] <= cut) == (row[f] <= cut)
+    return greedy_tree(x[side], y[side], weight[side], depth - 1, row)
+
+
+def test_trees_cut_where_it_helps_most():
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(40, 3)), rng.normal(size=40)
+    uses = np.random.default_rng(5).multinomial(40, np.full(40, 1 / 40), size=2)
+    found = RF.read(RF.grow(x, y, 2, seed=5), x, [1, 3, None])
+    for tree, weight in enumerate(uses):
+        used = weight > 0
+        for depth in (1, 3):
+            expected = [greedy_tree(x[used], y[used], weight[used], depth, row) for row in x[used]]
+            assert np.allclose(found[depth][used, tree], expected)
+        assert np.allclose(found[None][used, tree], y[used])
+    assert np.allclose(RF.read(RF.grow(x, y, 2, depth=3, seed=5), x, [None])[None], found[3])
+
+
+def test_useless_feature_is_dropped_first(spark):
+    rng = np.random.default_rng(1)
+    start = dt.date(2025, 1, 1)
+    rows = [("s", start + dt.timedelta(i), 100 + 40 * (i % 7 == 0) + 20 * float(i % 5 == 0), "train", 100.0, float(i % 7 == 0),
+             float(i % 5 == 0), float(rng.integers(2) if i < 3 else 0)) for i in range(300)]
+    df = spark.createDataFrame(rows, "series string, ds date, y double, split string, trend double, weekly double, "
+                               "promo double, noise double")
+    dated = df.select("*", F.year("ds").alias("year"), F.month("ds").alias("month"), F.dayofmonth("ds").alias("day"))
+    steps = {r.step: r.features[3:] for r in M.select_features(dated, ["weekly", "noise", "promo"]).collect()}
+    assert steps[0] == ["weekly", "noise", "promo"] and steps[1] == ["weekly", "promo"]

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from simlytics.operators import forecast as FC
+from simlytics.operators import forests as RF
 from simlytics.operators import models as M
 from simlytics.plans import cost, forecast, sims, usage
 from simlytics.plans.workspace import has_partition, replace_partition
@@ -70,12 +71,14 @@ def test_forest_learns_the_effect_of_a_covariate(spark):
     df = spark.createDataFrame(rows, "series string, ds date, y double, split string, previous double, active_sims double, "
                                "new_sims double, avg_price double, promo double, trend double, weekly double, yearly double")
     hidden = FC.hide_unseen_covariates(df, M.COVARIATES)
-    chosen = forecast.elimination_steps(hidden).filter("chosen").first().features
-    assert "avg_price" in chosen
+    steps = {len(r.features): r.features for r in forecast.elimination_steps(hidden).collect()}
+    assert steps[4] == ["year", "month", "day", "avg_price"]
     only_price = spark.createDataFrame([("s", ["avg_price"])], "series string, features array<string>")
-    found, scores = M.forest_forecast(M.forest_rows(hidden, only_price), {"numTrees": [5], "maxDepth": [3]}, folds=2)
-    assert all(abs(r.yhat - 200) < 10 for r in found.collect())
-    assert scores[0]["num_trees"] == 5 and scores[0]["cv_mape"] < 0.1
+    inputs = M.forest_rows(hidden, only_price)
+    errors = RF.tuning_errors(inputs, ["forest"], {"num_trees": [5], "max_depth": [3]}, folds=2)
+    found = RF.forest_predictions(inputs, RF.best_settings(errors))
+    assert all(abs(r.prediction - 200) < 10 for r in found.collect())
+    assert errors.first().num_trees == 5 and errors.first().error < 0.1
 
 
 def test_unknown_covariates_keep_their_last_level(spark):
