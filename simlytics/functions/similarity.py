@@ -23,6 +23,7 @@ from pyspark.sql.functions import pandas_udf
 from simlytics.functions.executors import ship_package
 
 WORD_BITS = 62
+CHARACTER_GROUPS = 32
 
 
 def _shl(x: Column, n: Column) -> Column:
@@ -84,6 +85,18 @@ def with_lcs(pairs: DataFrame, a: str, b: str, out: str = "lcs") -> DataFrame:
     return short.unionByName(long)
 
 
+def character_counts(name: Column) -> Column:
+    """How many characters of ``name`` fall into each of a few groups of characters."""
+    groups = F.transform(F.split(name, ""), lambda c: F.pmod(F.ascii(c), F.lit(CHARACTER_GROUPS)))
+    return F.transform(F.sequence(F.lit(0), F.lit(CHARACTER_GROUPS - 1)),
+                       lambda group: F.size(F.filter(groups, lambda c: c == group)))
+
+
+def shared_characters(a: Column, b: Column) -> Column:
+    """Most characters that two names can have in common, given their ``character_counts``; never below their LCS."""
+    return F.reduce(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
+
+
 def score_from_lcs(lcs: Column, a: Column, b: Column) -> Column:
     """200 x LCS / (len a + len b); 0 when both are empty."""
     total = F.length(a) + F.length(b)

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from simlytics.functions.similarity import reaches_cutoff, score_from_lcs, with_lcs
+from simlytics.functions.similarity import character_counts, reaches_cutoff, score_from_lcs, shared_characters, with_lcs
 from simlytics.functions.text import safe_column_name, strip_space, strip_tokens
 
 # Vendors as named in the rate sheets.
@@ -23,6 +23,8 @@ ALDER, BIRCH, CEDAR, DOGWOOD, ELM = "alder", "birch", "cedar", "dogwood", "elm"
 BIRCH_USD_RATE = 0.13
 CEDAR_CUTOFF = 50.0
 DOGWOOD_CUTOFF = 60.0
+#: Names a side that one task compares at a time.
+NAMES_PER_BLOCK = 1000
 NOT_FOUND = "Not Found"
 # Noise words removed from carrier names before matching.
 CARD_NOISE = ["Communications"]
@@ -139,6 +141,48 @@ def name_similarity(stripped: DataFrame) -> DataFrame:
     return pairs.select("country_code", "name_a", "name_b", "score")
 
 
+def _in_blocks(probes: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
+    """Pairs of names within a country, dealt in blocks of about ``size`` names a side.
+
+    ``probes`` (country_code, name_a, ...) and ``candidates`` (country_code, name_b, ...)
+    hold distinct names.  Without blocks a country would be one task.
+    """
+    def blocks(names: DataFrame, column: str) -> DataFrame:
+        return names.groupBy("country_code").agg(F.ceil(F.count("*") / size).alias(column))
+
+    sizes = blocks(probes, "blocks_a").join(blocks(candidates, "blocks_b"), "country_code")
+
+    def dealt(names: DataFrame, name: str, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(name), F.col(f"blocks_{own}")).alias(f"block_{own}")
+        copies = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"blocks_{other}") - 1)).alias(f"block_{other}")
+        return names.join(sizes, "country_code").select(*names.columns, block, copies)
+
+    return dealt(probes, "name_a", "a", "b").join(dealt(candidates, "name_b", "b", "a"),
+                                                  ["country_code", "block_a", "block_b"])
+
+
+def promising_pairs(probes: DataFrame, candidates: DataFrame, cutoff: float, size: int = NAMES_PER_BLOCK) -> DataFrame:
+    """Pairs of distinct names (country_code, name) of one country that can be a probe's best match.
+
+    The characters that two names share bound their similarity from above.  The
+    candidate with the highest bound is scored first; a pair stays only if its bound
+    reaches that score and ``cutoff``.  Returns country_code, name_a and name_b.
+    """
+    known = F.col("country_code").isNotNull() & F.col("name").isNotNull()
+    pa, pb = (names.filter(known).select("country_code", F.col("name").alias(f"name_{side}")).distinct()
+              .withColumn(f"counts_{side}", character_counts(F.col(f"name_{side}")))
+              for names, side in ((probes, "a"), (candidates, "b")))
+    pairs = _in_blocks(pa, pb, size)
+    a, b = F.col("name_a"), F.col("name_b")
+    shared = shared_characters(F.col("counts_a"), F.col("counts_b"))
+    pairs = (pairs.withColumn("bound", shared).filter(reaches_cutoff(F.col("bound"), a, b, cutoff))
+             .select("country_code", "name_a", "name_b", score_from_lcs(F.col("bound"), a, b).alias("bound")))
+    first = pairs.groupBy("country_code", "name_a").agg(F.max_by("name_b", F.struct("bound", "name_b")).alias("name_b"))
+    floor = with_lcs(first, "name_a", "name_b").select("country_code", "name_a",
+                                                       score_from_lcs(F.col("lcs"), a, b).alias("floor"))
+    return pairs.join(floor, ["country_code", "name_a"]).filter("bound >= floor").select("country_code", "name_a", "name_b")
+
+
 def best_matches(probes: DataFrame, candidates: DataFrame, cutoff: float) -> DataFrame:
     """Best candidate per probe within its country.
 
@@ -149,17 +193,17 @@ def best_matches(probes: DataFrame, candidates: DataFrame, cutoff: float) -> Dat
     smallest (carrier, plmn).  Returns probe_id, score, matched_carrier,
     matched_country_code, NULL where there is no match.
     """
-    pairs = similarity_pairs(probes, candidates)
-    scored = probes.join(pairs.withColumnRenamed("name_a", "name"), ["country_code", "name"])
-    w = Window.partitionBy("probe_id").orderBy(F.col("score").desc(), F.col("name_b").asc())
-    best = (scored.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-            .filter(reaches_cutoff(F.col("lcs"), F.col("name"), F.col("name_b"), cutoff)
-                    & (F.length("name_b") > 0)))
+    a, b = F.col("name_a"), F.col("name_b")
+    scored = with_lcs(promising_pairs(probes, candidates, cutoff), "name_a", "name_b")
+    scored = scored.filter(reaches_cutoff(F.col("lcs"), a, b, cutoff) & (F.length(b) > 0))
+    best = (scored.withColumn("score", score_from_lcs(F.col("lcs"), a, b)).groupBy("country_code", "name_a")
+            .agg(F.min(F.struct(-F.col("score"), "name_b", "score")).alias("best"))
+            .select("country_code", F.col("name_a").alias("name"), "best.name_b", "best.score"))
     rep = (candidates.filter(F.col("name").isNotNull() & F.col("country_code").isNotNull())
            .groupBy("country_code", F.col("name").alias("name_b"))
            .agg(F.min(F.struct("carrier", "plmn")).alias("c"))
            .select("country_code", "name_b", F.col("c.carrier").alias("matched_carrier")))
-    matched = best.join(rep, ["country_code", "name_b"]).select(
+    matched = probes.join(best, ["country_code", "name"]).join(rep, ["country_code", "name_b"]).select(
         "probe_id", "score", "matched_carrier", F.col("country_code").alias("matched_country_code"))
     return probes.select("probe_id").join(matched, "probe_id", "left")
 
