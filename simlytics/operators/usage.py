@@ -112,10 +112,6 @@ def daily_usage_totals(billable: DataFrame) -> DataFrame:
             .agg(F.sum("usage_gb").alias("usage_gb")))
 
 
-def totals_in_range(daily: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    return usage_totals(daily.filter(F.col("event_date").between(F.lit(first), F.lit(last))))
-
-
 def roaming_usage(totals: DataFrame) -> DataFrame:
     """Month-to-date roaming GB per (product, country); NULL is_local is not roaming."""
     return (totals.filter(F.col("is_local") == F.lit(False))

@@ -12,10 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simlytics.functions.periods import period
 from simlytics.operators import cost as C
 from simlytics.plans.usage import (ALIGNED_CAPACITY_SQL, CARRYOVER_COHORTS_SQL, CYCLE_COHORTS_SQL,
                                    FIRST_BACKFILL, PURCHASED_CAPACITY_SQL, RUN_DATE,
-                                   UTILIZATION_SNAPSHOT_SQL, UsageRun, backfill, read_snapshot, stage)
+                                   UTILIZATION_SNAPSHOT_SQL, UsageRun, backfill, on_days, read_snapshot, stage)
 from simlytics.plans.workspace import has_partition, materialize, replace_partition, table_dir
 
 
@@ -139,20 +140,21 @@ def month_to_date_cost(spark: SparkSession, data_dir: str, as_of=RUN_DATE,
 
 
 def cost_backfill(spark: SparkSession, data_dir: str, first_run: dt.date | str = FIRST_BACKFILL,
-                  last_run: dt.date | str = RUN_DATE, path: str | None = None, at_once: int = 8) -> DataFrame:
+                  last_run: dt.date | str = RUN_DATE, path: str | None = None) -> DataFrame:
     """Rebuild the month-to-date cost partitions of every run date in [first_run, last_run].
 
     Each date's utilization is worked out anew, not read from written snapshots,
-    so late records count.  A backfill that stopped resumes after its finished dates.
+    so late records count.
     """
     path = path or table_dir(spark, data_dir, "product_cost")
-    tiers = materialize(CostRun(spark, data_dir).tiers(), "tiers")
+    days = [F.lit(period(run).snapshot_date) for run in (first_run, last_run)]
 
-    def rebuild(as_of: dt.date, **shared: DataFrame) -> None:
-        run = CostRun(spark, data_dir, as_of, tiers=tiers, **shared)
-        replace_partition(run.mtd_cost(), path, "period", run.p.snapshot_date)
+    def rebuild(**known: DataFrame) -> DataFrame:
+        run = CostRun(spark, data_dir, last_run, tiers=on_days(CostRun(spark, data_dir).tiers(), *days), **known)
+        run.use_snapshot(materialize(run.snapshot(), "utilization_snapshot"))
+        return run.mtd_cost()
 
-    return backfill(spark, data_dir, first_run, last_run, path, "period", rebuild, at_once) \
+    return backfill(spark, data_dir, first_run, last_run, path, "period", rebuild) \
         .select("period", "product_id", "country_code", "pricing_model", "cost")
 
 

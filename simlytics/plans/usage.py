@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlytics.functions.periods import ReportingPeriod, period
 from simlytics.operators import sims as S
 from simlytics.operators import usage as U
-from simlytics.plans.workspace import folder_exists, materialize, replace_partition, table_dir
+from simlytics.plans.workspace import (folder_exists, materialize, replace_partition, replace_partitions,
+                                       table_dir)
 from simlytics.sources.tables import Tables
 
 RUN_DATE = dt.date(2027, 1, 25)
@@ -43,11 +44,11 @@ class UsageRun:
     """All usage and capacity stages of one run date, built once and shared."""
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.date | str = RUN_DATE,
-                 daily: DataFrame | None = None, **known: DataFrame):
-        """``daily`` holds usage totals per event date; ``known`` names stages whose result is there already."""
-        self.t = Tables(spark, data_dir)
-        self.p: ReportingPeriod = period(as_of)
-        self._daily = daily
+                 tables: Tables | None = None, dates: ReportingPeriod | DatedPeriod | None = None,
+                 **known: DataFrame):
+        """``known`` names stages whose result is there already."""
+        self.t = tables or Tables(spark, data_dir)
+        self.p = dates or period(as_of)
         self._stages = dict(known)
 
     # --- usage -------------------------------------------------------------------
@@ -61,8 +62,6 @@ class UsageRun:
         """Month-to-date totals per product, country and locality.  Small, and
         read by every usage stage, so written once: the usage records are then
         scanned once per run."""
-        if self._daily is not None:
-            return U.totals_in_range(self._daily, self.p.month_start, self.p.snapshot_date)
         return materialize(U.usage_totals(self.billable()), "usage_totals")
 
     @stage
@@ -212,66 +211,95 @@ FIRST_BACKFILL = dt.date(2026, 11, 21)
 
 
 def utilization_backfill(spark: SparkSession, data_dir: str, first_run: dt.date | str = FIRST_BACKFILL,
-                         last_run: dt.date | str = RUN_DATE, path: str | None = None,
-                         at_once: int = 8) -> DataFrame:
+                         last_run: dt.date | str = RUN_DATE, path: str | None = None) -> DataFrame:
     """Rebuild the utilization snapshots of every run date in [first_run, last_run]."""
     path = path or table_dir(spark, data_dir, "utilization")
+    return backfill(spark, data_dir, first_run, last_run, path, "snapshot_date",
+                    lambda **known: UsageRun(spark, data_dir, last_run, **known).snapshot()).select(*U.SNAPSHOT_COLUMNS)
 
-    def rebuild(as_of: dt.date, **shared: DataFrame) -> None:
-        run = UsageRun(spark, data_dir, as_of, **shared)
-        replace_partition(run.snapshot(), path, "snapshot_date", run.p.snapshot_date)
 
-    return backfill(spark, data_dir, first_run, last_run, path, "snapshot_date", rebuild, at_once) \
-        .select(*U.SNAPSHOT_COLUMNS)
+class DatedTables(Tables):
+    """The input tables, with products and their rules repeated for every day of a range."""
 
+    def __init__(self, spark: SparkSession, data_dir: str, first: dt.date, last: dt.date):
+        super().__init__(spark, data_dir)
+        plain = Tables(spark, data_dir)
+        self.products = on_days(plain.products, F.lit(first), F.lit(last))
+        self.billing_rules = on_days(plain.billing_rules, F.lit(first), F.lit(last))
 
-def backfill(spark: SparkSession, data_dir: str, first_run: dt.date | str, last_run: dt.date | str, path: str,
-             column: str, rebuild: Callable[..., None], at_once: int) -> DataFrame:
-    """Rebuild the daily partitions that the runs of [first_run, last_run] wrote to the table at ``path``.
 
-    ``rebuild(as_of, daily=..., current=..., cohorts=..., carryover=...)`` writes one
-    run date's partition.  The usage records are aggregated once into daily totals,
-    SIM state is folded once, and SIM cohorts are counted once a month, so every date reads
-    small tables only.  These are short jobs, so ``at_once`` dates run side by side.
+class DatedPeriod:
+    """The reporting dates of rows whose product_id comes from ``on_days``."""
+
+    snapshot_date = property(lambda self: F.col("product_id.day"))
+
+    @property
+    def live_date(self) -> Column:
+        day = self.snapshot_date
+        return F.when(day == F.last_day(day), day).otherwise(F.date_add(day, 1))
 
-    Finished dates are recorded in a progress table after their partition is
-    written, so a backfill that stopped resumes after them.  Once all dates are
-    finished the record is emptied, and the next call rebuilds every date from the
-    tables as they are then, late records included.
+
+def on_days(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Repeat ``rows`` for each day from ``first`` to ``last``; the day becomes a part of product_id.
+
+    Every usage and cost stage works per product, so with such ids one plan
+    reports all days, each by itself.
     """
-    first_run, last_run = period(first_run).as_of, period(last_run).as_of
-    first_p, last_p = period(first_run), period(last_run)
-    work = f"{path}_backfill_{first_run:%Y%m%d}_{last_run:%Y%m%d}"
-    t = Tables(spark, data_dir)
-    daily_path, sims_path, done_path = f"{work}/daily_usage", f"{work}/current_sims", f"{work}/done"
-    done = _done_dates(spark, done_path)
-    if not done:
-        billable = U.billable_records(t.usage_records, t.products, t.networks, t.billing_rules,
-                                      first_p.month_start, last_p.snapshot_date)
-        U.daily_usage_totals(billable).write.mode("overwrite").parquet(daily_path)
-        S.current_sims(t.sim_cards).write.mode("overwrite").parquet(sims_path)
-    daily = spark.read.parquet(daily_path)
-    current = spark.read.parquet(sims_path)
-    left = [d for d in run_dates(first_run, last_run) if period(d).snapshot_date not in done]
+    days = rows.where(first <= last).withColumn("_day", F.explode(F.sequence(first, last)))
+    return days.withColumn("product_id", F.struct(F.col("_day").alias("day"), F.col("product_id").alias("id"))).drop("_day")
 
-    def month_tables(as_of: dt.date) -> dict[str, DataFrame]:
-        run = UsageRun(spark, data_dir, as_of, current=current)
-        return {"cohorts": run.cohorts(), "carryover": materialize(run.carryover(), "carryover")}
 
-    months = {p.month_start: p.as_of for p in map(period, left)}
+def backfill(spark: SparkSession, data_dir: str, first_run: dt.date | str, last_run: dt.date | str, path: str,
+             column: str, rebuild: Callable[..., DataFrame]) -> DataFrame:
+    """Rebuild the daily partitions that the runs of [first_run, last_run] wrote to the table at ``path``.
 
-    def finish(as_of: dt.date) -> dt.date:
-        rebuild(as_of, daily=daily, current=current, **of_month[period(as_of).month_start])
-        return period(as_of).snapshot_date
+    All days are worked out by one plan.  ``rebuild(tables=..., dates=..., totals=...,
+    cohorts=..., carryover=...)`` returns the rows of a run whose product ids hold the
+    day too (``on_days``).  The usage records are aggregated once into daily totals,
+    which count for all later days of their month; SIM cohorts are counted once a month.
 
-    with ThreadPoolExecutor(at_once) as pool:
-        of_month = dict(zip(months, pool.map(month_tables, months.values())))
-        for finished in pool.map(finish, left):
-            spark.createDataFrame([(finished,)], "snapshot_date date").coalesce(1) \
-                .write.mode("append").parquet(done_path)
-    spark.createDataFrame([], "snapshot_date date").write.mode("overwrite").parquet(done_path)
-    return spark.read.parquet(path).filter(
-        F.col(column).between(F.lit(first_p.snapshot_date), F.lit(last_p.snapshot_date)))
+    The rows are written to a work folder first and then replace the partitions in one
+    go.  If a backfill stops while it replaces them, the next call does only that again;
+    otherwise every call works from the tables as they are then, late records included.
+    """
+    first, last = period(first_run), period(last_run)
+    work = f"{path}_backfill_{first.as_of:%Y%m%d}_{last.as_of:%Y%m%d}"
+    days = [d - dt.timedelta(days=1) for d in run_dates(first.as_of, last.as_of)]
+    if _step(spark, work) != "computed":
+        t = Tables(spark, data_dir)
+        _mark(spark, work, "computing")
+        billable = U.billable_records(t.usage_records, t.products, t.networks, t.billing_rules,
+                                      first.month_start, last.snapshot_date)
+        daily = materialize(U.daily_usage_totals(billable), "daily_usage")
+        until = F.least(F.last_day("event_date"), F.lit(last.snapshot_date))
+        totals = U.usage_totals(on_days(daily, F.greatest("event_date", F.lit(first.snapshot_date)), until))
+        current = materialize(S.current_sims(t.sim_cards), "current_sims")
+        cohorts, carryover = [], []
+        for start in sorted({d.replace(day=1) for d in days}):
+            of_month = [d for d in days if d.replace(day=1) == start]
+            run = UsageRun(spark, data_dir, of_month[-1] + dt.timedelta(days=1), current=current)
+            for tables, rows in ((cohorts, run.cohorts()), (carryover, run.carryover())):
+                tables.append(on_days(rows, F.lit(of_month[0]), F.lit(of_month[-1])))
+        rows = rebuild(tables=DatedTables(spark, data_dir, days[0], days[-1]), dates=DatedPeriod(),
+                       totals=materialize(totals, "usage_totals"),
+                       cohorts=materialize(reduce(DataFrame.union, cohorts), "cycle_cohorts"),
+                       carryover=materialize(reduce(DataFrame.union, carryover), "carryover"))
+        rows.withColumn("product_id", F.col("product_id.id")).write.mode("overwrite").parquet(f"{work}/rows")
+        _mark(spark, work, "computed")
+    replace_partitions(spark.read.parquet(f"{work}/rows"), path, column, days)
+    _mark(spark, work, "written")
+    return spark.read.parquet(path).filter(F.col(column).between(F.lit(days[0]), F.lit(days[-1])))
+
+
+def _step(spark: SparkSession, work: str) -> str | None:
+    """How far the last backfill in this work folder came."""
+    if not folder_exists(spark, f"{work}/step/_SUCCESS"):
+        return None
+    return spark.read.schema("step string").parquet(f"{work}/step").first().step
+
+
+def _mark(spark: SparkSession, work: str, step: str) -> None:
+    spark.createDataFrame([(step,)], "step string").coalesce(1).write.mode("overwrite").parquet(f"{work}/step")
 
 
 def usage_restatement(spark: SparkSession, data_dir: str, first_run: dt.date | str = FIRST_BACKFILL,
@@ -283,14 +311,6 @@ def usage_restatement(spark: SparkSession, data_dir: str, first_run: dt.date | s
     return U.usage_restatement(billable, first.snapshot_date, last.snapshot_date)
 
 
-def _done_dates(spark: SparkSession, done_path: str) -> set[dt.date]:
-    """Snapshot dates a previous attempt finished (a small, bounded set of dates)."""
-    if not folder_exists(spark, done_path):
-        return set()
-    rows = spark.read.schema("snapshot_date date").parquet(done_path).distinct().collect()
-    return {r.snapshot_date for r in rows}
-
-
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the usage queries return for the default run date 2027-01-25: the
 # reporting month is January 2027 up to and including 2027-01-24, and each

@@ -84,6 +84,19 @@ def replace_partition(rows: DataFrame, path: str, column: str, value: object) ->
     rows.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str, values: list) -> None:
+    """Make ``rows`` the content of the partitions ``values``; those without rows become empty.
+
+    Partitions with other values stay as they are.
+    """
+    filled = {r[0] for r in rows.select(column).distinct().collect()}
+    for value in values:
+        if value not in filled and folder_exists(rows.sparkSession, f"{path}/{column}={value}"):
+            replace_partition(rows.limit(0), path, column, value)
+    (rows.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+
+
 def has_partition(spark: SparkSession, path: str, column: str, value: object) -> bool:
     """Whether ``replace_partition`` has written this partition to its end."""
     return folder_exists(spark, f"{path}/{column}={value}/_SUCCESS")

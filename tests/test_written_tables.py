@@ -3,12 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from simlytics.operators import forecast as FC
 from simlytics.operators import forests as RF
 from simlytics.operators import models as M
 from simlytics.plans import cost, forecast, sims, usage
-from simlytics.plans.workspace import has_partition, replace_partition
+from simlytics.plans.workspace import has_partition, replace_partition, replace_partitions
 from simlytics.sources.tables import SCHEMAS
 
 
@@ -34,29 +35,31 @@ def test_sim_state_survives_a_stop_while_writing(spark, small_dir, tmp_path):
 
 def test_backfill_resumes_after_a_stop_and_then_rebuilds(spark, small_dir, tmp_path, monkeypatch):
     path, dates = str(tmp_path / "utilization"), (dt.date(2027, 1, 1), dt.date(2027, 1, 3))
-    written = []
-
-    def stop_at_second(rows, table, column, value):
-        if len(written) == 1:
-            raise KeyboardInterrupt
-        written.append(value)
-        replace_partition(rows, table, column, value)
-
-    monkeypatch.setattr(usage, "replace_partition", stop_at_second)
-    with pytest.raises(KeyboardInterrupt):
-        usage.utilization_backfill(spark, small_dir, *dates, path=path, at_once=1)
-
-    def record(rows, table, column, value):
-        written.append(value)
-        replace_partition(rows, table, column, value)
-
-    monkeypatch.setattr(usage, "replace_partition", record)
-    resumed = sorted(map(str, usage.utilization_backfill(spark, small_dir, *dates, path=path).collect()))
-    assert sorted(written) == [dt.date(2026, 12, 31), dt.date(2027, 1, 1), dt.date(2027, 1, 2)]
-    again = sorted(map(str, usage.utilization_backfill(spark, small_dir, *dates, path=path).collect()))
-    assert again == resumed and len(written) == 6
-    single = usage.utilization_snapshot(spark, small_dir, dates[1], path=str(tmp_path / "single")).collect()
-    assert sorted(map(str, single)) == [r for r in resumed if "datetime.date(2027, 1, 2)" in r]
+    computed = []
+    totals = usage.U.daily_usage_totals
+    monkeypatch.setattr(usage.U, "daily_usage_totals", lambda rows: computed.append(1) or totals(rows))
+
+    def stop_after_first(rows, table, column, values):
+        replace_partitions(rows.where(F.col(column) == values[0]), table, column, values[:1])
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopping:
+        stopping.setattr(usage, "replace_partitions", stop_after_first)
+        with pytest.raises(KeyboardInterrupt):
+            usage.utilization_backfill(spark, small_dir, *dates, path=path)
+    assert [r[0] for r in spark.read.parquet(path).select("snapshot_date").distinct().collect()] == [dt.date(2026, 12, 31)]
+    resumed = rounded(usage.utilization_backfill(spark, small_dir, *dates, path=path))
+    assert len(computed) == 1 and {r[0] for r in resumed} == {"2026-12-31", "2027-01-01", "2027-01-02"}
+    again = rounded(usage.utilization_backfill(spark, small_dir, *dates, path=path))
+    assert again == resumed and len(computed) == 2
+    for date in (dates[0] + dt.timedelta(days=i) for i in range(3)):
+        single = usage.utilization_snapshot(spark, small_dir, date, path=str(tmp_path / f"single-{date}"))
+        assert rounded(single) == [r for r in resumed if r[0] == str(date - dt.timedelta(days=1))]
+
+
+def rounded(rows):
+    """Rows in order; sums may differ in their last digits by the order of adding."""
+    return sorted(tuple(f"{v:.9g}" if isinstance(v, float) else str(v) for v in r) for r in rows.collect())
 
 
 def test_forest_learns_the_effect_of_a_covariate(spark):
