@@ -12,21 +12,24 @@ from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simlytics.functions.executors import ship_package
+from simlytics.functions.joins import bounded_broadcast
 from simlytics.llm import fuse_filter
-from simlytics.llm.lookup import rows_of
 from simlytics.plans.workspace import materialize
 
 KEYS_PER_SHARD = 250_000
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+
+
 def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows (doc_id, digest) and one group per digest (digest, last_id, members)."""
-    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    rows = materialize(docs.select("doc_id", F.unhex(digest).alias("digest")), "digests")
+    rows = materialize(docs.select("doc_id", _digest().alias("digest")), "digests")
     groups = rows.groupBy("digest").agg(F.max("doc_id").alias("last_id"), F.count("*").alias("members"))
     return rows, materialize(groups, "digest_groups")
 
@@ -77,11 +80,14 @@ def find_copies(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
            .toDF("digest", "new_id", "new_members")
            .join(old.toDF("digest", "old_id", "old_members"), "digest"))
     met = materialize(met, "met_digests")
-    old_texts, new_texts = (rows_of(docs, met.select(key)).select("doc_id", "text").dropDuplicates(["doc_id"])
-                            .toDF(key, text) for docs, key, text in ((snapshot, "old_id", "old_text"),
-                                                                     (batch, "new_id", "new_text")))
-    same = met.join(old_texts, "old_id").join(new_texts, "new_id")
-    same = same.where(F.coalesce("old_text", F.lit("")) == F.coalesce("new_text", F.lit("")))
+    wanted = bounded_broadcast(met.select("digest"))
+
+    def texts(docs: DataFrame, name: str) -> DataFrame:
+        rows = docs.select(_digest().alias("digest"), F.coalesce("text", F.lit("")).alias("text"))
+        return rows.join(wanted, "digest", "left_semi").groupBy("digest").agg(F.min("text").alias(name))
+
+    same = met.join(texts(snapshot, "old_text"), "digest").join(texts(batch, "new_text"), "digest")
+    same = same.where("old_text = new_text")
     both = materialize(same.select("digest", F.greatest("old_id", "new_id").alias("both_id"),
                                    (F.col("old_members") + F.col("new_members")).alias("both_members")), "both")
 

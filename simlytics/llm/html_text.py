@@ -18,9 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simlytics.functions.executors import ship_package
-from simlytics.plans.workspace import materialize
-
-PAGES_PER_CHUNK = 2000
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold article text.
@@ -156,18 +153,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     White space within a line becomes one space.  A NULL or empty page, or one
     without an article, has the empty text.  Within a host, pages are compared
-    with the one before them by URL path (the first with the one after it); hosts
-    with many pages are cut into chunks, so no task holds a whole host.  Pages without URL form a host
-    of their own.
+    with the one before them by URL path.  Tasks take ranges of paths, so none holds
+    a whole host; the first page of a host or of a range is compared with the one after
+    it.  Pages without URL form a host of their own.
     """
     ship_package(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1)), F.lit(""))
     path = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://[^/?#]*([^?#]*)", 1), F.lit(""))
     rows = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"))
-    chunks = materialize(rows.groupBy("host").agg(
-        F.ceil(F.count("*") / PAGES_PER_CHUNK).alias("chunks")), "hosts")
-    rows = (rows.join(chunks, "host").withColumn("chunk", F.pmod(F.xxhash64("path"), "chunks"))
-            .select("page_id", "url", "html", "host", "path", "chunk"))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group, page, first = None, ([], False), None
@@ -175,10 +168,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
             out = []
             for row in batch.itertuples(index=False):
                 before, page = page, text_lines(row.html)
-                if (row.host, row.chunk) != group:
+                if row.host != group:
                     if first:
                         out.append((*first[:2], main_text(first[2], ([], False))))
-                    group, first = (row.host, row.chunk), (row.page_id, row.url, page)
+                    group, first = row.host, (row.page_id, row.url, page)
                     continue
                 if first:
                     out.append((*first[:2], main_text(first[2], page)))
@@ -188,6 +181,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         if first:
             yield pd.DataFrame([(*first[:2], main_text(first[2], ([], False)))], columns=["page_id", "url", "text"])
 
-    texts = (rows.repartition("host", "chunk").sortWithinPartitions("host", "chunk", "path", "url", "page_id")
+    order = ["host", "path", "url", "page_id"]
+    texts = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
              .mapInPandas(extract, "page_id long, url string, text string"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -21,6 +21,8 @@ from simlytics.functions.executors import ship_package
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = 0
+#: Strings that are one token each; their ids follow those of the vocabulary.
+ADDED_TOKENS = ("<|endoftext|>",)
 BLOCK_TOKENS = 1 << 20
 LINEAR, QUADRATIC = 1.0, 1.0 / 1024
 
@@ -83,10 +85,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024) -> Da
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def tokenised(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray]]:
-        encoding = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        added = {token: len(shared.value) + i for i, token in enumerate(ADDED_TOKENS)}
+        encoding = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens=added)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                yield doc_id, np.append(encoding.encode_to_numpy(text or "", disallowed_special=()),
+                yield doc_id, np.append(encoding.encode_to_numpy(text or "", allowed_special="all"),
                                         END_OF_TEXT).astype("<u4")
 
     def packed(block: list[tuple[int, np.ndarray]], first: int) -> pd.DataFrame:

@@ -13,8 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from simlytics.plans.workspace import materialize
+
 WINDOW = 3
 MIN_WORDS = 8
+#: Documents of which one is read to find very common runs, how often a run is found there at least,
+#: how many such runs are told apart, and into how many parts each is dealt.
+SAMPLED, COMMON, MOST_COMMON, PARTS = 64, 8, 100_000, 64
 #: Cuts lose no character: a piece keeps the line break or the white space before it.
 CUT = r"(?=\s)(?:(?=\n)|(?<=[.!?,;:])(?=[^\S\n]+\S))"
 #: Pieces have a line break at their start only, so a line break and a letter can stand for other things.
@@ -44,6 +49,19 @@ def _windows(docs: DataFrame) -> DataFrame:
     return runs.select("doc_id", "run.*")
 
 
+def _dealt(docs: DataFrame) -> DataFrame:
+    """The runs with ``part``, by which documents share the work on a very common run; NULL for others.
+
+    Which runs count as common changes only how the work is split, not the result.
+    """
+    sample = _windows(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)).groupBy("x", "y").count()
+    common = materialize(sample.where(F.col("count") >= COMMON).orderBy(F.desc("count"), "x", "y").limit(MOST_COMMON)
+                         .select("x", "y", F.lit(True).alias("common")), "common_runs")
+    runs = _windows(docs).join(F.broadcast(common), ["x", "y"], "left")
+    part = F.when(F.col("common"), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PARTS)))
+    return runs.select("doc_id", "start", "x", "y", part.alias("part"))
+
+
 def repeated_pieces(docs: DataFrame) -> DataFrame:
     """(doc_id, positions) of the pieces in repeated runs; positions count filled pieces from 0, in order.
 
@@ -51,11 +69,17 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
     Where a run repeats within itself, the pieces of its first occurrence stay.
     """
     place = F.struct("doc_id", "start")
-    windows = _windows(docs).withColumn("first", F.min(place).over(Window.partitionBy("x", "y")))
-    later = windows.where(place != F.col("first"))
+    runs = _dealt(docs).withColumn("first", F.min(place).over(Window.partitionBy("x", "y", "part")))
+    later = runs.where(place != F.col("first"))
     own_end = F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("first.start") + WINDOW).otherwise(0)
-    covered = F.sequence(F.greatest("start", own_end), F.col("start") + WINDOW - 1)
-    return later.select("doc_id", F.explode(covered).alias("at")).groupBy("doc_id").agg(
+    covered = later.select("doc_id", F.greatest("start", own_end).alias("from"), F.col("start").alias("last"))
+    # Of a common run's first occurrences in each part, all but the first go too.  One condition, so that
+    # it is not moved below the shuffle, which both sides share.
+    heads = runs.where(F.when(place == F.col("first"), F.col("part").isNotNull()).otherwise(False))
+    heads = heads.withColumn("first", F.min(place).over(Window.partitionBy("x", "y"))).where(place != F.col("first"))
+    covered = covered.union(heads.select("doc_id", "start", "start"))
+    pieces = F.sequence("from", F.col("last") + WINDOW - 1)
+    return covered.select("doc_id", F.explode(pieces).alias("at")).groupBy("doc_id").agg(
         F.sort_array(F.collect_set("at")).alias("positions"))
 
 

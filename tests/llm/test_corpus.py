@@ -25,7 +25,8 @@ def test_packing_returns_every_token_once(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     texts = [None, "", "a", "  two  spaces\n\n\tand \u0085　tabs ", "héllo Ünï 东京 🙂🙂", "x" * 5000,
-             "it's 12345 o'clock!!! " * 900, "word " * 1023]
+             "it's 12345 o'clock!!! " * 900, "word " * 1023,
+             "a<|endoftext|>b <|endoftext|> <|endoftext|"]
     docs = spark.createDataFrame(list(enumerate(texts)), TEXTS)
     pieces = pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
     for i, text in enumerate(texts):

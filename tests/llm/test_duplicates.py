@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from simlytics.llm import fuse_filter
+from simlytics.llm import fuse_filter, repeated_lines
 from simlytics.llm.components import connected_components
 from simlytics.llm.exact_dedup import find_copies
 from simlytics.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -131,6 +131,26 @@ def test_exact_copies_across_and_within_batches(spark):
             assert found[i] == (max(same), len(same), i == max(same), hashlib.sha256((text or "").encode()).hexdigest())
 
 
+def test_exact_copies_without_and_with_repeated_ids(spark):
+    old = spark.createDataFrame([(None, "a"), (1, "b"), (1, "c")], TEXTS)
+    new = spark.createDataFrame([(5, "a"), (6, "b"), (7, "c"), (None, "d")], TEXTS)
+    found = sorted((str(r.doc_id), str(r.keep_id), r.group_size, r.kept) for r in find_copies(old, new).collect())
+    assert found == [("1", "6", 2, False), ("1", "7", 2, False), ("5", "5", 2, True), ("6", "6", 2, True),
+                     ("7", "7", 2, True), ("None", "5", 2, False), ("None", "None", 1, True)]
+
+
+def test_very_common_passages_are_dealt_in_parts(spark, monkeypatch):
+    passage = "p one two\np three four\np five six\np seven"
+    rows = [(i, f"own {i} a\n{passage}\nown {i} b" + (f"\n{passage}" if i % 5 == 0 else "")) for i in range(60)]
+    docs = spark.createDataFrame(rows, TEXTS)
+    monkeypatch.setattr(repeated_lines, "COMMON", 10**9)
+    plain = sorted(drop_repeated_lines(docs).collect())
+    monkeypatch.setattr(repeated_lines, "COMMON", 1)
+    monkeypatch.setattr(repeated_lines, "SAMPLED", 1)
+    assert sorted(drop_repeated_lines(docs).collect()) == plain
+    assert sum("p one two" in r.text for r in plain) == 1
+
+
 def test_repeated_passages_go_but_the_first(spark):
     passage = "p one\np two\np three\np four"
     rows = [(1, f"own a\n{passage}\nown b"), (2, f"own c\n\n{passage}\nown d\nown e"), (3, passage), (4, None), (5, ""),
