@@ -31,6 +31,8 @@ WEEKLY_ORDER = 3
 YEARLY_ORDER = 10
 CHANGEPOINTS = 10
 SEASONAL_PERIOD = 7
+#: Variance of a day's change in level and in seasonal effect, relative to the noise around them.
+LEVEL_MOVES, SEASON_MOVES = 0.1, 0.001
 
 COMPONENT_SCHEMA = T.StructType([
     T.StructField("series", T.StringType()), T.StructField("ds", T.DateType()),
@@ -175,15 +177,59 @@ def sarima_path(y: np.ndarray, steps: int, period: int = SEASONAL_PERIOD, max_or
     return _arima_forecast(y, steps, period, max_order, d)
 
 
+def fill_missing_days(y: np.ndarray, period: int = SEASONAL_PERIOD) -> np.ndarray:
+    """``y`` with its NaN values estimated from the days before and after them.
+
+    A Kalman filter follows a slowly moving level and seasonal pattern, and passes
+    over days without a value; a smoother then brings back what later days tell.
+    """
+    known = np.isfinite(y)
+    if known.all() or not known.any():
+        return y
+    centre, scale = y[known].mean(), y[known].std() or 1.0
+    size = period  # the level and the last period - 1 seasonal effects
+    step = np.zeros((size, size))
+    step[0, 0], step[1, 1:] = 1, -1
+    step[2:, 1:-1] = np.eye(size - 2)
+    moves = np.diag([LEVEL_MOVES, SEASON_MOVES] + [0.0] * (size - 2))
+    seen = np.array([1.0, 1.0] + [0.0] * (size - 2))
+    state, spread_of = np.zeros(size), np.eye(size) * 10
+    ahead, now = [], []
+    for value in (y - centre) / scale:
+        state, spread_of = step @ state, step @ spread_of @ step.T + moves
+        ahead.append((state, spread_of))
+        if np.isfinite(value):
+            gain = spread_of @ seen / (seen @ spread_of @ seen + 1)
+            state = state + gain * (value - seen @ state)
+            spread_of = spread_of - np.outer(gain, seen @ spread_of)
+        now.append((state, spread_of))
+    out = y.copy()
+    for t in reversed(range(len(y))):
+        if t < len(y) - 1:
+            back = now[t][1] @ step.T @ np.linalg.pinv(ahead[t + 1][1])
+            state = now[t][0] + back @ (state - ahead[t + 1][0])
+        if not known[t]:
+            out[t] = centre + scale * (seen @ state)
+    return out
+
+
 def sarima_series(pdf: pd.DataFrame, period: int = SEASONAL_PERIOD) -> pd.DataFrame:
-    """Forecast the test and future rows of one series from its training rows."""
+    """Forecast the test and future rows of one series from its training rows.
+
+    Days missing between them are filled first, so that each weekday keeps its place.
+    """
     pdf = pdf.sort_values("ds")
-    train = pdf[pdf["split"] == "train"]
-    ahead = pdf[pdf["split"] != "train"]
-    y = train["y"].to_numpy(dtype=float)
-    path = sarima_path(y, len(ahead), period) if len(ahead) else np.zeros(0)
-    return pd.DataFrame({"series": ahead["series"].to_numpy(), "ds": ahead["ds"].to_numpy(),
-                         "yhat": np.round(path, 0)})
+    days = (pd.to_datetime(pdf["ds"]) - pd.to_datetime(pdf["ds"]).min()).dt.days.to_numpy()
+    train = ((pdf["split"] == "train") & pdf["y"].notna()).to_numpy()
+    ahead = (pdf["split"] != "train").to_numpy()
+    y, path = np.zeros(0), np.zeros(len(pdf))
+    if train.any():
+        first, last = days[train].min(), days[train].max()
+        y = np.full(last - first + 1, np.nan)
+        y[days[train] - first] = pdf.loc[train, "y"].to_numpy(dtype=float)
+        if ahead.any():
+            path = sarima_path(fill_missing_days(y, period), days[ahead].max() - last, period)[days[ahead] - last - 1]
+    return pdf.loc[ahead, ["series", "ds"]].assign(yhat=np.round(path if train.any() else path[ahead], 0))
 
 
 # ---------------------------------------------------------------------------

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +26,26 @@ def test_sarima_beats_repeating_last_week_on_trend_and_season():
     assert model_err < naive_err
 
 
+def test_sarima_keeps_weekdays_where_days_are_missing():
+    rng = np.random.default_rng(4)
+    week = np.array([10.0, 0, 0, 0, 0, 40, 80])
+    days = [dt.date(2026, 1, 1) + dt.timedelta(i) for i in range(330)]
+    rows = [("s", d, 200 + week[d.weekday()] + rng.normal(0, 2), "train" if i < 300 else "test")
+            for i, d in enumerate(days) if i >= 300 or rng.random() > 0.1]
+    found = M.sarima_series(pd.DataFrame(rows, columns=["series", "ds", "y", "split"]))
+    assert len(found) == 30
+    assert all(abs(r.yhat - 200 - week[r.ds.weekday()]) < 12 for r in found.itertuples())
+
+
+def test_missing_days_are_filled_from_both_sides():
+    y = 100 + 0.5 * np.arange(70) + 20 * (np.arange(70) % 7 == 3)
+    holes = y.copy()
+    holes[[24, 25, 26, 45]] = np.nan
+    filled = M.fill_missing_days(holes)
+    assert np.abs(filled - y).max() < 3
+    assert np.array_equal(M.fill_missing_days(y), y)
+
+
 def test_holdout_split_marks_last_thirty_per_country(spark):
     start = dt.date(2026, 1, 1)
     lengths = {"AA": 50, "BB": 35}
