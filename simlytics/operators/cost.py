@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from simlytics.functions.joins import bounded_broadcast
 from simlytics.functions.periods import ReportingPeriod
 from simlytics.operators.usage import live_cohorts, mcc_countries
 
@@ -168,6 +169,43 @@ def cost_per_gb(mtd_cost: DataFrame, snapshot: DataFrame) -> DataFrame:
                     F.try_divide(F.col("cost"), F.col("usage_gb")).alias("cost_per_gb"))
 
 
+def month_packages(products: DataFrame, terms: DataFrame, prices: DataFrame) -> DataFrame:
+    """Flat packages with their price and allowance for the whole month."""
+    month = terms.select("product_id", "month_factor", F.col("allowance_gb").alias("_gb"))
+    return (products.filter("package_type = 0").select("product_id", "product_name", "home_country_code")
+            .join(month, "product_id").join(prices, "product_id")
+            .select("product_id", "product_name", "home_country_code",
+                    (F.col("month_factor") * F.col("price_usd")).alias("month_usd"),
+                    (F.col("month_factor") * F.col("_gb")).alias("month_gb")))
+
+
+def package_rightsizing(sim_usage: DataFrame, packages: DataFrame) -> DataFrame:
+    """SIMs that another package of their home country would serve for less, per pair of packages.
+
+    Of a country's packages by price, only those matter that allow more than every
+    cheaper one.  Each of them is the cheapest choice for one range of usage, so a
+    SIM meets a single candidate however many packages there are.
+    """
+    offered = packages.filter("month_usd is not null and month_gb is not null and not lower(product_name) like '%test%'")
+    cheaper = (Window.partitionBy("home_country_code").orderBy("month_usd", "product_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    above = F.coalesce(F.max("month_gb").over(cheaper), F.lit(float("-inf")))
+    choices = offered.withColumn("above_gb", above).filter("month_gb > above_gb").select(
+        "home_country_code", "above_gb", "month_gb", F.col("product_id").alias("better_product_id"),
+        F.col("month_usd").alias("better_usd"))
+    own = packages.select("product_id", "home_country_code", "month_usd")
+    sims = (sim_usage.withColumn("usage_gb", F.coalesce("usage_gb", F.lit(0.0)))
+            .join(bounded_broadcast(own), "product_id").join(bounded_broadcast(choices), "home_country_code")
+            .filter("usage_gb > above_gb and usage_gb <= month_gb and better_usd < month_usd"))
+    moved = sims.groupBy("product_id", "better_product_id").agg(
+        F.count("*").alias("sims"), F.sum("usage_gb").alias("usage_gb"),
+        F.first("month_usd").alias("own"), F.first("better_usd").alias("better"))
+    return moved.select("product_id", "better_product_id", "sims", "usage_gb",
+                        (F.col("sims") * F.col("own")).alias("current_usd"),
+                        (F.col("sims") * F.col("better")).alias("better_usd"),
+                        (F.col("sims") * (F.col("own") - F.col("better"))).alias("saving_usd"))
+
+
 TARIFF_ISSUES = ["null_fee", "bad_unit", "negative_width", "duplicate_tier", "gap", "overlap"]
 
 

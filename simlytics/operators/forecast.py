@@ -331,6 +331,19 @@ def with_previous_error(errors: DataFrame) -> DataFrame:
     return errors.withColumn("previous_error_pct", F.lag("total_error_pct").over(w))
 
 
+def expected_demand(attempts: DataFrame, days: int = 30) -> DataFrame:
+    """Usage (forecast_gb) that each country's latest run expects over its last ``days`` forecast days.
+
+    Days without a prediction add nothing; a country without any other has NULL.
+    """
+    usage = attempts.filter("target = 'usage'")
+    latest = usage.groupBy("country_code").agg(F.max("run_date").alias("run_date"))
+    future = usage.join(latest, ["country_code", "run_date"], "left_semi").filter("split = 'future'")
+    place = F.dense_rank().over(Window.partitionBy("country_code").orderBy(F.desc("ds")))
+    return (future.withColumn("place", place).filter(F.col("place") <= days)
+            .groupBy("country_code").agg(F.sum("prediction").alias("forecast_gb")))
+
+
 def horizon_errors(attempts: DataFrame, series: DataFrame) -> DataFrame:
     """Error of forecasts of future days by how many weeks ahead of the run they lay.
 

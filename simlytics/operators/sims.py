@@ -162,3 +162,67 @@ def sim_churn(deactivated: DataFrame, lapsed: DataFrame) -> DataFrame:
         F.max("deactivated").alias("deactivated"), F.max("lapsed").alias("lapsed"))
     return per_sim.groupBy("product_id", "month").agg(
         F.sum("deactivated").alias("deactivated"), F.sum("lapsed").alias("lapsed"), F.count("*").alias("churned"))
+
+
+STATE = ["product_id", "cycle_start", "cycle_end", "status"]
+
+
+def sim_periods(changes: DataFrame) -> DataFrame:
+    """Every SIM change with the validity of the period that it belongs to.
+
+    A period starts with a change to another state and lasts until the next one
+    starts (NULL: still open).  Changes that only repeat the state are kept, as a
+    change that arrives later may fall before them and split their period.
+    """
+    states = changes.groupBy("imsi", "updated_at").agg(F.max(F.struct(*STATE)).alias("state"))
+    up = Window.partitionBy("imsi").orderBy("updated_at")
+    down = Window.partitionBy("imsi").orderBy(F.desc("updated_at")).rowsBetween(Window.unboundedPreceding, -1)
+    starts = ~F.col("state").eqNullSafe(F.lag("state").over(up))
+    rows = states.withColumn("start", F.when(starts, F.col("updated_at")))
+    return (rows.withColumn("valid_from", F.max("start").over(up)).withColumn("valid_to", F.min("start").over(down))
+            .select("imsi", "state.*", "updated_at", "valid_from", "valid_to"))
+
+
+def sim_cycles(sim_cards: DataFrame, history: DataFrame, archive: DataFrame) -> DataFrame:
+    """Every cycle that a SIM ever had (imsi, product_id, cycle_start, last_day).
+
+    last_day is NULL where a bound is missing or inverted: such a cycle holds no day.
+    """
+    cycle = ["imsi", "product_id", "cycle_start"]
+    cycles = (sim_cards.select(*cycle, F.col("cycle_end").alias("last_day"))
+              .unionByName(archive.select(*cycle, F.col("cycle_end").alias("last_day")))
+              .unionByName(history.select(*cycle, F.date_sub("renewal_date", 1).alias("last_day"))))
+    valid = F.when(F.col("cycle_start") <= F.col("last_day"), F.col("last_day"))
+    return cycles.groupBy(*cycle).agg(F.max(valid).alias("last_day"))
+
+
+def cycle_coverage(usage_days: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Add to each (imsi, product_id, event_date) row which purchased cycle stands behind it.
+
+    covered: a cycle of the same product holds the day; other_product: another
+    cycle of the SIM does; no_cycle: the SIM is known; unknown_sim.  A day is held
+    when the latest end of all cycles begun by then has not passed, so days and
+    cycles are sorted together and never paired.
+    """
+    rows = usage_days.withColumn("day", F.col("event_date")).unionByName(
+        cycles.select("imsi", "product_id", F.col("cycle_start").alias("day"), "last_day", F.lit(True).alias("known")),
+        allowMissingColumns=True)
+    begun = F.max("last_day")
+    of_sim, of_product = Window.partitionBy("imsi"), Window.partitionBy("imsi", "product_id")
+    coverage = (F.when(begun.over(of_product.orderBy("day")) >= F.col("day"), "covered")
+                .when(begun.over(of_sim.orderBy("day")) >= F.col("day"), "other_product")
+                .when(F.max("known").over(of_sim), "no_cycle").otherwise("unknown_sim"))
+    return (rows.withColumn("coverage", coverage).filter("event_date is not null")
+            .select(*usage_days.columns, "coverage"))
+
+
+def usage_per_sim_day(records: DataFrame) -> DataFrame:
+    return records.groupBy("imsi", "product_id", "event_date").agg(
+        F.count("*").alias("records"), F.sum("usage_gb").alias("usage_gb"))
+
+
+def usage_reconciliation(covered_days: DataFrame) -> DataFrame:
+    """Records, SIMs and usage per month, product and coverage."""
+    return (covered_days.groupBy(F.trunc("event_date", "month").alias("month"), "product_id", "coverage")
+            .agg(F.sum("records").alias("records"), F.count_distinct("imsi").alias("sims"),
+                 F.sum("usage_gb").alias("usage_gb")))

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from simlytics.functions.periods import period
 from simlytics.operators import cost as C
-from simlytics.plans.usage import (ALIGNED_CAPACITY_SQL, CARRYOVER_COHORTS_SQL, CYCLE_COHORTS_SQL,
-                                   FIRST_BACKFILL, PURCHASED_CAPACITY_SQL, RUN_DATE,
+from simlytics.plans.usage import (ALIGNED_CAPACITY_SQL, BILLABLE_RECORDS_SQL, BILLING_TERMS_SQL,
+                                   CARRYOVER_COHORTS_SQL, CYCLE_COHORTS_SQL, FIRST_BACKFILL,
+                                   KEPT_PRODUCTS_SQL, PURCHASED_CAPACITY_SQL, RUN_DATE,
                                    UTILIZATION_SNAPSHOT_SQL, UsageRun, backfill, on_days, read_snapshot, stage)
+from simlytics.sources.rules import billable_products
 from simlytics.plans.workspace import has_partition, materialize, replace_partition, table_dir
 
 
@@ -166,6 +168,17 @@ def cost_per_gb(spark: SparkSession, data_dir: str, as_of=RUN_DATE) -> DataFrame
     return C.cost_per_gb(run.mtd_cost(), snap)
 
 
+def package_rightsizing(spark: SparkSession, data_dir: str, as_of=dt.date(2027, 1, 1)) -> DataFrame:
+    """SIMs that would cost less on another package that still covers their month.
+
+    Run on the first of a month, so that the finished month counts whole.
+    """
+    run = CostRun(spark, data_dir, as_of)
+    sim_usage = run.billable().groupBy("product_id", "imsi").agg(F.sum("usage_gb").alias("usage_gb"))
+    packages = C.month_packages(billable_products(run.t.products, run.t.billing_rules), run.terms(), run.prices())
+    return C.package_rightsizing(sim_usage, packages)
+
+
 def tariff_validation(spark: SparkSession, data_dir: str, quarantine_path: str | None = None,
                       clean_path: str | None = None) -> DataFrame:
     """Flag tariff rows for quarantine; clean rows are written for tier normalization."""
@@ -348,3 +361,24 @@ FROM t JOIN seq_issues q
   ON q.product_id = t.product_id AND q.mccs = t.mccs AND q.s = t.s AND q.e = t.e
 WHERE q.issue IS NOT NULL
 """
+
+# December has as many days as the January of the billing terms.
+PACKAGE_RIGHTSIZING_SQL = f"""
+WITH p AS (
+    SELECT product_id, product_name, home_country_code, t.month_factor * u.price_usd AS usd,
+           t.month_factor * t.allowance_gb AS gb
+    FROM products JOIN ({BILLING_TERMS_SQL}) t USING (product_id) JOIN ({PACKAGE_PRICE_USD_SQL}) u USING (product_id)
+    WHERE products.package_type = 0 AND product_id IN ({KEPT_PRODUCTS_SQL})),
+s AS (
+    SELECT product_id, imsi, coalesce(sum(usage_gb), 0) AS usage_gb FROM ({BILLABLE_RECORDS_SQL}) b
+    WHERE event_date BETWEEN DATE '2026-12-01' AND DATE '2026-12-31' GROUP BY product_id, imsi),
+m AS (
+    SELECT s.product_id, s.imsi, s.usage_gb, o.usd AS own, c.product_id AS better_product_id, c.usd AS better
+    FROM s JOIN p o USING (product_id)
+    JOIN p c ON c.home_country_code = o.home_country_code AND c.gb >= s.usage_gb AND c.usd < o.usd
+    WHERE c.product_name IS NOT NULL AND lower(c.product_name) NOT LIKE '%test%'
+    QUALIFY row_number() OVER (PARTITION BY s.product_id, s.imsi ORDER BY c.usd, c.product_id) = 1)
+SELECT product_id, better_product_id, count(*) AS sims, sum(usage_gb) AS usage_gb, sum(own) AS current_usd,
+       sum(better) AS better_usd, sum(own) - sum(better) AS saving_usd
+FROM m GROUP BY product_id, better_product_id
+"""

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from simlytics.functions import periods
-from simlytics.operators import procurement, ratecards, usage
+from simlytics.operators import cost, procurement, ratecards, usage
 from simlytics.operators import sims as sim_operators
 from simlytics.plans import sims
 from simlytics.sources.tables import SCHEMAS
@@ -98,3 +98,68 @@ def test_sims_churn_once_a_month(spark):
     december = dt.date(2026, 12, 1)
     assert {tuple(r) for r in found} == {("p", december, 1, 1, 2), ("q", december, 0, 1, 1), (None, december, 0, 1, 1),
                                          ("p", dt.date(2027, 1, 1), 0, 1, 1)}
+
+
+def test_late_sim_change_splits_the_period_it_falls_into(spark, tmp_path):
+    def at(day):
+        return dt.datetime(2027, 1, day, tzinfo=dt.timezone.utc)
+
+    def periods_after(name, *changes):
+        rows = [(imsi, "p", None, None, status, at(day)) for imsi, status, day in changes]
+        folder = tmp_path / name
+        spark.createDataFrame(rows, SCHEMAS["sim_cards"]).write.parquet(str(folder / "sim_cards.parquet"))
+        found = sims.sim_card_history(spark, str(folder), str(tmp_path / "history")).collect()
+        return sorted((r.imsi, r.valid_from.day, r.valid_to and r.valid_to.day, r.status) for r in found)
+
+    first = [("1", "active", 1), ("1", "active", 4), ("1", "suspended", 8), ("2", "active", 2)]
+    before = [("1", 1, 8, "active"), ("1", 8, None, "suspended"), ("2", 2, None, "active")]
+    assert periods_after("first", *first) == before
+    assert periods_after("replayed", *first[::-1]) == before
+    assert periods_after("late", ("1", "suspended", 3)) == [
+        ("1", 1, 3, "active"), ("1", 3, 4, "suspended"), ("1", 4, 8, "active"), ("1", 8, None, "suspended"),
+        ("2", 2, None, "active")]
+
+
+def test_usage_is_held_against_every_cycle_of_its_sim(spark):
+    def day(n):
+        return dt.date(2027, 1, n)
+
+    cards = [("1", "p", day(1), day(10), "active", dt.datetime(2027, 1, 1)), ("1", "p", day(1), day(10), "idle", dt.datetime(2027, 1, 2)),
+             ("2", "p", day(9), day(3), "active", dt.datetime(2027, 1, 1)), ("3", "p", None, day(30), "active", dt.datetime(2027, 1, 1))]
+    cycles = sim_operators.sim_cycles(
+        spark.createDataFrame(cards, SCHEMAS["sim_cards"]),
+        spark.createDataFrame([("1", "q", day(11), day(15)), ("1", "p", day(4), None)], SCHEMAS["cycle_history"]),
+        spark.createDataFrame([("1", "p", day(2), day(3), dt.datetime(2027, 1, 4))], SCHEMAS["sim_archive"]))
+    used = [("1", "p", day(10)), ("1", "p", day(14)), ("1", "q", day(14)), ("1", "p", day(15)), ("1", "q", day(1)),
+            ("2", "p", day(5)), ("3", "p", day(5)), ("4", "p", day(5))]
+    days = spark.createDataFrame(used, "imsi string, product_id string, event_date date")
+    found = {tuple(r)[:3]: r.coverage for r in sim_operators.cycle_coverage(days, cycles).collect()}
+    assert [found[u] for u in used] == ["covered", "other_product", "covered", "no_cycle", "other_product",
+                                        "no_cycle", "no_cycle", "unknown_sim"]
+
+
+def test_sims_move_to_the_cheapest_package_that_still_fits(spark):
+    packages = [("own", "o", "AA", 30.0, 50.0), ("small", "s", "AA", 5.0, 2.0), ("twin", "t", "AA", 5.0, 2.0),
+                ("dear", "d", "AA", 9.0, 1.0), ("mid", "m", "AA", 10.0, 20.0), ("trial", "Test one", "AA", 1.0, 99.0),
+                ("nameless", None, "AA", 1.0, 99.0), ("abroad", "a", "BB", 1.0, 99.0), ("free", "f", "AA", None, 99.0)]
+    packages = spark.createDataFrame(packages, "product_id string, product_name string, home_country_code string, "
+                                               "month_usd double, month_gb double")
+    used = [("own", "1", 2.0), ("own", "2", None), ("own", "3", 2.5), ("own", "4", 21.0), ("small", "5", 1.0), ("mid", "6", 0.5)]
+    found = cost.package_rightsizing(spark.createDataFrame(used, "product_id string, imsi string, usage_gb double"), packages)
+    assert sorted(map(tuple, found.collect())) == [
+        ("mid", "small", 1, 0.5, 10.0, 5.0, 5.0), ("own", "mid", 1, 2.5, 30.0, 10.0, 20.0),
+        ("own", "small", 2, 2.0, 60.0, 10.0, 50.0)]
+
+
+def test_plans_buy_the_cheapest_cards_for_expected_demand(spark):
+    at = dt.datetime(2027, 1, 1)
+    heads = [(1, "AA", 1600.0), (2, "AA", 1900.0), (3, "AA", 1800.0), (4, "BB", 0.0), (5, "CC", 0.0)]
+    plans = spark.createDataFrame([(i, 1, c, "p", 1, 10.0, 5.0, 0.2, "p", at) for i, c, _ in heads], SCHEMAS["purchase_plans"])
+    totals = spark.createDataFrame(heads, "plan_id long, country_code string, nominal_gb double")
+    priced = spark.createDataFrame(
+        [("AA", "b", True, False, 30.0, 24.0), ("AA", "c", True, False, 30.0, 24.0), ("AA", "large", True, False, 500.0, 169.0),
+         ("AA", "pooled", True, True, 500.0, 1.0), ("AA", "empty", True, False, 0.0, 1.0), ("CC", "b", True, False, 30.0, 24.0)],
+        "country_code string, product_id string, is_local boolean, is_pooled boolean, package_gb double, price_usd double")
+    expected = spark.createDataFrame([("AA", 1500.0), ("BB", 10.0)], "country_code string, forecast_gb double")
+    found = {r.plan_id: (r.product_id, r.cards, r.cost_usd) for r in procurement.plan_topup(totals, plans, priced, expected).collect()}
+    assert found == {1: ("b", 7, 168.0), 2: (None, 0, 0.0), 3: ("b", 1, 24.0), 4: (None, None, None), 5: (None, None, None)}
