@@ -18,7 +18,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
-    session = (SparkSession.builder.master("local[4]")
+    session = (SparkSession.builder.master("local[*]")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.driver.memory", "4g")
                .config("spark.ui.enabled", "false")
