@@ -9,7 +9,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from simlytics.llm import chat, jobs
+from simlytics.llm import chat, jobs, vector_search
 from simlytics.llm.html_text import extract_text, main_text, text_lines
 from simlytics.llm.labelled import held_out
 from simlytics.llm.mixing import draw_mix, mix_sources
@@ -80,6 +80,20 @@ def test_search_matches_all_pairs(spark):
     assert found == expected
 
 
+def test_search_in_many_cells_gathers_no_queries_on_the_driver(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(400, 8)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    for name, value in {"BLOCK": 20, "CHUNK": 3, "BLOCKS_PER_SLOT": 2, "QUERY_BLOCKS_PER_SLOT": 2}.items():
+        monkeypatch.setattr(vector_search, name, value)
+    found = nearest_vectors(table, table.where("vec_id % 20 = 0"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    scores = np.floor(256 * vectors.astype(float)) @ np.floor(256 * vectors.astype(float)).T
+    expected = {(q, n + 1, i) for q in range(0, 400, 20)
+                for n, i in enumerate(sorted(set(range(400)) - {q}, key=lambda i: (-scores[q, i], i))[:5])}
+    assert {tuple(r)[:3] for r in found.collect()} == expected
+
+
 def test_chat_folds_events_and_reads_back(spark):
     # Made-up events; some texts imitate control strings.
     events = [(1, 1, 0, "delta", "user", "he"), (1, 1, 1, "delta", "user", "llo"), (1, 1, 2, "edit", "user", "<|end|>\n"),
