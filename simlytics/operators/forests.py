@@ -50,6 +50,13 @@ def _draw_rows(n: int, trees: int, subsampled: bool, rng: np.random.Generator) -
     return (rng.random((trees, n)).argsort(axis=1) < taken).astype(int)
 
 
+def _sorted_in_trees(uses: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """The used (tree, row) pairs, numbered by tree and row, in the order of tree and ``code``."""
+    rows = np.argsort(code, kind="stable")
+    number = np.cumsum(uses > 0).reshape(uses.shape) - 1
+    return number[:, rows][uses[:, rows] > 0]
+
+
 def grow(x: np.ndarray, y: np.ndarray, trees: int, subsampled: bool = False, depth: int | None = None,
          seed: int = 0) -> Forest:
     """Grow ``trees`` trees that predict ``y`` from the columns of ``x``, by least squares."""
@@ -58,45 +65,59 @@ def grow(x: np.ndarray, y: np.ndarray, trees: int, subsampled: bool = False, dep
     level = float(y.mean())
     least = 1e-10 * float(((y - level) ** 2).sum())
     values = [np.unique(column, return_inverse=True) for column in x.T]
-    codes = np.column_stack([code for _, code in values])
     uses = _draw_rows(n, trees, subsampled, rng)
     node, row = np.nonzero(uses)
-    weight = uses[node, row].astype(float)
-    total = weight * (y - level)[row]
-    orders = [np.lexsort((codes[row, f], node)) for f in range(width)]
+    # Weights and weighted values are summed together, as the two parts of complex numbers.
+    both = uses[node, row] * (1 + 0j)
+    both.imag = both.real * (y - level)[row]
+    codes = np.stack([code.astype(np.int32)[row] for _, code in values])
+    orders = [_sorted_in_trees(uses, code) for _, code in values]
     sizes = np.bincount(node, minlength=trees)
     nodes, first, importance = [], 0, np.zeros(width)
     while len(sizes):
         starts = np.cumsum(sizes) - sizes
         segment = np.repeat(np.arange(len(sizes)), sizes)
-        all_w = np.add.reduceat(weight[orders[0]], starts)
-        all_s = np.add.reduceat(total[orders[0]], starts)
+        inside = segment[1:] == segment[:-1]
+        sums = both.take(orders[0])
+        all_w, all_s = np.add.reduceat(sums.real, starts), np.add.reduceat(sums.imag, starts)
+        whole = all_w + 1j * all_s
         plain = all_s ** 2 / all_w
         best = plain * (1 + 1e-12) + least
         feature, cut, threshold = np.full(len(sizes), -1), np.zeros(len(sizes), int), np.zeros(len(sizes))
         if depth is None or len(nodes) < depth:
-            allowed = np.ones((len(sizes), width), bool)
+            allowed = None
             if subsampled:
                 allowed = rng.random((len(sizes), width)).argsort(axis=1) < max(1, round(SHARE * width))
             for f, order in enumerate(orders):
-                code = codes[row[order], f]
-                at = np.flatnonzero((code[1:] != code[:-1]) & (segment[1:] == segment[:-1]) & allowed[segment[1:], f])
+                code = codes[f].take(order)
+                borders = (code[1:] != code[:-1]) & inside
+                if subsampled:
+                    borders &= np.repeat(allowed[:, f], sizes)[1:]
+                at = np.flatnonzero(borders)
                 if not len(at):
                     continue
-                where = segment[at]
-                sums_w, sums_s = np.cumsum(weight[order]), np.cumsum(total[order])
-                left_w = sums_w[at] - (sums_w[starts] - weight[order[starts]])[where]
-                left_s = sums_s[at] - (sums_s[starts] - total[order[starts]])[where]
-                gain = left_s ** 2 / left_w + (all_s[where] - left_s) ** 2 / (all_w[where] - left_w)
-                groups = np.flatnonzero(np.diff(where, prepend=-1))
-                top = np.maximum.reduceat(gain, groups)
-                hits = np.flatnonzero(gain == np.repeat(top, np.diff(groups, append=len(gain))))
-                chosen = np.zeros(len(sizes), int)
-                chosen[where[hits][::-1]] = at[hits][::-1]
-                better = where[groups][top > best[where[groups]]]
-                best[where[groups]] = np.maximum(best[where[groups]], top)
-                feature[better], cut[better] = f, code[chosen[better]]
-                threshold[better] = (values[f][0][cut[better]] + values[f][0][code[chosen[better] + 1]]) / 2
+                where = segment.take(at)
+                sums = both.take(order)
+                first_row = sums[starts]
+                np.cumsum(sums, out=sums)
+                left = sums.take(at)
+                left -= (sums[starts] - first_row).take(where)
+                right = whole.take(where)
+                right -= left
+                gain = left.imag ** 2 / left.real
+                gain += right.imag ** 2 / right.real
+                groups = np.flatnonzero(np.concatenate([[True], where[1:] != where[:-1]]))
+                top, owner = np.maximum.reduceat(gain, groups), where[groups]
+                better = top > best[owner]
+                if not better.any():
+                    continue
+                # The first place that reaches the top of each node that gains by this feature.
+                hits = np.flatnonzero(gain == np.repeat(np.where(better, top, np.inf), np.diff(groups, append=len(gain))))
+                hits = hits[np.concatenate([[True], where[hits[1:]] != where[hits[:-1]]])]
+                better, chosen = owner[better], at[hits]
+                best[better] = gain[hits]
+                feature[better], cut[better] = f, code[chosen]
+                threshold[better] = (values[f][0][code[chosen]] + values[f][0][code[chosen + 1]]) / 2
         split = feature >= 0
         np.add.at(importance, feature[split], (best - plain)[split])
         rank = np.cumsum(split) - 1
@@ -105,25 +126,19 @@ def grow(x: np.ndarray, y: np.ndarray, trees: int, subsampled: bool = False, dep
         if not split.any():
             break
         # Every cut node's rows go to its two children, in the order they had.
-        stays = split[segment]
-        segment = segment[stays]
-        here = np.cumsum(np.where(split, sizes, 0)) - np.where(split, sizes, 0)
-        place = np.arange(len(segment))
-        moved, left_sizes = [], None
-        for order in orders:
-            order = order[stays]
-            left = codes[row[order], feature[segment]] <= cut[segment]
-            lefts = np.cumsum(left)
-            before = (lefts - left)[np.minimum(here, len(left) - 1)]
-            inside = lefts - left - before[segment]
-            if left_sizes is None:
-                left_sizes = np.bincount(segment[left], minlength=len(sizes))
-            target = np.where(left, here[segment] + inside, place - inside + left_sizes[segment])
-            new = np.empty_like(order)
-            new[target] = order
-            moved.append(new)
-        orders = moved
-        sizes = np.column_stack([left_sizes[split], sizes[split] - left_sizes[split]]).ravel()
+        stays = np.flatnonzero(np.repeat(split, sizes))
+        segment, order = segment.take(stays), orders[0].take(stays)
+        left = codes[feature.take(segment), order] <= cut.take(segment)
+        side = np.zeros(len(row), np.int8)
+        side[order] = np.where(left, 1, 2)
+        lefts = np.bincount(segment[left], minlength=len(sizes))[split]
+        sizes = np.column_stack([lefts, sizes[split] - lefts]).ravel()
+        is_left, moved = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes), np.empty(len(stays), np.intp)
+        to_left, to_right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+        for f, order in enumerate(orders):
+            sides = side.take(order)
+            moved[to_left], moved[to_right] = np.flatnonzero(sides == 1), np.flatnonzero(sides == 2)
+            orders[f] = order.take(moved)
     return Forest(trees, *[np.concatenate(part) for part in zip(*nodes)], importance)
 
 

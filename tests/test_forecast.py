@@ -172,6 +172,13 @@ def test_trees_cut_where_it_helps_most():
     assert np.allclose(RF.read(RF.grow(x, y, 2, depth=3, seed=5), x, [None])[None], found[3])
 
 
+def test_rows_of_each_tree_are_sorted_by_value():
+    rng = np.random.default_rng(8)
+    uses, code = rng.integers(0, 3, size=(5, 60)), rng.integers(0, 9, size=60)
+    tree, row = np.nonzero(uses)
+    assert np.array_equal(RF._sorted_in_trees(uses, code), np.lexsort((code[row], tree)))
+
+
 def test_useless_feature_is_dropped_first(spark):
     rng = np.random.default_rng(1)
     start = dt.date(2025, 1, 1)
