@@ -78,7 +78,8 @@ class Ledger:
         return None if t is None else t.filter(F.col("batch_id") <= batch_id)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        (rows.withColumn("batch_id", F.lit(batch_id))
+        """Write each date in a few files of bounded size, not one from every task."""
+        (rows.hint("rebalance", "event_date").withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "batch_id").parquet(self.path))
 

@@ -159,6 +159,13 @@ def test_renewed_sim_starts_its_total_anew_and_is_alerted_again(spark, tmp_path)
     assert sorted(ST.alerts(spark, source).toPandas()["cycle_start"]) == [D(2027, 1, 1), D(2027, 1, 11)]
 
 
+def test_ledger_has_few_files_per_date(spark, tmp_path):
+    rows = spark.range(4000).repartition(8).selectExpr("id as cdr_id", "date_add(date'2027-01-01', cast(id % 5 as int)) as event_date")
+    ST.Ledger(spark, str(tmp_path / "ledger")).write(rows, 0)
+    assert len(list((tmp_path / "ledger").glob("*/*/*.parquet"))) == 5
+    assert spark.read.parquet(str(tmp_path / "ledger")).count() == 4000
+
+
 def test_stream_folder_does_not_depend_on_the_working_folder(spark, tmp_path, monkeypatch):
     here = ST.stream_dir(spark, "job", "hdfs://store/usage/*")
     monkeypatch.chdir(tmp_path)
