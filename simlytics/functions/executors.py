@@ -36,10 +36,11 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, per_core: int = 4) -> DataFrame:
     """Deal the groups of ``keys`` to enough tasks for all cores.
 
     For groups that are slow to work on but small in bytes: Spark would merge
-    their partitions into a few tasks.
+    their partitions into a few tasks.  Where a single group takes seconds, more tasks
+    ``per_core`` keep all cores busy to the end.
     """
-    return rows.repartition(4 * rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(per_core * rows.sparkSession.sparkContext.defaultParallelism, *keys)

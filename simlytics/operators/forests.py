@@ -26,6 +26,8 @@ FOLDS = 10
 #: ``forest`` draws rows with replacement; ``subsampled_forest`` takes 0.8 of the rows, and of the features per cut.
 MODELS = ["forest", "subsampled_forest"]
 SHARE = 0.8
+#: Growing forests takes up to seconds a group, so tasks hold few groups.
+TASKS_PER_CORE = 16
 
 SCORES = "series string, model string, num_trees int, max_depth int, error double"
 PREDICTIONS = "series string, model string, ds date, prediction double"
@@ -191,7 +193,8 @@ def tuning_errors(rows: DataFrame, models: list[str] = MODELS, grid: dict = GRID
         return pd.DataFrame(out, columns=["series", "model", "num_trees", "max_depth", "error"]).astype(
             {"max_depth": "Int32"})
 
-    errors = spread(copies, "series", "held").groupBy("series", "held").applyInPandas(fit, SCORES)
+    errors = (spread(copies, "series", "held", per_core=TASKS_PER_CORE)
+              .groupBy("series", "held").applyInPandas(fit, SCORES))
     return (errors.where("not isnan(error)").groupBy("series", "model", "num_trees", "max_depth")
             .agg(F.avg("error").alias("error")))
 
@@ -219,4 +222,5 @@ def forest_predictions(rows: DataFrame, settings: DataFrame) -> DataFrame:
         return pdf.loc[ahead, ["series", "model", "ds"]].assign(prediction=found)
 
     wanted = rows.join(settings.select("series", "model", "num_trees", "max_depth"), "series")
-    return spread(wanted, "series", "model").groupBy("series", "model").applyInPandas(fit, PREDICTIONS)
+    return (spread(wanted, "series", "model", per_core=TASKS_PER_CORE)
+            .groupBy("series", "model").applyInPandas(fit, PREDICTIONS))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from simlytics.functions.executors import ship_package, spread
-from simlytics.operators.forests import grow, read
+from simlytics.operators.forests import TASKS_PER_CORE, grow, read
 
 WEEKLY_ORDER = 3
 YEARLY_ORDER = 10
@@ -350,4 +350,5 @@ def select_features(rows: DataFrame, candidates: list[str], folds: int = 5) -> D
         return select_series_features(pdf, candidates, folds)
 
     cols = ["series", "ds", "y", "split", "level", *ALWAYS_KEPT, *candidates]
-    return spread(with_level(rows).select(*cols), "series").groupBy("series").applyInPandas(fit, SELECTION_SCHEMA)
+    return (spread(with_level(rows).select(*cols), "series", per_core=TASKS_PER_CORE)
+            .groupBy("series").applyInPandas(fit, SELECTION_SCHEMA))

@@ -179,6 +179,19 @@ def test_rows_of_each_tree_are_sorted_by_value():
     assert np.array_equal(RF._sorted_in_trees(uses, code), np.lexsort((code[row], tree)))
 
 
+def test_no_task_holds_a_large_part_of_the_forests(spark, monkeypatch):
+    dealt, spread = [], RF.spread
+    monkeypatch.setattr(RF, "spread", lambda *args, **options: dealt.append(spread(*args, **options)) or dealt[-1])
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(10 * cores).select(
+        F.col("id").cast("string").alias("series"), F.lit(dt.date(2026, 1, 1)).alias("ds"), F.lit("train").alias("split"),
+        F.lit(1.0).alias("y"), F.lit(1.0).alias("level"), F.array(F.lit(1.0)).alias("x"))
+    RF.tuning_errors(rows)
+    groups = dealt[0].select("series", "held", F.spark_partition_id().alias("task")).distinct()
+    assert groups.count() == 100 * cores
+    assert groups.groupBy("task").count().agg(F.max("count")).first()[0] <= 20
+
+
 def test_useless_feature_is_dropped_first(spark):
     rng = np.random.default_rng(1)
     start = dt.date(2025, 1, 1)
